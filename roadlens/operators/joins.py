@@ -1,0 +1,18 @@
+"""Join helpers that decide broadcasting from a measured size, never from a guess."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is copied to every executor rather than shuffled.
+BROADCAST_DIM_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_DIM_ROWS) -> DataFrame:
+    """Hint a broadcast only when the side is measured to hold at most ``max_rows`` rows.
+
+    Otherwise the frame is returned unchanged and the planner shuffles both sides (with
+    adaptive execution free to split skewed partitions).
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
