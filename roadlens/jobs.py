@@ -10,21 +10,19 @@ stored copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadlens.plans import reports
+from roadlens.plans import analytics, checks, models, network, pavement, reports, traffic
 from roadlens.plans.city import CityTables
 
-CORRIDOR_ORDER = ["total_severity_score", "segment_id", "factor_rank", "contributing_factor"]
 
 
 def _ordered_corridors(df: DataFrame) -> DataFrame:
-    from pyspark.sql import functions as F
     return df.orderBy(F.col("total_severity_score").desc(), "segment_id", "factor_rank",
                       "contributing_factor")
 
 
 def _ordered_rates(df: DataFrame) -> DataFrame:
-    from pyspark.sql import functions as F
     return df.orderBy("attribute_name", F.col("rate_ratio").desc(), "attribute_value",
                       "contributing_factor")
 
@@ -106,3 +104,349 @@ def lane_and_direction_rate_ratios(spark: SparkSession, data_dir: str) -> DataFr
     out = reports.lane_and_direction_rate_ratios(t.fct_crashes_enriched, t.fct_crash_factors,
                                                  t.dim_street_segments)
     return _ordered_rates(out)
+
+
+# Checks --------------------------------------------------------------------------------
+def _built_tables(t: CityTables) -> dict[str, DataFrame]:
+    """The eleven built tables, each computed once and stored."""
+    corridors = reports.dangerous_corridors(t.fct_crashes_enriched, t.fct_crash_factors, t.dim_street_segments)
+    rates = reports.factor_contributions(t.fct_crashes_enriched, t.fct_crash_factors, t.dim_street_segments)
+    return {
+        "stage_collisions": t.save("stage_collisions", t.stage_collisions),
+        "stage_street_segments": t.save("stage_street_segments", t.stage_street_segments),
+        "geocode_collisions": t.geocode_collisions,
+        "crash_factors_unpivoted": t.save("crash_factors_unpivoted", t.crash_factors_unpivoted),
+        "dim_street_segments": t.dim_street_segments,
+        "dim_intersections": t.save("dim_intersections", t.dim_intersections),
+        "fct_crashes_enriched": t.fct_crashes_enriched,
+        "fct_crash_factors": t.fct_crash_factors,
+        "dangerous_corridors": t.save("dangerous_corridors", corridors),
+        "factor_contributions": t.save("factor_contributions", rates),
+    }
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure counts of all declared checks over the built tables."""
+    return checks.data_quality_report(_built_tables(CityTables(spark, data_dir)))
+
+
+def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated values of columns declared unique."""
+    return checks.duplicate_key_report(_built_tables(CityTables(spark, data_dir)))
+
+
+def unaccepted_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside their column's accepted list."""
+    return checks.unaccepted_values_report(_built_tables(CityTables(spark, data_dir)))
+
+
+def orphan_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child keys with no parent row."""
+    return checks.orphan_keys_report(_built_tables(CityTables(spark, data_dir)))
+
+
+# Analyses ------------------------------------------------------------------------------
+def borough_crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return analytics.borough_crash_summary(t.fct_crashes_enriched, t.dim_street_segments)
+
+
+def factor_citation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return analytics.factor_citation_totals(t.fct_crash_factors, t.fct_crashes_enriched)
+
+
+def factor_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.factor_cooccurrence(CityTables(spark, data_dir).fct_crash_factors)
+
+
+def factor_severity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return analytics.factor_severity_profile(t.fct_crash_factors, t.fct_crashes_enriched)
+
+
+def crashes_by_hour_and_road_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return analytics.crashes_by_hour_and_road_class(t.fct_crashes_enriched, t.geocode_collisions)
+
+
+def monthly_crash_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return analytics.monthly_crash_trend(t.fct_crashes_enriched, t.dim_street_segments)
+
+
+def corridor_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.corridor_year_over_year(CityTables(spark, data_dir).fct_crashes_enriched)
+
+
+def top_corridors_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return analytics.top_corridors_per_borough(t.fct_crashes_enriched, t.dim_street_segments)
+
+
+def speed_limit_severity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return analytics.speed_limit_severity_profile(t.dim_street_segments, t.fct_crashes_enriched)
+
+
+def segment_crash_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return analytics.segment_crash_counts(t.fct_crashes_enriched, t.dim_street_segments)
+
+
+def factor_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return analytics.factor_trend_by_year(t.stage_collisions, t.fct_crash_factors)
+
+
+def corrected_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.corrected_report_audit(CityTables(spark, data_dir).raw_collisions)
+
+
+def match_distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return analytics.match_distance_histogram(t.geocode_collisions, t.crash_segment_pairs)
+
+
+def unmatched_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crash ids lost before the fact, with the reason; stored as ``unmatched_crashes``."""
+    t = CityTables(spark, data_dir)
+    return t.save("unmatched_crashes", analytics.unmatched_crashes(t.raw_collisions, t.geocode_collisions))
+
+
+def segment_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.segment_endpoints(CityTables(spark, data_dir).dim_street_segments)
+
+
+def street_only_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ordered_corridors(analytics.street_only_corridors(dangerous_corridors(spark, data_dir)))
+
+
+def corridor_crashes_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    corridors = reports.dangerous_corridors(t.fct_crashes_enriched, t.fct_crash_factors, t.dim_street_segments)
+    return analytics.corridor_crashes_per_mile(corridors, t.dim_street_segments)
+
+
+def combined_attribute_rate_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return analytics.combined_attribute_rate_ratios(t.fct_crashes_enriched, t.fct_crash_factors,
+                                                    t.dim_street_segments)
+
+
+def approx_distinct_crashes_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_crashes_by_segment(CityTables(spark, data_dir).fct_crashes_enriched)
+
+
+def approx_severity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    corridors = reports.dangerous_corridors(t.fct_crashes_enriched, t.fct_crash_factors, t.dim_street_segments)
+    return analytics.approx_severity_quantiles(corridors)
+
+
+def approx_top_factors_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return analytics.approx_top_factors_by_borough(t.raw_collisions, t.fct_crash_factors)
+
+
+# Network -------------------------------------------------------------------------------
+def _checkpoints(t: CityTables) -> str:
+    return f"{t.store.root}/_checkpoints"
+
+
+def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return network.road_network_components(t.dim_street_segments, _checkpoints(t))
+
+
+def street_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return network.street_corridors(t.dim_street_segments, t.fct_crashes_enriched, _checkpoints(t))
+
+
+def hops_to_nearest_highway(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return network.hops_to_nearest_highway(t.dim_street_segments, _checkpoints(t))
+
+
+def crash_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return network.crash_hotspot_clusters(t.fct_crashes_enriched, _checkpoints(t))
+
+
+def dangerous_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return network.dangerous_intersections(t.dim_intersections, t.fct_crashes_enriched)
+
+
+# Pavement ------------------------------------------------------------------------------
+def _pavement_links(t: CityTables) -> DataFrame:
+    return t.save("link_pavement_to_segments",
+                  pavement.link_pavement_to_segments(t.stage_pavement_ratings, t.stage_street_segments))
+
+
+def link_pavement_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings linked to segments with identical geometry; stored as ``link_pavement_to_segments``."""
+    return _pavement_links(CityTables(spark, data_dir))
+
+
+def name_based_pavement_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return pavement.name_based_pavement_link(t.stage_pavement_ratings, t.stage_street_segments,
+                                             _pavement_links(t), t.radius)
+
+
+def pavement_condition_crash_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return pavement.pavement_condition_crash_rates(_pavement_links(t), t.dim_street_segments,
+                                                   t.fct_crashes_enriched)
+
+
+def crash_pavement_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return pavement.crash_pavement_asof(t.fct_crashes_enriched, _pavement_links(t))
+
+
+def latest_pavement_rating_per_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pavement.latest_pavement_rating_per_block(CityTables(spark, data_dir).stage_pavement_ratings)
+
+
+def pavement_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pavement.pavement_rating_changes(CityTables(spark, data_dir).stage_pavement_ratings)
+
+
+def pavement_tier_summary_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pavement.pavement_tier_summary_by_borough(CityTables(spark, data_dir).stage_pavement_ratings)
+
+
+# Traffic -------------------------------------------------------------------------------
+def _clean_counts(t: CityTables) -> DataFrame:
+    return t.save("dedupe_traffic_counts", traffic.dedupe_traffic_counts(t.raw_traffic_counts))
+
+
+def dedupe_traffic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic counts without studies loaded twice; stored as ``dedupe_traffic_counts``."""
+    return _clean_counts(CityTables(spark, data_dir))
+
+
+def segment_traffic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.segment_traffic_volume(_clean_counts(CityTables(spark, data_dir)))
+
+
+def exposure_crash_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    volumes = traffic.segment_traffic_volume(_clean_counts(t))
+    return traffic.exposure_crash_rates(volumes, t.dim_street_segments, t.fct_crashes_enriched)
+
+
+def traffic_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return traffic.traffic_hourly_profile(_clean_counts(t), t.dim_street_segments)
+
+
+def approx_traffic_volume_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.approx_traffic_volume_percentiles(_clean_counts(CityTables(spark, data_dir)))
+
+
+# Models --------------------------------------------------------------------------------
+def injury_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return models.injury_risk_model(t.fct_crashes_enriched, t.fct_crash_factors, t.dim_street_segments)
+
+
+def segment_crash_frequency_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CityTables(spark, data_dir)
+    return models.segment_crash_frequency_model(t.dim_street_segments, t.fct_crashes_enriched)
+
+
+# Whole build ---------------------------------------------------------------------------
+BUILD_ORDER = [
+    "stage_collisions", "stage_street_segments", "stage_pavement_ratings", "geocode_collisions",
+    "crash_factors_unpivoted", "dim_street_segments", "dim_intersections", "fct_crashes_enriched",
+    "fct_crash_factors", "dangerous_corridors", "factor_contributions",
+]
+
+
+def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store all eleven tables in dependency order; return their stored row counts.
+
+    The spatial match is computed once and every consumer reads the stored match. Each
+    table is replaced as a whole, so a rerun or a restart after a stop ends with the same
+    tables and never appends.
+    """
+    t = CityTables(spark, data_dir)
+    built = _built_tables(t)
+    built["stage_pavement_ratings"] = t.save("stage_pavement_ratings", t.stage_pavement_ratings)
+    counts = [built[name].agg(F.count("*").alias("row_count")).select(
+        F.lit(name).alias("table_name"), "row_count") for name in BUILD_ORDER]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+# Incremental ---------------------------------------------------------------------------
+def merge_collisions_snapshot(t: CityTables, snapshot_raw: DataFrame,
+                              table: str = "stage_collisions") -> DataFrame:
+    """Merge a newer crash export into the stored staged crash table by collision id."""
+    from roadlens.plans import incremental, staging
+    return incremental.upsert_by_key(t.store, table, staging.stage_collisions(snapshot_raw), "collision_id")
+
+
+def geocode_new_crashes(t: CityTables, fact_table: str = "fct_crashes_enriched") -> DataFrame:
+    """Append to the stored crash fact the matched rows of crash ids it does not hold yet."""
+    from roadlens.plans import incremental
+    return incremental.append_new_crashes(t.store, fact_table, t.stage_collisions, t.segment_index)
+
+
+# Streams -------------------------------------------------------------------------------
+def _stream_dir(t: CityTables, name: str) -> str:
+    return f"{t.store.root}/streams/{name}"
+
+
+def stream_geocode_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocode crash reports as they arrive; matches append to the fact, the rest to quarantine."""
+    from roadlens.sources.tables import table_path
+    from roadlens.streaming import jobs as streams
+    t = CityTables(spark, data_dir)
+    base = _stream_dir(t, "stream_geocode_collisions")
+    return streams.stream_geocode_collisions(spark, table_path(data_dir, "collisions"), t.segment_index,
+                                             f"{base}/fact", f"{base}/quarantine", f"{base}/_checkpoint")
+
+
+def stream_corridor_severity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running casualty totals per segment over the geocoded report stream."""
+    from roadlens.streaming import jobs as streams
+    stream_geocode_collisions(spark, data_dir)
+    t = CityTables(spark, data_dir)
+    fact = f"{_stream_dir(t, 'stream_geocode_collisions')}/fact"
+    return streams.stream_corridor_severity_totals(
+        spark, fact, t.store, f"{_stream_dir(t, 'stream_corridor_severity_totals')}/_checkpoint")
+
+
+def stream_daily_crash_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily report counts per reported borough from the report stream, late reports included."""
+    from roadlens.sources.tables import table_path
+    from roadlens.streaming import jobs as streams
+    t = CityTables(spark, data_dir)
+    return streams.stream_daily_crash_counts(spark, table_path(data_dir, "collisions"), t.store,
+                                             f"{_stream_dir(t, 'stream_daily_crash_counts')}/_checkpoint")
+
+
+def stream_dedupe_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each collision id delivered once from the report stream."""
+    from roadlens.sources.tables import table_path
+    from roadlens.streaming import jobs as streams
+    t = CityTables(spark, data_dir)
+    base = _stream_dir(t, "stream_dedupe_collisions")
+    return streams.stream_dedupe_collisions(spark, table_path(data_dir, "collisions"), f"{base}/out",
+                                            f"{base}/_checkpoint")
+
+
+def stream_traffic_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly volume per segment and direction from the count stream."""
+    from roadlens.sources.tables import table_path
+    from roadlens.streaming import jobs as streams
+    t = CityTables(spark, data_dir)
+    return streams.stream_traffic_volume_hourly(spark, table_path(data_dir, "traffic_counts"), t.store,
+                                                f"{_stream_dir(t, 'stream_traffic_volume_hourly')}/_checkpoint")
