@@ -77,8 +77,8 @@ def pavement_rating_changes(staged_ratings: DataFrame) -> DataFrame:
 
 
 def normalized_borough(text: Column) -> Column:
-    """Borough text trimmed and lower-cased, so that spellings of one borough agree."""
-    return F.lower(F.trim(text))
+    """Borough text without leading or trailing white space, lower-cased, so spellings agree."""
+    return F.lower(F.regexp_replace(text, r"^\s+|\s+$", ""))
 
 
 def pavement_tier_summary_by_borough(staged_ratings: DataFrame) -> DataFrame:

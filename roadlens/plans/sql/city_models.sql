@@ -120,4 +120,25 @@ crash_severity AS (
            max(persons_injured) AS persons_injured,
            max(persons_killed) AS persons_killed
     FROM fct_crashes_enriched GROUP BY collision_id
+),
+stage_pavement_ratings AS (
+    SELECT list_transform(regexp_extract_all(the_geom, '\(([^()]*)\)', 1),
+               lambda p: list_transform(string_split_regex(trim(p), '\s*,\s*'),
+                   lambda v: {'x': CAST(string_split_regex(trim(v), '\s+')[1] AS DOUBLE),
+                         'y': CAST(string_split_regex(trim(v), '\s+')[2] AS DOUBLE)})) AS geom,
+           oft_code,
+           CASE WHEN system_rating = 0 THEN NULL ELSE system_rating END AS system_rating,
+           CASE WHEN system_rating >= 9 THEN 'excellent' WHEN system_rating >= 7 THEN 'good'
+                WHEN system_rating >= 5 THEN 'fair' WHEN system_rating >= 3 THEN 'poor'
+                WHEN system_rating > 0 THEN 'very_poor' END AS rating_tier,
+           non_rating_reason, borough_name AS borough, on_street_name, road_type,
+           CAST(inspection_time AS TIMESTAMP) AS inspection_time
+    FROM pavement_ratings
+),
+dedupe_traffic_counts AS (
+    SELECT count_id, request_id, segment_id, count_ts, direction, volume, boro, street
+    FROM (SELECT *, row_number() OVER (PARTITION BY request_id, segment_id, count_ts, direction
+                                       ORDER BY count_id, volume, boro, street) AS rn
+          FROM traffic_counts)
+    WHERE rn = 1
 )

@@ -32,10 +32,16 @@ FACT_COLUMNS = ["collision_id", "crash_date", "crash_time", "crash_point", "segm
 
 
 def read_stream(spark: SparkSession, table_path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over a Parquet table (file or folder), with the table's own schema."""
-    schema = spark.read.parquet(table_path).schema
+    """A file stream over a Parquet table (file or folder), with the table's own schema.
+
+    The path is passed as a one-name glob (its last character as a class), which the file
+    stream accepts whether the table is a single file or a folder of part files.
+    """
+    path = table_path.rstrip("/")
+    schema = spark.read.parquet(path).schema
+    pattern = f"{path[:-1]}[{path[-1]}]"
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(table_path))
+            .parquet(pattern))
 
 
 def _run_available(writer, checkpoint: str) -> None:
