@@ -141,4 +141,29 @@ dedupe_traffic_counts AS (
                                        ORDER BY count_id, volume, boro, street) AS rn
           FROM traffic_counts)
     WHERE rn = 1
+),
+dim_intersections AS (
+    SELECT md5(CAST(lon AS VARCHAR) || '|' || CAST(lat AS VARCHAR)) AS intersection_id, lon, lat, borough,
+           CASE WHEN has_null THEN list_append(names, NULL) ELSE names END AS street_names
+    FROM (SELECT p.x AS lon, p.y AS lat, min(borough) AS borough,
+                 list_sort(list_distinct(list(full_street_name))) AS names,
+                 bool_or(full_street_name IS NULL) AS has_null
+          FROM (SELECT geom[1][1] AS p, full_street_name, borough FROM dim_street_segments
+                WHERE len(geom) = 1 AND len(geom[1]) >= 1
+                UNION ALL
+                SELECT geom[1][-1] AS p, full_street_name, borough FROM dim_street_segments
+                WHERE len(geom) = 1 AND len(geom[1]) >= 1)
+          GROUP BY p.x, p.y
+          HAVING count(DISTINCT full_street_name) >= 2)
+),
+link_pavement_to_segments AS (
+    -- Rating parts equal to a segment part read forwards or backwards.
+    SELECT r.oft_code, r.inspection_time, r.system_rating, r.rating_tier, s.segment_id
+    FROM (SELECT row_number() OVER () AS rid, * FROM stage_pavement_ratings) r,
+         (SELECT DISTINCT s.segment_id, part FROM stage_street_segments s, unnest(s.geom) AS u(part)
+          WHERE len(part) > 0) s
+    WHERE len(r.geom) > 0
+      AND (list_contains(r.geom, s.part) OR list_contains(r.geom, list_reverse(s.part)))
+    GROUP BY r.rid, r.oft_code, r.inspection_time, r.system_rating, r.rating_tier, s.segment_id
 )
+

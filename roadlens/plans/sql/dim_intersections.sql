@@ -1,17 +1 @@
--- Endpoints of one-part lines shared by two or more distinct street names.
-, seg_ends AS (
-    SELECT geom[1][1] AS p, full_street_name, borough FROM dim_street_segments
-    WHERE len(geom) = 1 AND len(geom[1]) >= 1
-    UNION ALL
-    SELECT geom[1][-1] AS p, full_street_name, borough FROM dim_street_segments
-    WHERE len(geom) = 1 AND len(geom[1]) >= 1
-), grouped AS (
-    SELECT p.x AS lon, p.y AS lat, min(borough) AS borough,
-           list_sort(list_distinct(list(full_street_name))) AS names,
-           bool_or(full_street_name IS NULL) AS has_null
-    FROM seg_ends GROUP BY p.x, p.y
-    HAVING count(DISTINCT full_street_name) >= 2
-)
-SELECT md5(CAST(lon AS VARCHAR) || '|' || CAST(lat AS VARCHAR)) AS intersection_id, lon, lat, borough,
-       CASE WHEN has_null THEN list_append(names, NULL) ELSE names END AS street_names
-FROM grouped
+SELECT * FROM dim_intersections

@@ -32,7 +32,7 @@ FACT_COLUMNS = ["collision_id", "crash_date", "crash_time", "crash_point", "segm
 
 
 def read_stream(spark: SparkSession, table_path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over a Parquet table (file or folder), with the table's own schema.
+    """A file stream over a Parquet table (file or folder of part files), with its own schema.
 
     The path is passed as a one-name glob (its last character as a class), which the file
     stream accepts whether the table is a single file or a folder of part files.
@@ -44,6 +44,13 @@ def read_stream(spark: SparkSession, table_path: str, max_files_per_trigger: int
             .parquet(pattern))
 
 
+def read_batches_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """A file stream over a folder written one ``batch_id=<n>`` sub-folder per micro-batch."""
+    schema = spark.read.parquet(folder).schema
+    return (spark.readStream.schema(schema).option("basePath", folder)
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(f"{folder}/batch_id=*"))
+
+
 def _run_available(writer, checkpoint: str) -> None:
     """Process everything available now, then stop; progress is kept in ``checkpoint``."""
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
@@ -102,7 +109,7 @@ def stream_corridor_severity_totals(spark: SparkSession, fact_path: str, store:
     crashes are counted from a streaming dedupe of (segment, crash id) whose state
     remembers the pairs already counted.
     """
-    rows = read_stream(spark, fact_path, max_files_per_trigger=100)
+    rows = read_batches_stream(spark, fact_path)
     per_batch = rows.select(
         "segment_id", F.lit(1).alias("report_count"), F.lit(0).alias("crash_count"),
         F.coalesce("persons_injured", F.lit(0)).alias("persons_injured"),

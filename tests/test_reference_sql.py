@@ -14,3 +14,17 @@ def test_job_matches_reference_sql(spark, medium_dir, name):
     want = duckdb_rows(medium_dir, reference_sql(name))
     only_spark, only_sql = diff(got, want)
     assert sum(got.values()) == sum(want.values()) and not only_spark, (only_spark, only_sql)
+
+
+ODD_CHECKED = ["stage_collisions", "stage_street_segments", "geocode_collisions", "fct_crashes_enriched",
+               "fct_crash_factors", "dim_intersections", "dangerous_corridors", "factor_contributions",
+               "stage_pavement_ratings", "dedupe_traffic_counts", "corridor_year_over_year",
+               "segment_crash_counts", "unmatched_crashes"]
+
+
+@pytest.mark.parametrize("name", ODD_CHECKED)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    got = rows_of_spark(getattr(jobs, name)(spark, odd_dir))
+    want = duckdb_rows(odd_dir, reference_sql(name))
+    only_spark, only_sql = diff(got, want)
+    assert sum(got.values()) == sum(want.values()) and not only_spark, (only_spark, only_sql)
