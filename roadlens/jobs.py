@@ -147,63 +147,76 @@ def orphan_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Analyses ------------------------------------------------------------------------------
 def borough_crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crash, injury and death totals per borough of the matched segment."""
     t = CityTables(spark, data_dir)
     return analytics.borough_crash_summary(t.fct_crashes_enriched, t.dim_street_segments)
 
 
 def factor_citation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes citing each factor, over all staged crashes and over matched ones, with their share."""
     t = CityTables(spark, data_dir)
     return analytics.factor_citation_totals(t.fct_crash_factors, t.fct_crashes_enriched)
 
 
 def factor_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of different factors cited together in one crash, with the crashes citing both."""
     return analytics.factor_cooccurrence(CityTables(spark, data_dir).fct_crash_factors)
 
 
 def factor_severity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per factor among matched crashes: injury and fatal crash counts and mean severity."""
     t = CityTables(spark, data_dir)
     return analytics.factor_severity_profile(t.fct_crash_factors, t.fct_crashes_enriched)
 
 
 def crashes_by_hour_and_road_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched crashes by hour of day and road class, with the share that injure or kill."""
     t = CityTables(spark, data_dir)
     return analytics.crashes_by_hour_and_road_class(t.fct_crashes_enriched, t.geocode_collisions)
 
 
 def monthly_crash_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly matched-crash counts and casualties per segment borough."""
     t = CityTables(spark, data_dir)
     return analytics.monthly_crash_trend(t.fct_crashes_enriched, t.dim_street_segments)
 
 
 def corridor_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment and year 2021-2025: crashes, severity and the change from the year before."""
     return analytics.corridor_year_over_year(CityTables(spark, data_dir).fct_crashes_enriched)
 
 
 def top_corridors_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most harmful segments of each borough by severity, ties at the cut kept."""
     t = CityTables(spark, data_dir)
     return analytics.top_corridors_per_borough(t.fct_crashes_enriched, t.dim_street_segments)
 
 
 def speed_limit_severity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posted speed limit: segments, matched crashes, crashes per segment, mean severity."""
     t = CityTables(spark, data_dir)
     return analytics.speed_limit_severity_profile(t.dim_street_segments, t.fct_crashes_enriched)
 
 
 def segment_crash_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crash and casualty totals for every driveable segment, zero-crash segments included."""
     t = CityTables(spark, data_dir)
     return analytics.segment_crash_counts(t.fct_crashes_enriched, t.dim_street_segments)
 
 
 def factor_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly crashes citing each factor and their share of that year's crashes with a factor."""
     t = CityTables(spark, data_dir)
     return analytics.factor_trend_by_year(t.stage_collisions, t.fct_crash_factors)
 
 
 def corrected_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crash ids exported more than once with different values, naming the changed columns."""
     return analytics.corrected_report_audit(CityTables(spark, data_dir).raw_collisions)
 
 
 def match_distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest-match distances in ten buckets of 0.0001 degrees, with the cumulative share."""
     t = CityTables(spark, data_dir)
     return analytics.match_distance_histogram(t.geocode_collisions, t.crash_segment_pairs)
 
@@ -215,36 +228,43 @@ def unmatched_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start and end point of every driveable one-part segment."""
     return analytics.segment_endpoints(CityTables(spark, data_dir).dim_street_segments)
 
 
 def street_only_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corridor ranking restricted to city streets, ranks unchanged."""
     return _ordered_corridors(analytics.street_only_corridors(dangerous_corridors(spark, data_dir)))
 
 
 def corridor_crashes_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Casualty crashes and severity per mile of great-circle length for each ranked segment."""
     t = CityTables(spark, data_dir)
     corridors = reports.dangerous_corridors(t.fct_crashes_enriched, t.fct_crash_factors, t.dim_street_segments)
     return analytics.corridor_crashes_per_mile(corridors, t.dim_street_segments)
 
 
 def combined_attribute_rate_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate ratios at the combined grain of speed limit, bike lane, road class and factor."""
     t = CityTables(spark, data_dir)
     return analytics.combined_attribute_rate_ratios(t.fct_crashes_enriched, t.fct_crash_factors,
                                                     t.dim_street_segments)
 
 
 def approx_distinct_crashes_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct crashes per segment from HyperLogLog sketches."""
     return analytics.approx_distinct_crashes_by_segment(CityTables(spark, data_dir).fct_crashes_enriched)
 
 
 def approx_severity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of ranked segments' severity."""
     t = CityTables(spark, data_dir)
     corridors = reports.dangerous_corridors(t.fct_crashes_enriched, t.fct_crash_factors, t.dim_street_segments)
     return analytics.approx_severity_quantiles(corridors)
 
 
 def approx_top_factors_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factors cited in at least 5% of a reported borough's crashes, from sketches."""
     t = CityTables(spark, data_dir)
     return analytics.approx_top_factors_by_borough(t.raw_collisions, t.fct_crash_factors)
 
@@ -255,26 +275,31 @@ def _checkpoints(t: CityTables) -> str:
 
 
 def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected pieces of the driveable network through shared endpoints."""
     t = CityTables(spark, data_dir)
     return network.road_network_components(t.dim_street_segments, _checkpoints(t))
 
 
 def street_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of touching same-named segments, with their crashes and severity."""
     t = CityTables(spark, data_dir)
     return network.street_corridors(t.dim_street_segments, t.fct_crashes_enriched, _checkpoints(t))
 
 
 def hops_to_nearest_highway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest segment-to-segment steps from each driveable segment to a highway or ramp."""
     t = CityTables(spark, data_dir)
     return network.hops_to_nearest_highway(t.dim_street_segments, _checkpoints(t))
 
 
 def crash_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single-linkage clusters of crash points within 0.0002 degrees holding ten or more crashes."""
     t = CityTables(spark, data_dir)
     return network.crash_hotspot_clusters(t.fct_crashes_enriched, _checkpoints(t))
 
 
 def dangerous_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intersections ranked by the severity of matched crashes within the match radius."""
     t = CityTables(spark, data_dir)
     return network.dangerous_intersections(t.dim_intersections, t.fct_crashes_enriched)
 
@@ -291,31 +316,37 @@ def link_pavement_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_based_pavement_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links for ratings no segment repeats exactly, by street name, borough and nearness."""
     t = CityTables(spark, data_dir)
     return pavement.name_based_pavement_link(t.stage_pavement_ratings, t.stage_street_segments,
                                              _pavement_links(t), t.radius)
 
 
 def pavement_condition_crash_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes per segment for each pavement tier of the segment's latest rating."""
     t = CityTables(spark, data_dir)
     return pavement.pavement_condition_crash_rates(_pavement_links(t), t.dim_street_segments,
                                                    t.fct_crashes_enriched)
 
 
 def crash_pavement_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each matched crash with the latest rating its segment had on or before the crash day."""
     t = CityTables(spark, data_dir)
     return pavement.crash_pavement_asof(t.fct_crashes_enriched, _pavement_links(t))
 
 
 def latest_pavement_rating_per_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rated block's latest inspection and its number of distinct inspections."""
     return pavement.latest_pavement_rating_per_block(CityTables(spark, data_dir).stage_pavement_ratings)
 
 
 def pavement_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change in rating between consecutive inspections of each block."""
     return pavement.pavement_rating_changes(CityTables(spark, data_dir).stage_pavement_ratings)
 
 
 def pavement_tier_summary_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspections and mean rating per normalized borough and rating tier."""
     return pavement.pavement_tier_summary_by_borough(CityTables(spark, data_dir).stage_pavement_ratings)
 
 
@@ -330,31 +361,37 @@ def dedupe_traffic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_traffic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average daily traffic volume per counted segment, from valid 15-minute bins."""
     return traffic.segment_traffic_volume(_clean_counts(CityTables(spark, data_dir)))
 
 
 def exposure_crash_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes per million vehicles on counted driveable segments over the data span."""
     t = CityTables(spark, data_dir)
     volumes = traffic.segment_traffic_volume(_clean_counts(t))
     return traffic.exposure_crash_rates(volumes, t.dim_street_segments, t.fct_crashes_enriched)
 
 
 def traffic_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean 15-minute volume per road class and hour of day."""
     t = CityTables(spark, data_dir)
     return traffic.traffic_hourly_profile(_clean_counts(t), t.dim_street_segments)
 
 
 def approx_traffic_volume_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 85th and 95th percentile of 15-minute volume per segment."""
     return traffic.approx_traffic_volume_percentiles(_clean_counts(CityTables(spark, data_dir)))
 
 
 # Models --------------------------------------------------------------------------------
 def injury_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that a 2025 matched crash injures or kills, learned from earlier crashes."""
     t = CityTables(spark, data_dir)
     return models.injury_risk_model(t.fct_crashes_enriched, t.fct_crash_factors, t.dim_street_segments)
 
 
 def segment_crash_frequency_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of each driveable segment's 2025 crash count from 2021-2024."""
     t = CityTables(spark, data_dir)
     return models.segment_crash_frequency_model(t.dim_street_segments, t.fct_crashes_enriched)
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.scoring import ratio
 from roadlens.operators.joins import broadcast_if_small
+from roadlens.operators.sequence import with_previous
 from roadlens.operators.spatial import (
     DEFAULT_RADIUS, build_cell_index, line_edges, point_edge_candidates,
 )
@@ -65,12 +66,15 @@ def latest_pavement_rating_per_block(staged_ratings: DataFrame) -> DataFrame:
 
 
 def pavement_rating_changes(staged_ratings: DataFrame) -> DataFrame:
-    """The change in rating between consecutive inspections of each block."""
+    """The change in rating between consecutive inspections of each block.
+
+    The predecessor lookup is range-partitioned, so a block with very many inspections is
+    split across tasks instead of landing in one window partition.
+    """
     per_time = (staged_ratings.where(F.col("inspection_time").isNotNull() & F.col("system_rating").isNotNull())
                 .groupBy("oft_code", "inspection_time").agg(F.min("system_rating").alias("system_rating")))
-    order = Window.partitionBy("oft_code").orderBy("inspection_time")
-    with_prev = (per_time.withColumn("previous_time", F.lag("inspection_time").over(order))
-                 .withColumn("previous_rating", F.lag("system_rating").over(order)))
+    with_prev = with_previous(per_time, "oft_code", "inspection_time", ["system_rating"]).withColumnRenamed(
+        "previous_inspection_time", "previous_time").withColumnRenamed("previous_system_rating", "previous_rating")
     return with_prev.where(F.col("previous_time").isNotNull()).select(
         "oft_code", "inspection_time", "system_rating", "previous_time", "previous_rating",
         (F.col("system_rating") - F.col("previous_rating")).alias("rating_change"))

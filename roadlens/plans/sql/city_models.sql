@@ -165,5 +165,55 @@ link_pavement_to_segments AS (
     WHERE len(r.geom) > 0
       AND (list_contains(r.geom, s.part) OR list_contains(r.geom, list_reverse(s.part)))
     GROUP BY r.rid, r.oft_code, r.inspection_time, r.system_rating, r.rating_tier, s.segment_id
+),
+corridor_rows AS (
+    SELECT f.collision_id, f.segment_id, 5 * f.persons_killed + f.persons_injured AS severity,
+           cf.contributing_factor
+    FROM fct_crashes_enriched f JOIN fct_crash_factors cf ON f.collision_id = cf.collision_id
+),
+dangerous_corridors AS (
+    SELECT t.segment_id, d.full_street_name, d.roadway_type, d.speed_limit, d.bike_lane,
+           CAST(t.crash_count AS BIGINT) AS crash_count,
+           CAST(t.total_severity_score AS BIGINT) AS total_severity_score,
+           CAST(r.factor_rank AS BIGINT) AS factor_rank, r.contributing_factor,
+           CAST(r.factor_crash_count AS BIGINT) AS factor_crash_count
+    FROM (SELECT segment_id, count(DISTINCT collision_id) AS crash_count, sum(severity) AS total_severity_score
+          FROM corridor_rows WHERE severity > 0 GROUP BY segment_id) t
+    JOIN (SELECT segment_id, contributing_factor, factor_crash_count,
+                 rank() OVER (PARTITION BY segment_id ORDER BY factor_crash_count DESC) AS factor_rank
+          FROM (SELECT segment_id, contributing_factor, count(DISTINCT collision_id) AS factor_crash_count
+                FROM corridor_rows GROUP BY segment_id, contributing_factor)) r ON t.segment_id = r.segment_id
+    JOIN dim_street_segments d ON t.segment_id = d.segment_id
+    WHERE r.factor_rank <= 3
+),
+rate_rows AS (
+    SELECT f.collision_id, cf.contributing_factor, d.bike_lane,
+           CAST(d.speed_limit AS VARCHAR) AS speed_text, d.roadway_type
+    FROM fct_crashes_enriched f
+    JOIN fct_crash_factors cf ON f.collision_id = cf.collision_id
+    JOIN dim_street_segments d ON f.segment_id = d.segment_id
+),
+factor_contributions AS (
+    SELECT attribute_name, attribute_value, contributing_factor,
+           CAST(crash_count AS BIGINT) AS crash_count, CAST(segment_count AS BIGINT) AS segment_count,
+           sign(rate * 10000.0) * floor(abs(rate * 10000.0) + 0.5) / 10000.0 AS crash_rate,
+           sign(baseline * 10000.0) * floor(abs(baseline * 10000.0) + 0.5) / 10000.0 AS baseline_rate,
+           sign(rate / baseline * 100.0) * floor(abs(rate / baseline * 100.0) + 0.5) / 100.0 AS rate_ratio
+    FROM (SELECT c.*, s.segment_count, CAST(c.crash_count AS DOUBLE) / s.segment_count AS rate,
+                 CAST((SELECT count(DISTINCT collision_id) FROM rate_rows) AS DOUBLE)
+                     / (SELECT count(DISTINCT segment_id) FROM dim_street_segments) AS baseline
+          FROM (SELECT attribute_name, attribute_value, contributing_factor,
+                       count(DISTINCT collision_id) AS crash_count
+                FROM (SELECT collision_id, contributing_factor, 'bike_lane' AS attribute_name,
+                             bike_lane AS attribute_value FROM rate_rows
+                      UNION ALL SELECT collision_id, contributing_factor, 'speed_limit', speed_text FROM rate_rows
+                      UNION ALL SELECT collision_id, contributing_factor, 'road_class', roadway_type FROM rate_rows)
+                WHERE attribute_value IS NOT NULL GROUP BY ALL) c
+          JOIN (SELECT attribute_name, attribute_value, count(*) AS segment_count
+                FROM (SELECT 'bike_lane' AS attribute_name, bike_lane AS attribute_value FROM dim_street_segments
+                      UNION ALL SELECT 'speed_limit', CAST(speed_limit AS VARCHAR) FROM dim_street_segments
+                      UNION ALL SELECT 'road_class', roadway_type FROM dim_street_segments)
+                WHERE attribute_value IS NOT NULL GROUP BY ALL) s
+            ON c.attribute_name = s.attribute_name AND c.attribute_value = s.attribute_value)
 )
 

@@ -1,23 +1,2 @@
--- Segments by injury-weighted severity with their top three factors (ties kept).
-, x AS (
-    SELECT f.collision_id, f.segment_id, 5 * f.persons_killed + f.persons_injured AS severity,
-           cf.contributing_factor
-    FROM fct_crashes_enriched f JOIN fct_crash_factors cf ON f.collision_id = cf.collision_id
-), totals AS (
-    SELECT segment_id, count(DISTINCT collision_id) AS crash_count, sum(severity) AS total_severity_score
-    FROM x WHERE severity > 0 GROUP BY segment_id
-), ranked AS (
-    SELECT segment_id, contributing_factor, factor_crash_count,
-           rank() OVER (PARTITION BY segment_id ORDER BY factor_crash_count DESC) AS factor_rank
-    FROM (SELECT segment_id, contributing_factor, count(DISTINCT collision_id) AS factor_crash_count
-          FROM x GROUP BY segment_id, contributing_factor)
-)
-SELECT t.segment_id, d.full_street_name, d.roadway_type, d.speed_limit, d.bike_lane,
-       CAST(t.crash_count AS BIGINT) AS crash_count,
-       CAST(t.total_severity_score AS BIGINT) AS total_severity_score,
-       CAST(r.factor_rank AS BIGINT) AS factor_rank, r.contributing_factor,
-       CAST(r.factor_crash_count AS BIGINT) AS factor_crash_count
-FROM totals t JOIN ranked r ON t.segment_id = r.segment_id
-JOIN dim_street_segments d ON t.segment_id = d.segment_id
-WHERE r.factor_rank <= 3
+SELECT * FROM dangerous_corridors
 ORDER BY total_severity_score DESC, segment_id, factor_rank, contributing_factor

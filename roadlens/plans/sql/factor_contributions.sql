@@ -1,35 +1,2 @@
--- Crash rate per segment for each attribute value and factor, against the overall rate.
-, j AS (
-    SELECT f.collision_id, cf.contributing_factor, d.bike_lane,
-           CAST(d.speed_limit AS VARCHAR) AS speed_text, d.roadway_type
-    FROM fct_crashes_enriched f
-    JOIN fct_crash_factors cf ON f.collision_id = cf.collision_id
-    JOIN dim_street_segments d ON f.segment_id = d.segment_id
-), j_long AS (
-    SELECT collision_id, contributing_factor, 'bike_lane' AS attribute_name, bike_lane AS attribute_value FROM j
-    UNION ALL SELECT collision_id, contributing_factor, 'speed_limit', speed_text FROM j
-    UNION ALL SELECT collision_id, contributing_factor, 'road_class', roadway_type FROM j
-), seg_long AS (
-    SELECT 'bike_lane' AS attribute_name, bike_lane AS attribute_value FROM dim_street_segments
-    UNION ALL SELECT 'speed_limit', CAST(speed_limit AS VARCHAR) FROM dim_street_segments
-    UNION ALL SELECT 'road_class', roadway_type FROM dim_street_segments
-), crash_counts AS (
-    SELECT attribute_name, attribute_value, contributing_factor, count(DISTINCT collision_id) AS crash_count
-    FROM j_long WHERE attribute_value IS NOT NULL GROUP BY ALL
-), segment_counts AS (
-    SELECT attribute_name, attribute_value, count(*) AS segment_count
-    FROM seg_long WHERE attribute_value IS NOT NULL GROUP BY ALL
-), base AS (
-    SELECT CAST((SELECT count(DISTINCT collision_id) FROM j) AS DOUBLE)
-           / (SELECT count(DISTINCT segment_id) FROM dim_street_segments) AS baseline
-), rates AS (
-    SELECT c.*, s.segment_count, CAST(c.crash_count AS DOUBLE) / s.segment_count AS rate, b.baseline
-    FROM crash_counts c JOIN segment_counts s USING (attribute_name, attribute_value), base b
-)
-SELECT attribute_name, attribute_value, contributing_factor,
-       CAST(crash_count AS BIGINT) AS crash_count, CAST(segment_count AS BIGINT) AS segment_count,
-       sign(rate * 10000.0) * floor(abs(rate * 10000.0) + 0.5) / 10000.0 AS crash_rate,
-       sign(baseline * 10000.0) * floor(abs(baseline * 10000.0) + 0.5) / 10000.0 AS baseline_rate,
-       sign(rate / baseline * 100.0) * floor(abs(rate / baseline * 100.0) + 0.5) / 100.0 AS rate_ratio
-FROM rates
+SELECT * FROM factor_contributions
 ORDER BY attribute_name, rate_ratio DESC, attribute_value, contributing_factor

@@ -6,7 +6,7 @@ checks can report them; only rows that cannot be used at all are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.codes import (
@@ -47,13 +47,15 @@ def stage_street_segments(raw: DataFrame) -> DataFrame:
     """Decode the centerline and keep one row per segment id.
 
     Rows without an id are dropped. A duplicated id keeps its lowest-numbered record, so
-    the choice is repeatable; this happens before any road-type filter.
+    the choice is repeatable; this happens before any road-type filter. The choice is a
+    grouped minimum, pre-aggregated on every task, so a much-repeated id stays cheap.
     """
     c = F.col
-    first_record = Window.partitionBy("physicalid").orderBy(c("record_no").asc_nulls_last())
-    deduped = (raw.where(c("physicalid").isNotNull())
-               .withColumn("_rn", F.row_number().over(first_record))
-               .where(c("_rn") == 1))
+    others = [x for x in raw.columns if x not in ("physicalid", "record_no")]
+    first = (raw.where(c("physicalid").isNotNull())
+             .groupBy("physicalid")
+             .agg(F.min(F.struct(F.coalesce(c("record_no"), F.lit(2**62)).alias("_rec"), *others)).alias("_r")))
+    deduped = first.select("physicalid", *[c(f"_r.{x}").alias(x) for x in others])
     return deduped.select(
         c("physicalid").cast("long").alias("segment_id"),
         c("geom"),

@@ -33,6 +33,10 @@ PAVEMENT_COLUMNS = [
 ]
 PAVEMENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Marker for an unquoted empty field. The CSV parser gives it for ",," while a quoted
+# empty field stays the empty string, so the two can be told apart.
+_UNQUOTED_EMPTY = "\u0000"
+
 
 def collision_header(column: str) -> str:
     """Header of a crash export column."""
@@ -43,6 +47,7 @@ def _read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.option("header", True).option("inferSchema", False)
             .option("quote", '"').option("escape", '"').option("multiLine", False)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", _UNQUOTED_EMPTY).option("emptyValue", "")
             .csv(path))
 
 

@@ -21,7 +21,8 @@ def test_collisions_csv_round_trip(spark, small_dir):
     # Columns in a different order than the table, headers as the export names them.
     shuffled = list(reversed(table.columns))
     (table.select(*[F.col(c).alias(csv_sources.collision_header(c)) for c in shuffled])
-     .repartition(3).write.mode("overwrite").option("header", True).option("escape", '"').csv(folder))
+     .repartition(3).write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))
     got = csv_sources.read_collisions_csv(spark, folder)
     assert got.columns == table.columns
     assert got.exceptAll(table).count() == 0 and table.exceptAll(got).count() == 0
