@@ -85,7 +85,9 @@ def build_cell_index(edges: DataFrame, radius: float = DEFAULT_RADIUS,
                .withColumn("cy", F.explode(F.sequence(
                    cell_of(F.least("_y0", "_y1") - F.lit(pad)), cell_of(F.greatest("_y0", "_y1") + F.lit(pad)))))
                .drop("_n", "_k", "_x0", "_x1", "_y0", "_y1"))
-    index = covered.dropDuplicates([c for c in covered.columns])
+    # Kept in memory: it is counted for the broadcast decision and then shipped; its size
+    # follows the street network, not the crash volume.
+    index = covered.dropDuplicates([c for c in covered.columns]).cache()
     return CellIndex(index, radius, cell, index.count())
 
 
@@ -115,10 +117,21 @@ def point_edge_candidates(points: DataFrame, index: CellIndex, x: str = "lon", y
             .drop("cx", "cy", "ax", "ay", "bx", "by", "edge_no"))
 
 
+def _keyed(points: DataFrame, index: CellIndex, key: str) -> DataFrame:
+    """Points hash-partitioned by their key ahead of a broadcast join.
+
+    The broadcast join keeps the streamed side's partitioning, so the per-key aggregation
+    after it needs no second exchange, and the shuffle moves points rather than the many
+    more candidate pairs.
+    """
+    return points.repartition(key) if index.broadcastable else points
+
+
 def pairs_within_distance(points: DataFrame, index: CellIndex, point_keys: list[str],
                           line_keys: list[str], x: str = "lon", y: str = "lat") -> DataFrame:
     """One row per distinct point and line within the radius, with the smallest edge distance."""
-    cand = point_edge_candidates(points.select(*dict.fromkeys(point_keys + [x, y])), index, x, y)
+    located = _keyed(points.select(*dict.fromkeys(point_keys + [x, y])), index, point_keys[0])
+    cand = point_edge_candidates(located, index, x, y)
     return cand.groupBy(*dict.fromkeys(point_keys + [x, y]), *line_keys).agg(
         F.min("distance").alias("distance"))
 
@@ -130,7 +143,7 @@ def nearest_line(points: DataFrame, index: CellIndex, key: str, line_id: str,
     Returns ``key, x, y, line_id, *line_attrs, distance`` for keys with a candidate; keys
     without one are absent. Equal distances go to the lowest line id, then the lowest point.
     """
-    cand = point_edge_candidates(points.select(key, x, y), index, x, y)
+    cand = point_edge_candidates(_keyed(points.select(key, x, y), index, key), index, x, y)
     best = cand.groupBy(key).agg(
         F.min(F.struct("distance", line_id, x, y, *line_attrs)).alias("_best"))
     return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in [x, y, line_id, *line_attrs, "distance"]])

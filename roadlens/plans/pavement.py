@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.scoring import ratio
@@ -112,25 +112,40 @@ def pavement_condition_crash_rates(links: DataFrame, dim_segments: DataFrame,
                       ratio(n, F.col("segment_count")).alias("crashes_per_segment"))
 
 
+def segment_rating_calendar(links: DataFrame, last_day: DataFrame) -> DataFrame:
+    """``segment_id, day, inspection_time, system_rating, rating_tier``: the rating in force.
+
+    For every linked segment and every day from its first timed inspection to the date in
+    the one-row frame ``last_day`` (column ``last_day``), the latest inspection on or before
+    that day (lowest rating among inspections at the same latest time, nulls last). Its
+    size is bounded by segments times days, whatever the number of inspections or crashes.
+    """
+    daily = (links.where(F.col("inspection_time").isNotNull())
+             .groupBy("segment_id", F.to_date("inspection_time").alias("day"))
+             .agg(F.max(_latest_rating_key()).alias("_k")))
+    by_day = Window.partitionBy("segment_id").orderBy("day")
+    spans = (daily.crossJoin(F.broadcast(last_day))
+             .withColumn("_until", F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.col("last_day"))))
+    return spans.where(F.col("_until") >= F.col("day")).select(
+        "segment_id", F.explode(F.sequence("day", "_until")).alias("day"),
+        F.col("_k.t").alias("inspection_time"), F.col("_k.system_rating").alias("system_rating"),
+        F.col("_k.rating_tier").alias("rating_tier"))
+
+
 def crash_pavement_asof(fct_crashes: DataFrame, links: DataFrame) -> DataFrame:
     """Each matched crash with the latest rating its segment had on or before the crash day.
 
-    Ratings of a segment are joined to its crashes (the rating side is broadcast when its
-    measured size allows, so a crowded segment does not gather in one task) and the
-    latest qualifying rating is kept per crash by one aggregation.
+    Crashes meet a daily rating calendar of their segment in an equi-join on (segment, day),
+    so a segment with many crashes is spread over its days and no crash is paired with every
+    inspection of its segment.
     """
     crashes = fct_crashes.select("collision_id", "crash_date", "segment_id").distinct()
-    timed = links.where(F.col("inspection_time").isNotNull()).select(
-        "segment_id", "inspection_time", "system_rating", "rating_tier")
-    joined = crashes.join(broadcast_if_small(timed), "segment_id").where(
-        F.col("inspection_time") < F.date_add("crash_date", 1).cast("timestamp_ntz"))
-    best = joined.groupBy("collision_id", "crash_date", "segment_id").agg(
-        F.max(_latest_rating_key()).alias("_k"))
-    return best.select(
-        "collision_id", "crash_date", "segment_id",
-        F.col("_k.t").alias("inspection_time"), F.col("_k.system_rating").alias("system_rating"),
-        F.col("_k.rating_tier").alias("rating_tier"),
-        F.datediff("crash_date", F.to_date(F.col("_k.t"))).alias("days_since_inspection"))
+    last_day = crashes.agg(F.max("crash_date").alias("last_day"))
+    calendar = segment_rating_calendar(links, last_day).withColumnRenamed("day", "crash_date")
+    joined = crashes.join(calendar, ["segment_id", "crash_date"])
+    return joined.select(
+        "collision_id", "crash_date", "segment_id", "inspection_time", "system_rating", "rating_tier",
+        F.datediff("crash_date", F.to_date("inspection_time")).alias("days_since_inspection"))
 
 
 def _street_key(name: Column) -> Column:
