@@ -318,8 +318,7 @@ def link_pavement_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_based_pavement_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links for ratings no segment repeats exactly, by street name, borough and nearness."""
     t = CityTables(spark, data_dir)
-    return pavement.name_based_pavement_link(t.stage_pavement_ratings, t.stage_street_segments,
-                                             _pavement_links(t), t.radius)
+    return pavement.name_based_pavement_link(t.stage_pavement_ratings, t.stage_street_segments, t.radius)
 
 
 def pavement_condition_crash_rates(spark: SparkSession, data_dir: str) -> DataFrame:

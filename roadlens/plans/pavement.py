@@ -20,31 +20,34 @@ def _canonical_part(part: Column) -> Column:
     return F.least(part, F.reverse(part))
 
 
-def link_pavement_to_segments(staged_ratings: DataFrame, staged_segments: DataFrame) -> DataFrame:
-    """Inspections linked to the segments whose line repeats one of their parts exactly.
-
-    Parts are compared as whole vertex sequences, forwards or backwards, with exactly
-    equal coordinates. The join runs on a hash of the orientation-free sequence and then
-    checks the sequences themselves. A rating row links once per matching segment; repeated
-    rating rows repeat their links.
-    """
+def _exact_part_links(rating_rows: DataFrame, staged_segments: DataFrame) -> DataFrame:
+    """``_row, segment_id`` for every rating row (keyed by ``_row``) and segment sharing a part."""
     seg_parts = (staged_segments.where(F.col("geom").isNotNull())
                  .select("segment_id", F.explode("geom").alias("part"))
                  .where(F.size("part") > 0)
                  .select("segment_id", _canonical_part(F.col("part")).alias("seg_key"))
                  .distinct()
                  .withColumn("h", F.xxhash64("seg_key")))
-    rating_rows = staged_ratings.select(*RATING_COLUMNS, "geom").withColumn(
-        "_row", F.monotonically_increasing_id())
     rating_parts = (rating_rows.where(F.size("geom") > 0)
-                    .select("_row", *RATING_COLUMNS, F.explode("geom").alias("part"))
+                    .select("_row", F.explode("geom").alias("part"))
                     .where(F.size("part") > 0)
-                    .select("_row", *RATING_COLUMNS, _canonical_part(F.col("part")).alias("r_key"))
+                    .select("_row", _canonical_part(F.col("part")).alias("r_key"))
                     .withColumn("h", F.xxhash64("r_key")))
     linked = rating_parts.join(broadcast_if_small(seg_parts), "h").where(F.col("r_key") == F.col("seg_key"))
-    return (linked.select("_row", *RATING_COLUMNS, "segment_id")
-            .dropDuplicates(["_row", "segment_id"])
-            .select(*RATING_COLUMNS, "segment_id"))
+    return linked.select("_row", "segment_id").distinct()
+
+
+def link_pavement_to_segments(staged_ratings: DataFrame, staged_segments: DataFrame) -> DataFrame:
+    """Inspections linked to the segments whose line repeats one of their parts exactly.
+
+    Parts are compared as whole vertex sequences, forwards or backwards, with exactly
+    equal coordinates. The join runs on a hash of the orientation-free sequence and then
+    checks the sequences themselves. A rating row links once per matching segment; repeated
+    rating rows repeat their links.
+    """
+    rows = staged_ratings.select(*RATING_COLUMNS, "geom").withColumn("_row", F.monotonically_increasing_id())
+    links = _exact_part_links(rows, staged_segments)
+    return rows.join(links, "_row").select(*RATING_COLUMNS, "segment_id")
 
 
 def _latest_rating_key() -> Column:
@@ -158,7 +161,7 @@ def _borough_key(name: Column) -> Column:
 
 
 def name_based_pavement_link(staged_ratings: DataFrame, staged_segments: DataFrame,
-                             geometric_links: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
+                             radius: float = DEFAULT_RADIUS) -> DataFrame:
     """Link the inspections that no segment repeats exactly, by street name, borough and place.
 
     A rating whose geometry matches no segment part (for example because its coordinates
@@ -167,8 +170,7 @@ def name_based_pavement_link(staged_ratings: DataFrame, staged_segments: DataFra
     borough. Ratings with no position, or no such segment nearby, stay unlinked.
     """
     rated = staged_ratings.withColumn("_row", F.monotonically_increasing_id())
-    linked_keys = geometric_links.select("oft_code", "inspection_time").distinct()
-    open_rows = rated.join(linked_keys, ["oft_code", "inspection_time"], "left_anti")
+    open_rows = rated.join(_exact_part_links(rated, staged_segments).select("_row"), "_row", "left_anti")
     first_vertex = F.element_at(F.element_at(F.col("geom"), 1), 1)
     points = (open_rows.where(F.size("geom") > 0)
               .select("_row", *RATING_COLUMNS,

@@ -82,15 +82,19 @@ def write_city(folder: str) -> str:
     crash["vehicle_type_code_1"] = pa.array(["SEDAN"] * len(CRASHES), pa.string())
     crash["vehicle_type_code_2"] = pa.array([None] * len(CRASHES), pa.string())
     pq.write_table(pa.table(crash), os.path.join(folder, "collisions.parquet"))
+    # Ratings: one repeating segment 1 exactly, one repeating segment 2 with slightly moved
+    # coordinates and a lower-case name, one naming a street that is not nearby.
     pave = pa.table({
-        "oft_code": pa.array(["000000000000000001"], pa.string()),
-        "the_geom": pa.array(["MULTILINESTRING ((-74 40.7, -73.99 40.7))"], pa.string()),
-        "system_rating": pa.array([7.5], pa.float64()),
-        "non_rating_reason": pa.array([None], pa.string()),
-        "borough_name": pa.array(["Manhattan"], pa.string()),
-        "on_street_name": pa.array(["A ST"], pa.string()),
-        "road_type": pa.array(["Street"], pa.string()),
-        "inspection_time": pa.array([None], pa.timestamp("us")),
+        "oft_code": pa.array(["000000000000000001", "000000000000000002", "000000000000000003"], pa.string()),
+        "the_geom": pa.array(["MULTILINESTRING ((-74 40.7, -73.99 40.7))",
+                              "MULTILINESTRING ((-73.9899999 40.7000001, -73.9800001 40.7))",
+                              "MULTILINESTRING ((-73.985 40.7, -73.984 40.7))"], pa.string()),
+        "system_rating": pa.array([7.5, 4.0, 9.0], pa.float64()),
+        "non_rating_reason": pa.array([None, None, None], pa.string()),
+        "borough_name": pa.array(["Manhattan", " MANHATTAN", "Manhattan"], pa.string()),
+        "on_street_name": pa.array(["A ST", "a  st", "Z ST"], pa.string()),
+        "road_type": pa.array(["Street", "Street", "Street"], pa.string()),
+        "inspection_time": pa.array([None, None, None], pa.timestamp("us")),
     })
     pq.write_table(pave, os.path.join(folder, "pavement_ratings.parquet"))
     counts = pa.table({

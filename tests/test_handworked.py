@@ -65,3 +65,10 @@ def test_declared_checks(spark, city):
     assert len(jobs.data_quality_report(spark, city).collect()) == 61
     assert failing == {("stage_collisions", "persons_injured", "not_null"): 1,
                        ("fct_crashes_enriched", "persons_injured", "not_null"): 1}
+
+
+def test_pavement_links(spark, city):
+    exact = {(r["oft_code"], r["segment_id"]) for r in jobs.link_pavement_to_segments(spark, city).collect()}
+    assert exact == {("000000000000000001", 1)}
+    by_name = {(r["oft_code"], r["segment_id"]) for r in jobs.name_based_pavement_link(spark, city).collect()}
+    assert by_name == {("000000000000000002", 2)}
