@@ -15,7 +15,9 @@ the same path from every worker (a shared file system).
 from __future__ import annotations
 
 import struct
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 FORMAT_NAME = "roadlens_shapefile"
@@ -145,7 +147,12 @@ class ShapefileDataSource(DataSource):
 
 
 def read_shapefile(spark, base: str, records_per_partition: int = RECORDS_PER_PARTITION):
-    """Read a shapefile by base path (``.shp``, ``.shx``, ``.dbf`` beside each other)."""
+    """Read a shapefile by base path (``.shp``, ``.shx``, ``.dbf`` beside each other).
+
+    The reader's code is shipped to the Python workers with the data source itself, so
+    the workers need only PySpark, not this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(ShapefileDataSource)
     return (spark.read.format(FORMAT_NAME).option("recordsPerPartition", records_per_partition)
             .load(base))

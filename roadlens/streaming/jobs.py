@@ -176,7 +176,9 @@ def stream_traffic_volume_hourly(spark: SparkSession, source: str, store: TableS
     """Hourly volume per segment and direction from deduplicated count rows, in any order."""
     rows = read_stream(spark, source).dropDuplicates(TRAFFIC_KEY)
     valid = rows.where(F.col("volume").isNotNull() & (F.col("volume") >= 0))
-    hourly = valid.groupBy("segment_id", "direction", F.date_trunc("hour", "count_ts").alias("hour_start")).agg(
+    hour_start = F.make_timestamp_ntz(F.year("count_ts"), F.month("count_ts"), F.dayofmonth("count_ts"),
+                                      F.hour("count_ts"), F.lit(0), F.lit(0))
+    hourly = valid.groupBy("segment_id", "direction", hour_start.alias("hour_start")).agg(
         F.count("*").alias("bins"), F.sum("volume").alias("volume"))
     keys = ["segment_id", "direction", "hour_start"]
 

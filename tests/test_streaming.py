@@ -41,8 +41,10 @@ def test_traffic_hourly_equals_batch(spark, small_dir):
     clean = spark.read.parquet(f"{small_dir}/traffic_counts.parquet").dropDuplicates(
         ["request_id", "segment_id", "count_ts", "direction"])
     want = (clean.where(F.col("volume").isNotNull() & (F.col("volume") >= 0))
-            .groupBy("segment_id", "direction", F.date_trunc("hour", "count_ts").alias("hour_start"))
+            .groupBy("segment_id", "direction",
+                     F.date_trunc("hour", "count_ts").cast("timestamp_ntz").alias("hour_start"))
             .agg(F.count("*").alias("bins"), F.sum("volume").cast("long").alias("volume")))
+    assert dict(got.dtypes)["hour_start"] == "timestamp_ntz"
     assert got.count() == want.count()
-    assert got.select("segment_id", "direction", "bins").exceptAll(
-        want.select("segment_id", "direction", "bins")).count() == 0
+    assert got.select("segment_id", "direction", "hour_start", "bins").exceptAll(
+        want.select("segment_id", "direction", "hour_start", "bins")).count() == 0
