@@ -19,7 +19,8 @@ def test_job_matches_reference_sql(spark, medium_dir, name):
 ODD_CHECKED = ["stage_collisions", "stage_street_segments", "geocode_collisions", "fct_crashes_enriched",
                "fct_crash_factors", "dim_intersections", "dangerous_corridors", "factor_contributions",
                "stage_pavement_ratings", "dedupe_traffic_counts", "corridor_year_over_year",
-               "segment_crash_counts", "unmatched_crashes"]
+               "segment_crash_counts", "unmatched_crashes", "data_quality_report", "corrected_report_audit",
+               "link_pavement_to_segments", "crash_pavement_asof", "crash_segment_pairs_within_radius"]
 
 
 @pytest.mark.parametrize("name", ODD_CHECKED)
