@@ -9,7 +9,7 @@ is null and a quoted empty field is the empty string.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Crash export columns: table column and type; the header is the column name upper-cased
@@ -51,10 +51,18 @@ def _read_text_csv(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
+def _typed(text: Column, kind: str) -> Column:
+    """Cast export text to a column type; integer fields accept decimal text such as ``2.0``
+    and round it, as the export's own tools do."""
+    if kind in ("int", "bigint"):
+        return F.round(text.try_cast("decimal(38,6)")).cast(kind)
+    return text.cast(kind)
+
+
 def read_collisions_csv(spark: SparkSession, path: str) -> DataFrame:
     """The crash export, with the table's column names and types."""
     raw = _read_text_csv(spark, path)
-    return raw.select(*[F.col(f"`{collision_header(c)}`").cast(t).alias(c) for c, t in COLLISION_COLUMNS])
+    return raw.select(*[_typed(F.col(f"`{collision_header(c)}`"), t).alias(c) for c, t in COLLISION_COLUMNS])
 
 
 def read_pavement_csv(spark: SparkSession, path: str, time_format: str = PAVEMENT_TIME_FORMAT) -> DataFrame:
@@ -65,5 +73,5 @@ def read_pavement_csv(spark: SparkSession, path: str, time_format: str = PAVEMEN
         if t == "timestamp_ntz":
             cols.append(F.to_timestamp_ntz(F.col(f"`{c}`"), F.lit(time_format)).alias(c))
         else:
-            cols.append(F.col(f"`{c}`").cast(t).alias(c))
+            cols.append(_typed(F.col(f"`{c}`"), t).alias(c))
     return raw.select(*cols)

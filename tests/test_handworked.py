@@ -72,3 +72,13 @@ def test_pavement_links(spark, city):
     assert exact == {("000000000000000001", 1)}
     by_name = {(r["oft_code"], r["segment_id"]) for r in jobs.name_based_pavement_link(spark, city).collect()}
     assert by_name == {("000000000000000002", 2)}
+
+
+def test_rebuild_replaces_tables(spark, city):
+    from roadlens.plans.store import TableStore
+    first = {r["table_name"]: r["row_count"] for r in jobs.build_all_models(spark, city).collect()}
+    second = {r["table_name"]: r["row_count"] for r in jobs.build_all_models(spark, city).collect()}
+    assert first == second and len(first) == 11
+    store = TableStore.for_inputs(spark, city)
+    assert "dangerous_corridors" in store.register_views()
+    assert spark.sql("SELECT count(*) FROM dangerous_corridors").first()[0] == 6

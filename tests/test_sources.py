@@ -88,3 +88,13 @@ def test_shapefile_reader(spark):
     assert [[(p["x"], p["y"]) for p in part] for part in first["geom"]] == [
         [(0.0, 0.0), (1.0, 1.0)], [(2.0, 2.0), (3.0, 3.0), (3.0, 3.0)]]
     assert rows[1]["geom"] is None and rows[1]["physicalid"] is None and rows[1]["full_stree"] is None
+
+
+def test_integer_text_with_decimals(spark):
+    folder = tempfile.mkdtemp(prefix="roadlens-int-")
+    header = ",".join(csv_sources.collision_header(c) for c, _ in csv_sources.COLLISION_COLUMNS)
+    with open(os.path.join(folder, "part.csv"), "w") as f:
+        f.write(header + "\n")
+        f.write("7.0,01/02/2023,9:00,,,40.7,-73.9,,,2.0,0,,,,,,,\n")
+    row = csv_sources.read_collisions_csv(spark, folder).collect()[0]
+    assert row["collision_id"] == 7 and row["number_of_persons_injured"] == 2
