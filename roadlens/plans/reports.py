@@ -1,6 +1,6 @@
 """The two headline reports: the most harmful corridors, and crash rates by road attribute.
 
-Both reproduce the established definitions exactly, including their quirks:
+Both follow these definitions exactly, because downstream readers compare numbers with them:
 
 * severity is summed after the crash-by-factor join, so a crash counts once per distinct
   factor (and once per repeated fact row);
