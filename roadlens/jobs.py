@@ -306,8 +306,8 @@ def dangerous_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Pavement ------------------------------------------------------------------------------
 def _pavement_links(t: CityTables) -> DataFrame:
-    return t.save("link_pavement_to_segments",
-                  pavement.link_pavement_to_segments(t.stage_pavement_ratings, t.stage_street_segments))
+    return t.shared("link_pavement_to_segments",
+                    lambda: pavement.link_pavement_to_segments(t.stage_pavement_ratings, t.stage_street_segments))
 
 
 def link_pavement_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +351,7 @@ def pavement_tier_summary_by_borough(spark: SparkSession, data_dir: str) -> Data
 
 # Traffic -------------------------------------------------------------------------------
 def _clean_counts(t: CityTables) -> DataFrame:
-    return t.save("dedupe_traffic_counts", traffic.dedupe_traffic_counts(t.raw_traffic_counts))
+    return t.shared("dedupe_traffic_counts", lambda: traffic.dedupe_traffic_counts(t.raw_traffic_counts))
 
 
 def dedupe_traffic_counts(spark: SparkSession, data_dir: str) -> DataFrame:

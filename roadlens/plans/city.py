@@ -3,8 +3,10 @@
 ``CityTables(spark, data_dir)`` reads the four source tables from ``data_dir``. Each built
 table is computed at most once per object. Tables that several consumers read (the
 segment dimension, the geocoded crashes and both facts) are written to the table store
-when first asked for, which both shares them and cuts their lineage; everything else
-stays a lazy DataFrame until a job stores it under its own name.
+when first asked for, which both shares them and cuts their lineage. They carry a
+fingerprint of the source files and the code; a later job whose fingerprint matches reads
+the stored table instead of building it again, so the spatial match runs once per input
+version. Everything else stays a lazy DataFrame until a job stores it under its own name.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators.spatial import DEFAULT_RADIUS, CellIndex
 from roadlens.plans import marts, staging
-from roadlens.plans.store import TableStore
+from roadlens.plans.store import TableStore, input_fingerprint
 from roadlens.sources import tables
 
 
@@ -62,10 +64,23 @@ class CityTables:
         return marts.crash_factors_unpivoted(self.stage_collisions)
 
     # Shared, stored tables --------------------------------------------------------------
+    @cached_property
+    def fingerprint(self) -> str:
+        """What the shared tables are built from: the source files and this code."""
+        names = [tables.COLLISIONS, tables.STREET_SEGMENTS, tables.PAVEMENT_RATINGS, tables.TRAFFIC_COUNTS]
+        return f"{self.radius}-" + input_fingerprint(
+            self.spark, [tables.table_path(self.data_dir, n) for n in names])
+
+    def shared(self, name: str, build) -> DataFrame:
+        """A table read by several jobs: reused from the store when it was built from the
+        same inputs and code, otherwise built (by calling ``build``) and stored."""
+        stored = self.store.reusable(name, self.fingerprint)
+        return stored if stored is not None else self.store.save(name, build(), self.fingerprint)
+
     @cached_property
     def dim_street_segments(self) -> DataFrame:
-        return self.store.save("dim_street_segments",
-                               marts.dim_street_segments(self.stage_street_segments))
+        return self.shared("dim_street_segments",
+                           lambda: marts.dim_street_segments(self.stage_street_segments))
 
     @cached_property
     def segment_index(self) -> CellIndex:
@@ -73,18 +88,18 @@ class CityTables:
 
     @cached_property
     def geocode_collisions(self) -> DataFrame:
-        return self.store.save("geocode_collisions",
-                               marts.geocode_collisions(self.stage_collisions, self.segment_index))
+        return self.shared("geocode_collisions",
+                           lambda: marts.geocode_collisions(self.stage_collisions, self.segment_index))
 
     @cached_property
     def fct_crashes_enriched(self) -> DataFrame:
-        return self.store.save("fct_crashes_enriched",
-                               marts.fct_crashes_enriched(self.stage_collisions, self.geocode_collisions))
+        return self.shared("fct_crashes_enriched",
+                           lambda: marts.fct_crashes_enriched(self.stage_collisions, self.geocode_collisions))
 
     @cached_property
     def fct_crash_factors(self) -> DataFrame:
-        return self.store.save("fct_crash_factors",
-                               marts.fct_crash_factors(self.crash_factors_unpivoted))
+        return self.shared("fct_crash_factors",
+                           lambda: marts.fct_crash_factors(self.crash_factors_unpivoted))
 
     @cached_property
     def dim_intersections(self) -> DataFrame:
