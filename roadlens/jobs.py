@@ -334,6 +334,12 @@ def crash_pavement_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return pavement.crash_pavement_asof(t.fct_crashes_enriched, _pavement_links(t))
 
 
+def segment_rating_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of driveable segments with a timed linked rating, per borough and road class."""
+    t = CityTables(spark, data_dir)
+    return pavement.segment_rating_coverage(_pavement_links(t), t.dim_street_segments)
+
+
 def latest_pavement_rating_per_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rated block's latest inspection and its number of distinct inspections."""
     return pavement.latest_pavement_rating_per_block(CityTables(spark, data_dir).stage_pavement_ratings)

@@ -193,3 +193,15 @@ def name_based_pavement_link(staged_ratings: DataFrame, staged_segments: DataFra
                        F.col("_m.segment_id").alias("segment_id"),
                        F.col("_m.distance").alias("distance"))
 
+
+
+def segment_rating_coverage(links: DataFrame, dim_segments: DataFrame) -> DataFrame:
+    """Share of driveable segments with at least one timed, linked rating, per borough and
+    road class (null is a group of its own), to show where condition data is missing."""
+    rated = links.where(F.col("inspection_time").isNotNull()).select("segment_id").distinct() \
+        .withColumn("_rated", F.lit(1))
+    seg = dim_segments.select("segment_id", "borough", "roadway_type").join(rated, "segment_id", "left")
+    out = seg.groupBy("borough", "roadway_type").agg(
+        F.count("*").alias("segment_count"),
+        F.count("_rated").alias("rated_segment_count"))
+    return out.withColumn("coverage", ratio(F.col("rated_segment_count"), F.col("segment_count")))
