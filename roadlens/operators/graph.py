@@ -36,10 +36,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond"): each step links nodes to the smallest id in
     their neighbourhood using only a grouped minimum and a join, so no node's neighbour
     list is ever gathered. The edge set shrinks to one star per component, centred on its
-    smallest id, within a logarithmic number of rounds. Each round is checkpointed.
+    smallest id, within a logarithmic number of rounds. Every second round is checkpointed,
+    so lineage never spans more than two rounds.
     """
     current = _both_ways(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))).checkpoint()
+    rounds = 0
     while True:
+        rounds += 1
         large = current.join(_star_minimum(current), "u").where(F.col("v") > F.col("u")).select(
             F.col("v").alias("u"), F.col("m").alias("v"))
         large = _both_ways(large).cache()
@@ -47,7 +50,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         small_min = _star_minimum(lower)
         small = lower.join(small_min, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
             small_min.select("u", F.col("m").alias("v")))
-        small = _both_ways(small).checkpoint()
+        small = _both_ways(small)
+        small = small.checkpoint() if rounds % 2 == 0 else small.cache()
         large.unpersist()
         changed = (small.join(current, ["u", "v"], "left_anti").limit(1).count()
                    + current.join(small, ["u", "v"], "left_anti").limit(1).count())
