@@ -81,10 +81,24 @@ def test_street_corridors(spark, small_dir):
             by_key.setdefault((names[s], p), []).append(s)
     pairs = [(a, b) for segs in by_key.values() for a in segs for b in segs if a < b]
     roots = _union_find([r["segment_id"] for r in dim], pairs)
-    got = {r["corridor_id"]: r["segment_count"] for r in jobs.street_corridors(spark, small_dir).collect()}
+    fct = t.fct_crashes_enriched.collect()
+    severity = {}
+    segment_of = {}
+    for r in fct:
+        segment_of[r["collision_id"]] = r["segment_id"]
+        if r["persons_killed"] is not None and r["persons_injured"] is not None:
+            sev = 5 * r["persons_killed"] + r["persons_injured"]
+            severity[r["collision_id"]] = max(severity.get(r["collision_id"], sev), sev)
     want = {}
     for s, r in roots.items():
-        want[r] = want.get(r, 0) + 1
+        want.setdefault(r, [0, 0, 0])[0] += 1
+    for cid, seg in segment_of.items():
+        if seg in roots:
+            entry = want[roots[seg]]
+            entry[1] += 1
+            entry[2] += severity.get(cid, 0)
+    got = {r["corridor_id"]: [r["segment_count"], r["crash_count"], r["severity_score"]]
+           for r in jobs.street_corridors(spark, small_dir).collect()}
     assert got == want
 
 
