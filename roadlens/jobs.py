@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadlens.plans import analytics, checks, models, network, pavement, reports, traffic
 from roadlens.plans.city import CityTables
+from roadlens.plans.store import TableStore, code_fingerprint
 
 
 
@@ -443,7 +444,10 @@ def geocode_new_crashes(t: CityTables, fact_table: str = "fct_crashes_enriched")
 
 # Streams -------------------------------------------------------------------------------
 def _stream_dir(t: CityTables, name: str) -> str:
-    return f"{t.store.root}/streams/{name}"
+    """Output and checkpoint folder of a stream job. A restart of the same code resumes from
+    its checkpoint; changed code gets a folder of its own, since a checkpoint only fits the
+    query that wrote it."""
+    return f"{t.store.root}/streams/{name}-{code_fingerprint()}"
 
 
 def stream_geocode_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,8 +466,9 @@ def stream_corridor_severity_totals(spark: SparkSession, data_dir: str) -> DataF
     stream_geocode_collisions(spark, data_dir)
     t = CityTables(spark, data_dir)
     fact = f"{_stream_dir(t, 'stream_geocode_collisions')}/fact"
-    return streams.stream_corridor_severity_totals(
-        spark, fact, t.store, f"{_stream_dir(t, 'stream_corridor_severity_totals')}/_checkpoint")
+    base = _stream_dir(t, "stream_corridor_severity_totals")
+    return streams.stream_corridor_severity_totals(spark, fact, TableStore(spark, f"{base}/tables"),
+                                                   f"{base}/_checkpoint")
 
 
 def stream_daily_crash_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,8 +476,9 @@ def stream_daily_crash_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from roadlens.sources.tables import table_path
     from roadlens.streaming import jobs as streams
     t = CityTables(spark, data_dir)
-    return streams.stream_daily_crash_counts(spark, table_path(data_dir, "collisions"), t.store,
-                                             f"{_stream_dir(t, 'stream_daily_crash_counts')}/_checkpoint")
+    base = _stream_dir(t, "stream_daily_crash_counts")
+    return streams.stream_daily_crash_counts(spark, table_path(data_dir, "collisions"),
+                                             TableStore(spark, f"{base}/tables"), f"{base}/_checkpoint")
 
 
 def stream_dedupe_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -490,5 +496,6 @@ def stream_traffic_volume_hourly(spark: SparkSession, data_dir: str) -> DataFram
     from roadlens.sources.tables import table_path
     from roadlens.streaming import jobs as streams
     t = CityTables(spark, data_dir)
-    return streams.stream_traffic_volume_hourly(spark, table_path(data_dir, "traffic_counts"), t.store,
-                                                f"{_stream_dir(t, 'stream_traffic_volume_hourly')}/_checkpoint")
+    base = _stream_dir(t, "stream_traffic_volume_hourly")
+    return streams.stream_traffic_volume_hourly(spark, table_path(data_dir, "traffic_counts"),
+                                                TableStore(spark, f"{base}/tables"), f"{base}/_checkpoint")

@@ -90,14 +90,22 @@ def stream_geocode_collisions(spark: SparkSession, source: str, index: CellIndex
 
 
 def _merge_totals(store: TableStore, name: str, keys: list[str], sums: list[str]):
-    """foreachBatch writer adding a batch's per-key sums into the stored totals table."""
+    """foreachBatch writer adding a batch's per-key sums into the stored totals table.
+
+    Each merged version records the micro-batch it includes; a batch replayed after a
+    restart finds itself already applied and changes nothing.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
+        applied = store.fingerprint(name)
+        if applied is not None and applied.startswith("batch-") and int(applied[6:]) >= batch_id:
+            return
         if store.exists(name):
             current = store.load(name)
             merged = current.unionByName(batch).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
         else:
             merged = batch
-        store.save(name, merged.select(*keys, *[F.col(c).cast("long").alias(c) for c in sums]))
+        store.save(name, merged.select(*keys, *[F.col(c).cast("long").alias(c) for c in sums]),
+                   fingerprint=f"batch-{batch_id}")
     return write
 
 

@@ -48,3 +48,17 @@ def test_traffic_hourly_equals_batch(spark, small_dir):
     assert got.count() == want.count()
     assert got.select("segment_id", "direction", "hour_start", "bins").exceptAll(
         want.select("segment_id", "direction", "hour_start", "bins")).count() == 0
+
+
+def test_replayed_batch_is_not_added_twice(spark, small_dir):
+    import tempfile
+
+    from roadlens.plans.store import TableStore
+    from roadlens.streaming.jobs import _merge_totals
+    store = TableStore(spark, tempfile.mkdtemp(prefix="roadlens-merge-"))
+    write = _merge_totals(store, "totals", ["k"], ["n"])
+    batch = spark.createDataFrame([(1, 2), (2, 3)], "k long, n long")
+    write(batch, 0)
+    write(batch, 1)
+    write(batch, 1)  # the same micro-batch again, as after a restart
+    assert sorted(map(tuple, store.load("totals").collect())) == [(1, 4), (2, 6)]
