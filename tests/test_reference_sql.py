@@ -20,7 +20,11 @@ ODD_CHECKED = ["stage_collisions", "stage_street_segments", "geocode_collisions"
                "fct_crash_factors", "dim_intersections", "dangerous_corridors", "factor_contributions",
                "stage_pavement_ratings", "dedupe_traffic_counts", "corridor_year_over_year",
                "segment_crash_counts", "unmatched_crashes", "data_quality_report", "corrected_report_audit",
-               "link_pavement_to_segments", "crash_pavement_asof", "crash_segment_pairs_within_radius"]
+               "link_pavement_to_segments", "crash_pavement_asof", "crash_segment_pairs_within_radius",
+               "factor_cooccurrence", "borough_crash_summary", "monthly_crash_trend", "top_corridors_per_borough",
+               "segment_endpoints", "dangerous_intersections", "stream_geocode_collisions",
+               "latest_pavement_rating_per_block", "pavement_rating_changes", "segment_traffic_volume",
+               "combined_attribute_rate_ratios", "factor_trend_by_year"]
 
 
 @pytest.mark.parametrize("name", ODD_CHECKED)
