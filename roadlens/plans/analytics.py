@@ -77,10 +77,9 @@ def factor_citation_totals(fct_factors: DataFrame, fct_crashes: DataFrame) -> Da
     totals = cited.groupBy("contributing_factor").agg(
         F.count_distinct("collision_id").alias("crash_count"),
         F.count_distinct(F.when(F.col("_m") == 1, F.col("collision_id"))).alias("matched_crash_count"))
-    all_ids = fct_factors.agg(F.count_distinct("collision_id").alias("_all"))
-    return totals.crossJoin(F.broadcast(all_ids)).select(
-        "contributing_factor", "crash_count", "matched_crash_count",
-        ratio(F.col("crash_count"), F.col("_all")).alias("share"))
+    all_ids = fct_factors.agg(F.count_distinct("collision_id")).scalar()
+    return totals.select("contributing_factor", "crash_count", "matched_crash_count",
+                         ratio(F.col("crash_count"), all_ids).alias("share"))
 
 
 def factor_cooccurrence(fct_factors: DataFrame) -> DataFrame:
@@ -303,11 +302,10 @@ def combined_attribute_rate_ratios(fct_crashes: DataFrame, fct_factors: DataFram
     crash_counts = j.groupBy(*keys, "contributing_factor").agg(
         F.count_distinct("collision_id").alias("crash_count"))
     seg_counts = attrs.groupBy(*keys).agg(F.count("*").alias("segment_count"))
-    baseline = (j.agg(F.count_distinct("collision_id").alias("_c"))
-                .crossJoin(dim_segments.agg(F.count_distinct("segment_id").alias("_s")))
-                .select(ratio(F.col("_c"), F.col("_s")).alias("_baseline")))
+    baseline = ratio(j.agg(F.count_distinct("collision_id")).scalar(),
+                     dim_segments.agg(F.count_distinct("segment_id")).scalar())
     cond = [crash_counts[k].eqNullSafe(seg_counts[k]) for k in keys]
-    out = crash_counts.join(F.broadcast(seg_counts), cond).crossJoin(F.broadcast(baseline))
+    out = crash_counts.join(F.broadcast(seg_counts), cond).withColumn("_baseline", baseline)
     rate = ratio(F.col("crash_count"), F.col("segment_count"))
     return out.select(*[crash_counts[k] for k in keys], "contributing_factor",
                       F.col("crash_count").cast("long"), F.col("segment_count").cast("long"),

@@ -115,20 +115,19 @@ def pavement_condition_crash_rates(links: DataFrame, dim_segments: DataFrame,
                       ratio(n, F.col("segment_count")).alias("crashes_per_segment"))
 
 
-def segment_rating_calendar(links: DataFrame, last_day: DataFrame) -> DataFrame:
+def segment_rating_calendar(links: DataFrame, last_day: Column) -> DataFrame:
     """``segment_id, day, inspection_time, system_rating, rating_tier``: the rating in force.
 
-    For every linked segment and every day from its first timed inspection to the date in
-    the one-row frame ``last_day`` (column ``last_day``), the latest inspection on or before
-    that day (lowest rating among inspections at the same latest time, nulls last). Its
-    size is bounded by segments times days, whatever the number of inspections or crashes.
+    For every linked segment and every day from its first timed inspection to ``last_day``
+    (a date column, for example a scalar subquery), the latest inspection on or before that
+    day (lowest rating among inspections at the same latest time, nulls last). Its size is
+    bounded by segments times days, whatever the number of inspections or crashes.
     """
     daily = (links.where(F.col("inspection_time").isNotNull())
              .groupBy("segment_id", F.to_date("inspection_time").alias("day"))
              .agg(F.max(_latest_rating_key()).alias("_k")))
     by_day = Window.partitionBy("segment_id").orderBy("day")
-    spans = (daily.crossJoin(F.broadcast(last_day))
-             .withColumn("_until", F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.col("last_day"))))
+    spans = daily.withColumn("_until", F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last_day))
     return spans.where(F.col("_until") >= F.col("day")).select(
         "segment_id", F.explode(F.sequence("day", "_until")).alias("day"),
         F.col("_k.t").alias("inspection_time"), F.col("_k.system_rating").alias("system_rating"),
@@ -143,7 +142,7 @@ def crash_pavement_asof(fct_crashes: DataFrame, links: DataFrame) -> DataFrame:
     inspection of its segment.
     """
     crashes = fct_crashes.select("collision_id", "crash_date", "segment_id").distinct()
-    last_day = crashes.agg(F.max("crash_date").alias("last_day"))
+    last_day = crashes.agg(F.max("crash_date")).scalar()
     calendar = segment_rating_calendar(links, last_day).withColumnRenamed("day", "crash_date")
     joined = crashes.join(calendar, ["segment_id", "crash_date"])
     return joined.select(

@@ -94,11 +94,11 @@ def attribute_rate_ratios(fct_crashes: DataFrame, fct_factors: DataFrame, dim_se
                       .where(F.col("attribute_value").isNotNull())
                       .groupBy("attribute_name", "attribute_value")
                       .agg(F.count("*").alias("segment_count")))
-    baseline = (j.agg(F.count_distinct("collision_id").alias("_crashes"))
-                .crossJoin(dim_segments.agg(F.count_distinct("segment_id").alias("_segments")))
-                .select(ratio(F.col("_crashes"), F.col("_segments")).alias("_baseline")))
+    # The overall rate is a scalar subquery: computed once and inlined, no join needed.
+    baseline = ratio(j.agg(F.count_distinct("collision_id")).scalar(),
+                     dim_segments.agg(F.count_distinct("segment_id")).scalar())
     rates = (crash_counts.join(F.broadcast(segment_counts), ["attribute_name", "attribute_value"])
-             .crossJoin(F.broadcast(baseline))
+             .withColumn("_baseline", baseline)
              .withColumn("_rate", ratio(F.col("crash_count"), F.col("segment_count"))))
     return rates.select(
         "attribute_name", "attribute_value", "contributing_factor",
