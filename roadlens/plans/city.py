@@ -21,6 +21,10 @@ from roadlens.plans.store import TableStore, input_fingerprint
 from roadlens.sources import tables
 
 
+# Segment indexes already built in this process, by session, store and input fingerprint.
+_SEGMENT_INDEXES: dict[tuple, CellIndex] = {}
+
+
 class CityTables:
     def __init__(self, spark: SparkSession, data_dir: str, store: TableStore | None = None,
                  radius: float = DEFAULT_RADIUS):
@@ -84,7 +88,12 @@ class CityTables:
 
     @cached_property
     def segment_index(self) -> CellIndex:
-        return marts.segment_cell_index(self.dim_street_segments, self.radius)
+        """The grid index of the driveable segments, built once per session and input version
+        (it is held in memory, so jobs on the same inputs share one copy)."""
+        key = (self.spark.sparkContext.applicationId, self.store.root, self.fingerprint)
+        if key not in _SEGMENT_INDEXES:
+            _SEGMENT_INDEXES[key] = marts.segment_cell_index(self.dim_street_segments, self.radius)
+        return _SEGMENT_INDEXES[key]
 
     @cached_property
     def geocode_collisions(self) -> DataFrame:
