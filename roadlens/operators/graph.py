@@ -72,6 +72,7 @@ def bfs_hops(links: DataFrame, nodes: DataFrame, sources: DataFrame) -> DataFram
     node pairs are ever listed. Every level is checkpointed and the visited set is the
     union of the stored levels, so plans stay flat however deep the search goes.
     """
+    links = links.select("id", "via").distinct().cache()  # read at every level
     frontier = sources.select("id").distinct().withColumn("hops", F.lit(0)).checkpoint()
     levels = [frontier]
     level = 0
@@ -85,6 +86,7 @@ def bfs_hops(links: DataFrame, nodes: DataFrame, sources: DataFrame) -> DataFram
             break
         levels.append(new)
         frontier = new
+    links.unpersist()
     return nodes.select("id").distinct().join(_union(levels), "id", "left").select(
         "id", F.col("hops").cast("int").alias("hops"))
 
