@@ -1,0 +1 @@
+"""Column expressions: code tables, planar geometry, severity and rounding."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: distance joins, broadcasts, ranks, checks, graph steps."""

@@ -1,0 +1 @@
+"""Table-building plans: staging, marts, reports, analyses and the table store."""

@@ -1,0 +1 @@
+"""Readers for the city tables, the CSV exports and the centerline shapefile."""
