@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.llm import byte_bpe, interleave, line_frequency, mixing, toxicity, warc
+from roadlens.llm import byte_bpe, fingerprints, interleave, licenses, line_frequency, mixing, toxicity, warc
 from roadlens.llm.folders import shared_folder
 
 
@@ -32,6 +32,16 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return interleave.interleaved_shards(_table(spark, folder, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and how like it an edited version and the next document are."""
+    return fingerprints.edit_likeness(_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document states."""
+    return licenses.document_licenses(_table(spark, folder, "documents"))
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document with digests of its ids and of the decoded bytes."""
     return byte_bpe.encoded(_table(spark, folder, "documents"), byte_bpe.read_vocabulary(ranks_file()))
