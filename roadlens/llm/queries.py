@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.llm import byte_bpe, fingerprints, interleave, licenses, line_frequency, mixing, toxicity, warc
+from roadlens.llm import byte_bpe, fingerprints, interleave, licenses, line_frequency, mixing, repeats, toxicity, warc
 from roadlens.llm.folders import shared_folder
 
 
@@ -47,6 +47,11 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return byte_bpe.encoded(_table(spark, folder, "documents"), byte_bpe.read_vocabulary(ranks_file()))
 
 
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without long strings that occur more than once."""
+    return repeats.removal_report(_table(spark, folder, "documents"))
+
+
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as read back from the WARC archives written of all pages."""
     return warc.archive_round_trip(_table(spark, folder, "pages"), f"{shared_folder(spark)}/archives")
