@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.llm import byte_bpe, fingerprints, interleave, licenses, line_frequency, mixing, repeats, toxicity, warc
+from roadlens.llm import byte_bpe, fingerprints, interleave, licenses, line_frequency, mixing, repeats, shingle_join, toxicity, warc
 from roadlens.llm.folders import shared_folder
 
 
@@ -32,6 +32,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return interleave.interleaved_shards(_table(spark, folder, "documents"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates."""
+    return shingle_join.near_duplicates(_table(spark, folder, "documents"))
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, and how like it an edited version and the next document are."""
     return fingerprints.edit_likeness(_table(spark, folder, "documents"))

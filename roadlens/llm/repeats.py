@@ -230,48 +230,54 @@ def _united(spans: list[dict] | None) -> list[tuple[int, int]]:
     return out
 
 
-def repeated_spans(documents: DataFrame, text: str = "text") -> DataFrame:
-    """``documents`` as ``_document`` (all columns), with ``_text`` and ``_spans``: what to remove, as ``start, stop``.
+def _with_spans(documents: DataFrame, text: str) -> DataFrame:
+    """Rows ``_row, _others, _text, _of, _spans``: other columns, text, and what to remove as ``start, stop``.
 
-    Spans may overlap. Null texts are empty. Rows are told apart by their key and text, so
-    equal rows are copies of each other, and their whole text repeats.
+    Spans may overlap and are null if there are none. Rows are told apart by a hash of all
+    columns, so equal rows are copies of each other and repeat as a whole. Both joins read
+    the same shuffle of the texts; Spark sees that as long as nothing prunes their columns,
+    so what follows must take all columns, as ``mapInArrow`` does.
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = documents.select(F.struct("*").alias("_document"), F.coalesce(F.col(text), F.lit("")).alias("_text"), F.xxhash64(*documents.columns).alias("_row"))
+    others = F.struct(*[F.col(c) for c in documents.columns if c != text], F.col(text).isNull().alias("_no_text"))
+    rows = documents.select(F.xxhash64(*documents.columns).alias("_row"), others.alias("_others"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     runs = rows.select("_row", "_text").mapInArrow(_runs, "row bigint, first int, count int, anchor bigint")
     shared = (runs.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where(F.col("n") > 1)
               .groupBy(F.col("row").alias("_of")).agg(F.collect_list(F.struct("first", "count", "anchor")).alias("_runs")))
-    placed = rows.repartition(parts, "_row")  # both joins below read this one shuffle
+    placed = rows.repartition(parts, "_row")
     around = placed.join(shared, placed["_row"] == shared["_of"]).mapInArrow(_surroundings, "anchor bigint, row bigint, first int, around binary")
     spans = (around.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(_covered, "row bigint, start int, stop int")
              .groupBy(F.col("row").alias("_of")).agg(F.collect_list(F.struct("start", "stop")).alias("_spans")))
-    return placed.join(spans, placed["_row"] == spans["_of"], "left").select("_document", "_text", "_spans")
+    return placed.join(spans, placed["_row"] == spans["_of"], "left")
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[bytes, list[tuple[int, int]]]]]]:
+    """Each batch with its texts as bytes and their united spans."""
+    for batch in batches:
+        texts, found = (batch.column(batch.schema.get_field_index(c)) for c in ("_text", "_spans"))
+        yield batch, [(t.as_py().encode(), _united(s.as_py())) for t, s in zip(texts, found, strict=True)]
+
+
+def _kept(whole: bytes, spans: list[tuple[int, int]]) -> bytes:
+    edges = [0, *(edge for span in spans for edge in span), len(whole)]
+    return b"".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 
 
 def removal_report(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` per document."""
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` per document; a null text has no bytes."""
     kind = documents.schema[key].dataType.simpleString()
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, removed, counts, digests = [], [], [], []
-            for value, found in zip(batch.column(1), batch.column(2), strict=True):
-                whole, spans = value.as_py().encode(), _united(found.as_py())
-                digest, at = hashlib.sha256(), 0
-                for start, stop in spans:
-                    digest.update(whole[at:start])
-                    at = stop
-                digest.update(whole[at:])
-                sizes.append(len(whole))
-                removed.append(sum(b - a for a, b in spans))
-                counts.append(len(spans))
-                digests.append(digest.hexdigest())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.int64()) for x in (sizes, removed, counts)), pa.array(digests, pa.string())],
-                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+        for batch, texts in _pieces(batches):
+            others = batch.column(batch.schema.get_field_index("_others"))
+            numbers = [[len(whole), sum(b - a for a, b in spans), len(spans)] for whole, spans in texts]
+            yield pa.RecordBatch.from_arrays([
+                others.field("doc_id"), *(pa.array([n[i] for n in numbers], pa.int64()) for i in range(3)),
+                pa.array([hashlib.sha256(_kept(*x)).hexdigest() for x in texts], pa.string())],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     narrow = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    return repeated_spans(narrow).select(F.col("_document.doc_id").alias("doc_id"), "_text", "_spans").mapInArrow(
-        report, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+    return _with_spans(narrow, "text").mapInArrow(report, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
 
 
 def without_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -280,17 +286,11 @@ def without_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
     A character that a cut leaves incomplete is dropped.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for value, found in zip(batch.column(1), batch.column(2), strict=True):
-                whole, at, kept = value.as_py().encode(), 0, []
-                for start, stop in _united(found.as_py()):
-                    kept.append(whole[at:start])
-                    at = stop
-                texts.append(b"".join([*kept, whole[at:]]).decode("utf-8", "ignore"))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["_document", "_kept"])
-
-    found = repeated_spans(documents, text)
-    schema = found.select("_document").schema.add("_kept", "string")
-    kept = F.when(F.col(f"_document.{text}").isNotNull(), F.col("_kept")).alias(text)
-    return found.mapInArrow(cut, schema).select(*[kept if c == text else F.col(f"_document.{c}").alias(c) for c in documents.columns])
+        for batch, texts in _pieces(batches):
+            others = batch.column(batch.schema.get_field_index("_others"))
+            yield pa.RecordBatch.from_arrays([others, pa.array([_kept(*x).decode("utf-8", "ignore") for x in texts], pa.string())], ["_others", "_kept"])
+
+    found = _with_spans(documents, text)
+    kept = F.when(~F.col("_others._no_text"), F.col("_kept")).alias(text)
+    return found.mapInArrow(cut, found.select("_others").schema.add("_kept", "string")).select(
+        *[kept if c == text else F.col("_others")[c].alias(c) for c in documents.columns])
