@@ -18,15 +18,20 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
         spark.sparkContext.setCheckpointDir(configured or fallback)
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """Each undirected edge as two directed pairs ``u, v``, without self loops or repeats."""
-    return (edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-            .where(F.col("u") != F.col("v")).distinct())
+#: Rows of a node with very many neighbours are joined in this many parts.
+HUB_PARTS = 8
 
 
-def _star_minimum(edges: DataFrame) -> DataFrame:
-    """``u, m``: the smaller of u and its smallest neighbour."""
-    return edges.groupBy("u").agg(F.min("v").alias("_mv")).select("u", F.least("u", "_mv").alias("m"))
+def _least_neighbour(edges: DataFrame) -> DataFrame:
+    """``u, v, m`` per row of ``edges``: with the smallest of u and its neighbours.
+
+    The minimum is summed up on the map side and then joined in parts, so that a node
+    with a large share of all edges does not land in one task.
+    """
+    part = F.pmod(F.xxhash64("v"), F.lit(HUB_PARTS))
+    least = edges.groupBy("u").agg(F.min("v").alias("m")).select(
+        F.col("u").alias("_u"), F.least("u", "m").alias("m"), F.explode(F.sequence(F.lit(0), F.lit(HUB_PARTS - 1))).alias("_part"))
+    return edges.join(least, (edges["u"] == least["_u"]) & (part == least["_part"])).select("u", "v", "m")
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -35,32 +40,24 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (2014, "Connected
     Components in MapReduce and Beyond"): each step links nodes to the smallest id in
     their neighbourhood using only a grouped minimum and a join, so no node's neighbour
-    list is ever gathered. The edge set shrinks to one star per component, centred on its
-    smallest id, within a logarithmic number of rounds. Every second round is checkpointed,
-    so lineage never spans more than two rounds.
+    list is ever gathered. The edge set, held as pairs with ``u > v``, shrinks to one star
+    per component, centred on its smallest id, within a logarithmic number of rounds. Each
+    round is checkpointed, which also keeps its plan as short as the first one's. The loop
+    ends when number and combined hash of the edges stay the same.
     """
-    current = _both_ways(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))).checkpoint()
-    rounds = 0
-    while True:
-        rounds += 1
-        large = current.join(_star_minimum(current), "u").where(F.col("v") > F.col("u")).select(
-            F.col("v").alias("u"), F.col("m").alias("v"))
-        large = _both_ways(large).cache()
-        lower = large.where(F.col("v") < F.col("u"))
-        small_min = _star_minimum(lower)
-        small = lower.join(small_min, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
-            small_min.select("u", F.col("m").alias("v")))
-        small = _both_ways(small)
-        small = small.checkpoint() if rounds % 2 == 0 else small.cache()
-        large.unpersist()
-        changed = (small.join(current, ["u", "v"], "left_anti").limit(1).count()
-                   + current.join(small, ["u", "v"], "left_anti").limit(1).count())
-        current = small
-        if changed == 0:
-            break
-    centre = _star_minimum(current)
-    return (nodes.select("id").distinct()
-            .join(centre.select(F.col("u").alias("id"), "m"), "id", "left")
+    def state(pairs: DataFrame) -> tuple:
+        return tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+    current = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).where("u > v").distinct().checkpoint()
+    now, before = state(current), None
+    while now[0] and now != before:
+        both = current.union(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _least_neighbour(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        small = _least_neighbour(large).select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+        current = small.select("e.u", "e.v").where("u > v").distinct().checkpoint()
+        now, before = state(current), now
+    centre = current.select(F.col("u").alias("id"), F.col("v").alias("m"))
+    return (nodes.select("id").distinct().join(centre, "id", "left")
             .select("id", F.coalesce("m", "id").alias("component")))
 
 
@@ -69,8 +66,9 @@ def bfs_hops(links: DataFrame, nodes: DataFrame, sources: DataFrame) -> DataFram
 
     ``links`` is a bipartite table ``id, via``: two nodes are one step apart when they share
     a ``via`` value. Each level expands the frontier through its ``via`` values, so no
-    node pairs are ever listed. Every level is checkpointed and the visited set is the
-    union of the stored levels, so plans stay flat however deep the search goes.
+    node pairs are ever listed. Links go both ways, so a neighbour of one level lies in that
+    level or one beside it: leaving out the last two levels finds the new nodes. Every level
+    is checkpointed, so plans stay flat however deep the search goes.
     """
     links = links.select("id", "via").distinct().cache()  # read at every level
     frontier = sources.select("id").distinct().withColumn("hops", F.lit(0)).checkpoint()
@@ -78,7 +76,7 @@ def bfs_hops(links: DataFrame, nodes: DataFrame, sources: DataFrame) -> DataFram
     level = 0
     while True:
         level += 1
-        visited = _union(levels).select("id")
+        visited = _union(levels[-2:]).select("id")
         vias = frontier.join(links, "id").select("via").distinct()
         reached = vias.join(links, "via").select("id").distinct()
         new = reached.join(visited, "id", "left_anti").withColumn("hops", F.lit(level)).checkpoint()
