@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 #: Terms that may replace each other in a sentence without making it more or less toxic.
 IDENTITY_TERMS = (
@@ -138,7 +139,7 @@ def scored(documents: DataFrame, model: ToxicityModel, text: str = "text", name:
             scores = pa.array([score(value.as_py()) for value in batch.column(place)], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, name])
 
-    return documents.mapInArrow(score_batches, documents.schema.add(name, "double"))
+    return documents.mapInArrow(score_batches, StructType([*documents.schema.fields, StructField(name, DoubleType())]))
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
