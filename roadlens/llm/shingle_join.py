@@ -53,11 +53,9 @@ def frequency_levels(documents: DataFrame, text: str, words: int = WORDS) -> np.
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            held = [shingles((t.as_py() or "").encode().lower(), words) for t in batch.column(0)]
-            for i in range(0, len(held), 500):
-                some = np.concatenate(held[i:i + 500])
-                totals += np.bincount(((some >> np.uint64(8)) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        for batch in _small(batches):
+            some = np.concatenate([shingles((t.as_py() or "").encode().lower(), words) for t in batch.column(0)])
+            totals += np.bincount(((some >> np.uint64(8)) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         blocks = totals.reshape(-1, COUNTER_BLOCK)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks), dtype=np.int32)), pa.array([b.astype("<u4").tobytes() for b in np.minimum(blocks, 0xFFFFFFFF)], pa.binary())], ["block", "counts"])
 
@@ -75,6 +73,13 @@ def frequency_levels(documents: DataFrame, text: str, words: int = WORDS) -> np.
     return levels
 
 
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches: shingle sets are larger than their texts."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
+
+
 def _digest(values: np.ndarray) -> int:
     """One signed hash of an ordered array."""
     mixed = finalise(values ^ finalise(np.arange(1, len(values) + 1, dtype=np.uint64)))
@@ -168,7 +173,7 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
     keyed = rows.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             sets = [shingle_set(t.as_py(), levels.value) for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
@@ -176,17 +181,16 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
                 pa.array([_digest(s) for s in sets], pa.int64())], ["row", "doc_id", "n_shingles", "group", "members"])
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                sets = [s for t in batch.column(0)[i:i + 500] if len(s := shingle_set(t.as_py(), levels.value))]
-                if not sets:
-                    continue
-                heads = [s[:prefix_size(len(s))] for s in sets]
-                counts = [len(h) for h in heads]
-                groups = [_digest(np.append(h, np.uint64(len(s)))) for h, s in zip(heads, sets, strict=True)]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(heads).view(np.int64)), pa.array(np.repeat([len(s) for s in sets], counts).astype(np.int32)),
-                    pa.array(np.repeat(np.array(groups, np.int64), counts))], ["shingle", "size", "group"])
+        for batch in _small(batches):
+            sets = [s for t in batch.column(0) if len(s := shingle_set(t.as_py(), levels.value))]
+            if not sets:
+                continue
+            heads = [s[:prefix_size(len(s))] for s in sets]
+            counts = [len(h) for h in heads]
+            groups = [_digest(np.append(h, np.uint64(len(s)))) for h, s in zip(heads, sets, strict=True)]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate(heads).view(np.int64)), pa.array(np.repeat([len(s) for s in sets], counts).astype(np.int32)),
+                pa.array(np.repeat(np.array(groups, np.int64), counts))], ["shingle", "size", "group"])
 
     kind = documents.schema[key].dataType.simpleString()
     described = keyed.mapInArrow(describe, f"row bigint, doc_id {kind}, n_shingles bigint, group bigint, members bigint").checkpoint()
@@ -208,7 +212,7 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
                               lambda other: F.least(block, other) * F.col("blocks") + F.greatest(block, other))).alias("part"))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             texts = batch.column(batch.schema.get_field_index("text"))
             others = [batch.column(batch.schema.get_field_index(c)) for c in ("cluster", "part", "whole", "members")]
             yield pa.RecordBatch.from_arrays([*others, pa.array([shingle_set(t.as_py(), levels.value).tobytes() for t in texts], pa.binary())],

@@ -28,6 +28,7 @@ IDENTITY_TERMS = (
     ("immigrant", "refugee", "foreigner", "citizen"), ("immigrants", "refugees", "foreigners", "citizens"),
     ("deaf", "blind", "disabled"), ("old", "young"),
 )
+_TERMS = {term for kind in IDENTITY_TERMS for term in kind}
 #: Most labelled documents to train on, and the fewest of them that must hold a word for it to count.
 TRAINING_DOCUMENTS = 12_000
 MIN_DOCUMENTS = 5
@@ -42,10 +43,13 @@ _EDGES = ".,;:!?\"'()[]{}<>*#$%&|/\\-_~`«»“”‘’…¿¡"
 
 
 def vocabulary(text: str | None) -> set[str]:
-    """The distinct lower-case words of a text without signs at their edges, and ``abcd-`` for those starting so."""
+    """The distinct lower-case words of a text without signs at their edges, and ``abcd-`` for those starting so.
+
+    Identity terms have no such beginnings, so that swapping one changes one feature.
+    """
     words = {word.strip(_EDGES) for word in set((text or "").lower().split())}
     words.discard("")
-    return words | {word[:STEM] + "-" for word in words if len(word) > STEM}
+    return words | {word[:STEM] + "-" for word in words if len(word) > STEM and word not in _TERMS}
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,6 @@ def train(texts: list[str | None], labels: list[int], ridge: float = RIDGE, swap
     """
     sets = [vocabulary(text) for text in texts]
     counts = Counter(word for words in sets for word in words)
-    terms = {word for kind in IDENTITY_TERMS for word in kind}
     toxic = Counter(word for words, label in zip(sets, labels, strict=True) if label for word in words)
     y = np.asarray(labels, float)
     share = (y.sum() + 0.5) / (len(y) + 1)
@@ -79,7 +82,7 @@ def train(texts: list[str | None], labels: list[int], ridge: float = RIDGE, swap
     def telling(word: str, n: int) -> bool:
         return n >= min_documents and abs(toxic[word] - n * share) >= MIN_EVIDENCE * (n * share * (1 - share)) ** 0.5
 
-    index = {word: i for i, word in enumerate(sorted(w for w, n in counts.items() if w in terms or telling(w, n)))}
+    index = {word: i for i, word in enumerate(sorted(w for w, n in counts.items() if w in _TERMS or telling(w, n)))}
     if not index or len(set(labels)) < 2:
         return ToxicityModel({}, float(np.log(share / (1 - share))))
     found = [[index[w] for w in words if w in index] for words in sets]
@@ -91,15 +94,24 @@ def train(texts: list[str | None], labels: list[int], ridge: float = RIDGE, swap
     n = len(index)
     scale = 1.0 / np.sqrt(np.bincount(columns, minlength=n) / len(y) + 0.01)  # common words move slowly
     weight, offset, momentum, offset_momentum = np.zeros(n), np.log(share / (1 - share)), np.zeros(n), 0.0
-    rate = 1.0 / (0.25 * max(1.0, np.bincount(rows, scale[columns] ** 2).mean() / 8) + 2 * swap_penalty)
+
+    def swap_slope(w: np.ndarray) -> np.ndarray:
+        change = 2 * swap_penalty * often * ((w * scale)[a] - (w * scale)[b])
+        return scale * (np.bincount(a, change, n) - np.bincount(b, change, n))
+
+    # the largest curvature of the loss, by power iteration, bounds the step
+    w, o, curve = np.ones(n) / np.sqrt(n + 1), 1 / np.sqrt(n + 1), 1.0
+    for _ in range(30):
+        pull = 0.25 * (np.bincount(rows, (w * scale)[columns], len(y)) + o) / len(y)
+        w, o = scale * np.bincount(columns, pull[rows], n) + swap_slope(w) + 2 * ridge * w, pull.sum()
+        curve = np.sqrt((w ** 2).sum() + o ** 2)
+        w, o = w / curve, o / curve
+    rate = 0.9 / curve
     for step in range(steps):
         ahead = step / (step + 3)
         w, o = weight + ahead * momentum, offset + ahead * offset_momentum
         miss = 1 / (1 + np.exp(-np.clip(np.bincount(rows, (w * scale)[columns], len(y)) + o, -30, 30))) - y
-        slope = scale * np.bincount(columns, miss[rows], n) / len(y) + 2 * ridge * w
-        if len(a):
-            change = 2 * swap_penalty * often * ((w * scale)[a] - (w * scale)[b])
-            slope += scale * (np.bincount(a, change, n) - np.bincount(b, change, n))
+        slope = scale * np.bincount(columns, miss[rows], n) / len(y) + swap_slope(w) + 2 * ridge * w
         new, new_offset = w - rate * slope, o - rate * miss.mean()
         momentum, offset_momentum, weight, offset = new - weight, new_offset - offset, new, new_offset
     return ToxicityModel({word: float((weight * scale)[i]) for word, i in index.items() if abs((weight * scale)[i]) > 1e-3}, float(offset))
