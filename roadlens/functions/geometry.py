@@ -120,13 +120,18 @@ def line_length_miles(geom: Column) -> Column:
 def plain_decimal_text(v: Column) -> Column:
     """A double as its shortest round-trip decimal, written without an exponent.
 
-    Spark's own text form is used unless it has an exponent (very small or very large
-    magnitudes); those go through an exact decimal and lose their trailing zeros.
+    Spark's own text has the shortest digits; where it has an exponent (very small or very
+    large magnitudes), the decimal point is moved in the text, so no digit changes.
     """
     text = v.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(v.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0")
-    return F.when(F.instr(text, "E") > 0, plain).otherwise(text)
+    sign = F.when(F.startswith(text, F.lit("-")), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(F.regexp_extract(text, r"^-?([\d.]+)E", 1), r"\.0$", ""), r"\.", "")
+    exponent = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    whole = exponent + 1  # digits before the point
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits)
+    large = F.concat(F.rpad(F.substring(digits, F.lit(1), whole), whole, F.lit("0")), F.lit("."),
+                     F.when(F.length(digits) > whole, F.substring(digits, whole + 1, F.length(digits))).otherwise("0"))
+    return F.when(F.instr(text, "E") > 0, F.concat(sign, F.when(exponent < 0, small).otherwise(large))).otherwise(text)
 
 
 def point_key(x: Column, y: Column) -> Column:

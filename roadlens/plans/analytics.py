@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.geometry import line_length_miles, start_point, end_point
 from roadlens.functions.scoring import ratio, severity
-from roadlens.operators.joins import broadcast_if_small
 
 DATA_FIRST_YEAR = 2021
 DATA_LAST_YEAR = 2025
@@ -44,7 +43,7 @@ def _injury_flag(injured: Column, killed: Column) -> Column:
 def borough_crash_summary(fct_crashes: DataFrame, dim_segments: DataFrame) -> DataFrame:
     """Crash, injury and death totals per borough of the matched segment (null is a group)."""
     per_crash = crash_outcomes(fct_crashes).join(
-        broadcast_if_small(dim_segments.select("segment_id", "borough")), "segment_id")
+        dim_segments.select("segment_id", "borough"), "segment_id")
     return per_crash.groupBy("borough").agg(
         F.count("*").alias("crash_count"),
         F.sum("persons_injured").cast("long").alias("persons_injured"),
@@ -133,7 +132,7 @@ def crashes_by_hour_and_road_class(fct_crashes: DataFrame, geocoded: DataFrame)
 
 def monthly_crash_trend(fct_crashes: DataFrame, dim_segments: DataFrame) -> DataFrame:
     """Monthly matched-crash counts and casualties per segment borough."""
-    rows = fct_crashes.join(broadcast_if_small(dim_segments.select("segment_id", "borough")), "segment_id")
+    rows = fct_crashes.join(dim_segments.select("segment_id", "borough"), "segment_id")
     per_crash = rows.groupBy(F.trunc("crash_date", "month").alias("month"), "borough", "collision_id").agg(
         F.max("persons_injured").alias("inj"), F.max("persons_killed").alias("kil"))
     return per_crash.groupBy("month", "borough").agg(
@@ -176,7 +175,7 @@ def top_corridors_per_borough(fct_crashes: DataFrame, dim_segments: DataFrame, t
     the shuffle, so no borough's segments are gathered into one task.
     """
     scored = segment_severity(fct_crashes).join(
-        broadcast_if_small(dim_segments.select("segment_id", "borough", "full_street_name")), "segment_id")
+        dim_segments.select("segment_id", "borough", "full_street_name"), "segment_id")
     by_score = Window.partitionBy("borough").orderBy(F.col("severity_score").desc())
     ranked = (scored.where(F.col("borough").isNotNull())
               .withColumn("severity_rank", F.rank().over(by_score).cast("long"))
@@ -189,7 +188,7 @@ def speed_limit_severity_profile(dim_segments: DataFrame, fct_crashes: DataFrame
     """Per posted speed limit: segments, matched crashes, crashes per segment, mean severity."""
     seg_counts = dim_segments.groupBy("speed_limit").agg(F.count("*").alias("segment_count"))
     crashes = crash_outcomes(fct_crashes).join(
-        broadcast_if_small(dim_segments.select("segment_id", "speed_limit")), "segment_id")
+        dim_segments.select("segment_id", "speed_limit"), "segment_id")
     crash_stats = crashes.groupBy("speed_limit").agg(
         F.count("*").alias("crash_count"), F.avg("severity").alias("mean_severity"))
     out = seg_counts.join(crash_stats, seg_counts["speed_limit"].eqNullSafe(crash_stats["speed_limit"]), "left")
@@ -280,7 +279,7 @@ def corridor_crashes_per_mile(corridors: DataFrame, dim_segments: DataFrame) ->
     """Casualty crashes and severity per mile of segment for each ranked segment."""
     ranked = corridors.select("segment_id", "crash_count", "total_severity_score").distinct()
     lengths = dim_segments.select("segment_id", line_length_miles(F.col("geom")).alias("length_miles"))
-    out = ranked.join(broadcast_if_small(lengths), "segment_id")
+    out = ranked.join(lengths, "segment_id")
     def per_mile(c: str) -> Column:
         return F.when(F.col("length_miles") > 0, F.col(c) / F.col("length_miles"))
     return out.select("segment_id", "length_miles", "crash_count", "total_severity_score",
@@ -298,7 +297,7 @@ def combined_attribute_rate_ratios(fct_crashes: DataFrame, fct_factors: DataFram
     attrs = dim_segments.select("segment_id", "speed_limit", "bike_lane",
                                 F.col("roadway_type").alias("road_class"))
     j = (fct_crashes.select("collision_id", "segment_id").join(fct_factors, "collision_id")
-         .join(broadcast_if_small(attrs), "segment_id"))
+         .join(attrs, "segment_id"))
     crash_counts = j.groupBy(*keys, "contributing_factor").agg(
         F.count_distinct("collision_id").alias("crash_count"))
     seg_counts = attrs.groupBy(*keys).agg(F.count("*").alias("segment_count"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators.spatial import CellIndex
 from roadlens.plans import marts
-from roadlens.plans.store import TableStore
+from roadlens.plans.store import StaleTable, TableStore
 
 
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
@@ -25,9 +25,14 @@ def upsert_by_key(store: TableStore, name: str, snapshot: DataFrame, key: str) -
     again gives the same table.
     """
     fresh = one_row_per_key(snapshot, key)
-    current = store.load(name)
-    kept = current.join(fresh.select(key), key, "left_anti")
-    return store.save(name, kept.unionByName(fresh.select(*current.columns)))
+    while True:
+        version = store.version(name)
+        current = store.load(name, version)
+        kept = current.join(fresh.select(key), key, "left_anti")
+        try:
+            return store.save(name, kept.unionByName(fresh.select(*current.columns)), based_on=version)
+        except StaleTable:  # another job changed the table meanwhile: merge into what it left
+            continue
 
 
 def append_new_crashes(store: TableStore, fact_name: str, staged_collisions: DataFrame,
@@ -38,8 +43,13 @@ def append_new_crashes(store: TableStore, fact_name: str, staged_collisions: Dat
     committed as one appended part, so a rerun finds nothing new and a stopped run adds
     nothing.
     """
-    stored = store.load(fact_name)
-    new_rows = staged_collisions.join(stored.select("collision_id").distinct(), "collision_id", "left_anti")
-    geocoded = marts.geocode_collisions(new_rows, index)
-    new_fact = marts.fct_crashes_enriched(new_rows, geocoded)
-    return store.append(fact_name, new_fact.select(*stored.columns))
+    while True:
+        version = store.version(fact_name)
+        stored = store.load(fact_name, version)
+        new_rows = staged_collisions.join(stored.select("collision_id").distinct(), "collision_id", "left_anti")
+        geocoded = marts.geocode_collisions(new_rows, index)
+        new_fact = marts.fct_crashes_enriched(new_rows, geocoded)
+        try:
+            return store.append(fact_name, new_fact.select(*stored.columns), based_on=version)
+        except StaleTable:  # another job appended meanwhile: look again which ids are new
+            continue

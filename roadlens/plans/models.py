@@ -10,7 +10,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.operators.joins import broadcast_if_small
 from roadlens.plans.analytics import crash_hour
 
 SCORE_YEAR = 2025
@@ -28,12 +27,9 @@ def _segment_features(dim_segments: DataFrame) -> DataFrame:
 
 
 def _categorical_stages(columns: list[str]) -> tuple[list, list[str]]:
-    stages, outputs = [], []
-    for c in columns:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_oh", handleInvalid="keep"))
-        outputs.append(f"{c}_oh")
-    return stages, outputs
+    indexed, outputs = [f"{c}_ix" for c in columns], [f"{c}_oh" for c in columns]
+    return [StringIndexer(inputCols=columns, outputCols=indexed, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexed, outputCols=outputs, handleInvalid="keep")], outputs
 
 
 def injury_risk_model(fct_crashes: DataFrame, fct_factors: DataFrame, dim_segments: DataFrame,
@@ -42,15 +38,17 @@ def injury_risk_model(fct_crashes: DataFrame, fct_factors: DataFrame, dim_segmen
 
     Features are the crash's cited factors, hour, weekday and month, and its segment's
     attributes; casualty counts are only used for the label. A logistic regression is
-    trained on crashes before ``score_year`` and scores the crashes of that year.
+    trained on crashes before ``score_year`` and scores the crashes of that year. A crash
+    reported again in ``score_year`` belongs to it, and is not trained on.
     """
+    in_year = F.when(F.year("crash_date") == score_year, F.col("crash_date"))
     per_crash = fct_crashes.groupBy("collision_id").agg(
-        F.min("segment_id").alias("segment_id"), F.min("crash_date").alias("crash_date"),
+        F.min("segment_id").alias("segment_id"), F.coalesce(F.min(in_year), F.min("crash_date")).alias("crash_date"),
         F.min("crash_time").alias("crash_time"),
         F.max(((F.col("persons_injured") + F.col("persons_killed")) > 0).cast("double")).alias("label"))
     factors = fct_factors.groupBy("collision_id").agg(F.collect_set("contributing_factor").alias("factors"))
     rows = (per_crash.join(factors, "collision_id", "left")
-            .join(broadcast_if_small(_segment_features(dim_segments)), "segment_id")
+            .join(_segment_features(dim_segments), "segment_id", "left")
             .withColumn("factors", F.coalesce("factors", F.array().cast("array<string>")))
             .withColumn("hour_text", crash_hour(F.col("crash_time")).cast("string"))
             .withColumn("dow_text", F.dayofweek("crash_date").cast("string"))
@@ -63,7 +61,9 @@ def injury_risk_model(fct_crashes: DataFrame, fct_factors: DataFrame, dim_segmen
     stages.append(VectorAssembler(inputCols=encoded + ["factor_vec", "n_factors"], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50))
     train = rows.where((F.col("year") < score_year) & F.col("label").isNotNull())
+    train = train.persist()  # every stage reads it again
     model = Pipeline(stages=stages).fit(train)
+    train.unpersist()
     scored = model.transform(rows.where(F.col("year") == score_year))
     return scored.select("collision_id",
                          vector_to_array("probability")[1].alias("injury_probability"))
@@ -99,7 +99,7 @@ def segment_crash_frequency_model(dim_segments: DataFrame, fct_crashes: DataFram
     data = rows[0]
     for r in rows[1:]:
         data = data.unionByName(r)
-    data = data.join(broadcast_if_small(seg), "segment_id")
+    data = data.join(seg, "segment_id")
     stages, encoded = _categorical_stages(SEGMENT_CATEGORIES)
     stages.append(VectorAssembler(inputCols=encoded + ["log_hist"], outputCol="features"))
     stages.append(GeneralizedLinearRegression(family="poisson", link="log", featuresCol="features",

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.scoring import ratio
-from roadlens.operators.joins import broadcast_if_small
 from roadlens.operators.sequence import with_previous
 from roadlens.operators.spatial import (
     DEFAULT_RADIUS, build_cell_index, line_edges, point_edge_candidates,
@@ -33,7 +32,7 @@ def _exact_part_links(rating_rows: DataFrame, staged_segments: DataFrame) -> Dat
                     .where(F.size("part") > 0)
                     .select("_row", _canonical_part(F.col("part")).alias("r_key"))
                     .withColumn("h", F.xxhash64("r_key")))
-    linked = rating_parts.join(broadcast_if_small(seg_parts), "h").where(F.col("r_key") == F.col("seg_key"))
+    linked = rating_parts.join(seg_parts, "h").where(F.col("r_key") == F.col("seg_key"))
     return linked.select("_row", "segment_id").distinct()
 
 
@@ -106,7 +105,7 @@ def pavement_condition_crash_rates(links: DataFrame, dim_segments: DataFrame,
     """Crashes per segment for each pavement tier, from each segment's latest rating."""
     tiers = latest_link_per_segment(links).join(dim_segments.select("segment_id"), "segment_id")
     crashes = fct_crashes.select("segment_id", "collision_id").distinct().join(
-        broadcast_if_small(tiers), "segment_id")
+        tiers, "segment_id")
     crash_counts = crashes.groupBy("rating_tier").agg(F.count_distinct("collision_id").alias("crash_count"))
     seg_counts = tiers.groupBy("rating_tier").agg(F.count("*").alias("segment_count"))
     out = seg_counts.join(crash_counts, seg_counts["rating_tier"].eqNullSafe(crash_counts["rating_tier"]), "left")
@@ -127,7 +126,7 @@ def segment_rating_calendar(links: DataFrame, last_day: Column) -> DataFrame:
              .groupBy("segment_id", F.to_date("inspection_time").alias("day"))
              .agg(F.max(_latest_rating_key()).alias("_k")))
     by_day = Window.partitionBy("segment_id").orderBy("day")
-    spans = daily.withColumn("_until", F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last_day))
+    spans = daily.withColumn("_until", F.least(F.date_sub(F.lead("day").over(by_day), 1), last_day))
     return spans.where(F.col("_until") >= F.col("day")).select(
         "segment_id", F.explode(F.sequence("day", "_until")).alias("day"),
         F.col("_k.t").alias("inspection_time"), F.col("_k.system_rating").alias("system_rating"),
@@ -164,18 +163,17 @@ def name_based_pavement_link(staged_ratings: DataFrame, staged_segments: DataFra
     """Link the inspections that no segment repeats exactly, by street name, borough and place.
 
     A rating whose geometry matches no segment part (for example because its coordinates
-    were rounded) is linked to the nearest segment, within the search radius of its first
-    vertex, that carries the same street name (ignoring case and spacing) in the same
+    were rounded) is linked to the nearest segment, within the search radius of any vertex of
+    any of its parts, that carries the same street name (ignoring case and spacing) in the same
     borough. Ratings with no position, or no such segment nearby, stay unlinked.
     """
     rated = staged_ratings.withColumn("_row", F.monotonically_increasing_id())
     open_rows = rated.join(_exact_part_links(rated, staged_segments).select("_row"), "_row", "left_anti")
-    first_vertex = F.element_at(F.element_at(F.col("geom"), 1), 1)
-    points = (open_rows.where(F.size("geom") > 0)
+    points = (open_rows.withColumn("_vertex", F.explode(F.array_distinct(F.flatten("geom"))))
               .select("_row", *RATING_COLUMNS,
                       _street_key(F.col("on_street_name")).alias("street_key"),
                       _borough_key(F.col("borough")).alias("borough_key"),
-                      first_vertex["x"].alias("lon"), first_vertex["y"].alias("lat"))
+                      F.col("_vertex.x").alias("lon"), F.col("_vertex.y").alias("lat"))
               .where(F.col("street_key").isNotNull()))
     segments = staged_segments.select(
         "segment_id", "geom", _street_key(F.col("full_street_name")).alias("street_key"),

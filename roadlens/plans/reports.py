@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.scoring import ratio, round_half_away, severity
-from roadlens.operators.joins import broadcast_if_small
 
 TOP_FACTORS = 3
 
@@ -42,8 +41,8 @@ def dangerous_corridors(fct_crashes: DataFrame, fct_factors: DataFrame, dim_segm
     by_count = Window.partitionBy("segment_id").orderBy(F.col("factor_crash_count").desc())
     ranked = (per_factor.withColumn("factor_rank", F.rank().over(by_count).cast("long"))
               .where(F.col("factor_rank") <= top_k))
-    attrs = broadcast_if_small(dim_segments.select(
-        "segment_id", "full_street_name", "roadway_type", "speed_limit", "bike_lane"))
+    attrs = dim_segments.select(
+        "segment_id", "full_street_name", "roadway_type", "speed_limit", "bike_lane")
     out = totals.join(ranked, "segment_id").join(attrs, "segment_id")
     return out.select(
         "segment_id", "full_street_name", "roadway_type", "speed_limit", "bike_lane",
@@ -85,7 +84,7 @@ def attribute_rate_ratios(fct_crashes: DataFrame, fct_factors: DataFrame, dim_se
                                                     in enumerate(attributes)])
     named = [(name, F.col(f"_v{i}")) for i, (name, _) in enumerate(attributes)]
     j = crash_factor_rows(fct_crashes.select("collision_id", "segment_id"), fct_factors) \
-        .join(broadcast_if_small(seg_attrs), "segment_id")
+        .join(seg_attrs, "segment_id")
     crash_counts = (_attribute_long(j, named, ["collision_id", "contributing_factor"])
                     .where(F.col("attribute_value").isNotNull())
                     .groupBy("attribute_name", "attribute_value", "contributing_factor")

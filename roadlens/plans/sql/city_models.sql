@@ -94,16 +94,10 @@ geocode_collisions AS (
     WHERE rn = 1
 ),
 crash_factors_unpivoted AS (
-    SELECT collision_id, factor_1 AS contributing_factor FROM stage_collisions
-        WHERE factor_1 IS NOT NULL AND factor_1 <> 'Unspecified'
-    UNION ALL SELECT collision_id, factor_2 FROM stage_collisions
-        WHERE factor_2 IS NOT NULL AND factor_2 <> 'Unspecified'
-    UNION ALL SELECT collision_id, factor_3 FROM stage_collisions
-        WHERE factor_3 IS NOT NULL AND factor_3 <> 'Unspecified'
-    UNION ALL SELECT collision_id, factor_4 FROM stage_collisions
-        WHERE factor_4 IS NOT NULL AND factor_4 <> 'Unspecified'
-    UNION ALL SELECT collision_id, factor_5 FROM stage_collisions
-        WHERE factor_5 IS NOT NULL AND factor_5 <> 'Unspecified'
+    SELECT collision_id, contributing_factor
+    FROM (UNPIVOT (SELECT collision_id, COLUMNS('^factor_[1-5]$') FROM stage_collisions)
+          ON COLUMNS('^factor_') INTO NAME vehicle VALUE contributing_factor)
+    WHERE contributing_factor <> 'Unspecified'
 ),
 fct_crash_factors AS (
     SELECT DISTINCT collision_id, contributing_factor FROM crash_factors_unpivoted

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.scoring import ratio
-from roadlens.operators.joins import broadcast_if_small
 
 COUNT_KEY = ["request_id", "segment_id", "count_ts", "direction"]
 COUNT_COLUMNS = ["count_id", "request_id", "segment_id", "count_ts", "direction", "volume", "boro", "street"]
@@ -45,7 +44,7 @@ def exposure_crash_rates(volumes: DataFrame, dim_segments: DataFrame, fct_crashe
     counted = volumes.select("segment_id", "avg_daily_volume").join(
         dim_segments.select("segment_id", "roadway_type"), "segment_id")
     crashes = (fct_crashes.select("segment_id", "collision_id")
-               .join(F.broadcast(counted.select("segment_id")), "segment_id")
+               .join(counted.select("segment_id"), "segment_id")
                .groupBy("segment_id").agg(F.count_distinct("collision_id").alias("crash_count")))
     out = counted.join(crashes, "segment_id", "left")
     n = F.coalesce(F.col("crash_count"), F.lit(0)).cast("long")
@@ -58,7 +57,7 @@ def exposure_crash_rates(volumes: DataFrame, dim_segments: DataFrame, fct_crashe
 def traffic_hourly_profile(clean_counts: DataFrame, dim_segments: DataFrame) -> DataFrame:
     """Mean 15-minute volume per road class and hour of day."""
     rows = clean_counts.where(valid_volume()).join(
-        broadcast_if_small(dim_segments.select("segment_id", "roadway_type")), "segment_id")
+        dim_segments.select("segment_id", "roadway_type"), "segment_id")
     return rows.groupBy("roadway_type", F.hour("count_ts").alias("hour")).agg(
         F.count("*").alias("bin_count"), F.avg("volume").alias("mean_volume"))
 

@@ -44,8 +44,10 @@ def collision_header(column: str) -> str:
 
 
 def _read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All fields as text. Quoted fields may hold line breaks, so a file is read by one task:
+    large exports should come as several files in one folder."""
     return (spark.read.option("header", True).option("inferSchema", False)
-            .option("quote", '"').option("escape", '"').option("multiLine", False)
+            .option("quote", '"').option("escape", '"').option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", _UNQUOTED_EMPTY).option("emptyValue", "")
             .csv(path))

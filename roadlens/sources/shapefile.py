@@ -49,9 +49,15 @@ def _field_type(kind: str, decimals: int) -> str:
     return "string"
 
 
+#: Width of the widest text field.
+_LONGEST_TEXT = 254
+
+
 def _decode_field(raw: bytes, kind: str, decimals: int):
     if kind == "C":
         text = raw.rstrip(b"\x00") if raw.endswith(b"\x00") else raw.rstrip(b" ")
+        if len(raw) == _LONGEST_TEXT and len(text) == len(raw) - 1:
+            text = raw  # a text that was cut at a space fills the field
         if not text.strip(b" "):
             return None
         return text.decode("utf-8", errors="ignore")
@@ -59,7 +65,9 @@ def _decode_field(raw: bytes, kind: str, decimals: int):
     if not value or value.startswith("*"):
         return None
     if kind in ("N", "F"):
-        return int(float(value)) if decimals == 0 else float(value)
+        if decimals:
+            return float(value)
+        return int(value) if value.lstrip("+-").isdigit() else int(float(value))
     if kind == "L":
         return value.upper() in ("T", "Y")
     return value
