@@ -33,7 +33,7 @@ SIMILAR = 75
 COUNTERS = 1 << 20
 COUNTER_BLOCK = 1 << 14
 #: Shingles compared by one task; larger clusters are split.
-BLOCK_SHINGLES = 500_000
+BLOCK_SHINGLES = 1_500_000
 
 
 def shingle_set(text: str | None, levels: np.ndarray, words: int = WORDS) -> np.ndarray:
