@@ -10,6 +10,9 @@ Large families of similar documents would give a candidate pair for any two memb
 candidates are not listed as pairs: groups that are connected through prefix shingles form
 a cluster, its members' sets are brought together once, and a task joins them in memory. A
 cluster beyond one task's share is dealt out in blocks, each pair of blocks to a task.
+Most documents share no more than a passage with any other. A count over all documents
+leaves them out first: of a fixed part of all shingles, a document with a partner must
+share more than it can do without.
 Linked documents form components; only a tree of links per task leaves it.
 """
 
@@ -32,6 +35,8 @@ SIMILAR = 75
 #: Counters for shingle frequencies. Their number is fixed: they decide on speed, not on results.
 COUNTERS = 1 << 20
 COUNTER_BLOCK = 1 << 14
+#: Part of all shingles, chosen by hash, that is counted to find documents without a partner.
+COUNTED = 0.4
 #: Shingles compared by one task; larger clusters are split.
 BLOCK_SHINGLES = 1_500_000
 
@@ -86,6 +91,11 @@ def _digest(values: np.ndarray) -> int:
     return int(finalise(np.array([mixed.sum(dtype=np.uint64) + np.uint64(len(values))], np.uint64)).view(np.int64)[0])
 
 
+def _group(found: np.ndarray) -> int:
+    """Equal for sets with equal prefix and size."""
+    return _digest(np.append(found[:prefix_size(len(found))], np.uint64(len(found))))
+
+
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``shingle, size, group`` in this order to ``src, dst``: groups that meet in a shingle.
 
@@ -109,6 +119,26 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["src", "dst"])
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``shingle, members`` in this order to ``members``: once for each shingle that another set has too."""
+    last, last_shared = None, False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        shingle, members = (batch.column(c).to_numpy(zero_copy_only=False) for c in range(2))
+        if last is not None:
+            shingle, members = np.append(last[0], shingle), np.append(last[1], members)
+        new = np.flatnonzero(np.append(True, (shingle[1:] != shingle[:-1]) | (members[1:] != members[:-1])))
+        shingle, members = shingle[new], members[new]
+        same = shingle[1:] == shingle[:-1]
+        shared = np.append(False, same) | np.append(same, False)
+        shared[0] |= last_shared
+        last, last_shared = (shingle[-1], members[-1]), bool(shared[-1])
+        yield pa.RecordBatch.from_arrays([pa.array(members[:-1][shared[:-1]])], ["members"])
+    if last_shared:
+        yield pa.RecordBatch.from_arrays([pa.array([last[1]], pa.int64())], ["members"])
+
+
 def linked(sets: list[np.ndarray], similar: int = SIMILAR) -> np.ndarray:
     """For each set, the least index among those it is connected to by similar pairs."""
     sizes = np.array([len(s) for s in sets])
@@ -168,17 +198,39 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
     spark = documents.sparkSession
     shared_folder(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    levels = spark.sparkContext.broadcast(frequency_levels(documents, text))
     rows = documents.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     keyed = rows.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
+    below = np.uint64(int(COUNTED * 2**64))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small(batches):
-            sets = [shingle_set(t.as_py(), levels.value) for t in batch.column(2)]
+            sets = [shingles(t.as_py().encode().lower(), WORDS) for t in batch.column(2)]
+            # shingles a similar set may lack are a quarter at most: the other counted ones are shared
+            needed = [int(np.searchsorted(s, below)) - len(s) * (100 - SIMILAR) // 100 for s in sets]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(needed, pa.int64()),
+                pa.array([_digest(s) for s in sets], pa.int64())], ["row", "doc_id", "n_shingles", "needed", "members"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _small(batches):
+            sets = [shingles(t.as_py().encode().lower(), WORDS) for t in batch.column(0)]
+            some = [s[:np.searchsorted(s, below)] for s in sets]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([_digest(np.append(s[:prefix_size(len(s))], np.uint64(len(s)))) for s in sets], pa.int64()),
-                pa.array([_digest(s) for s in sets], pa.int64())], ["row", "doc_id", "n_shingles", "group", "members"])
+                pa.array(np.concatenate(some).view(np.int64)),
+                pa.array(np.repeat(np.array([_digest(s) for s in sets], np.int64), [len(s) for s in some]))], ["shingle", "members"])
+
+    kind = documents.schema[key].dataType.simpleString()
+    described = keyed.mapInArrow(describe, f"row bigint, doc_id {kind}, n_shingles bigint, needed bigint, members bigint").checkpoint()
+    shared = (rows.select("text").mapInArrow(counted, "shingle bigint, members bigint")
+              .repartition(parts, "shingle").sortWithinPartitions("shingle", "members").mapInArrow(_shared, "members bigint")
+              .groupBy("members").agg(F.count("*").alias("shared")))
+    sets = (described.where(F.col("n_shingles") > 0).groupBy("members")
+            .agg(F.min("row").alias("of"), F.min("n_shingles").alias("size"), F.min("needed").alias("needed")))
+    open_sets = (sets.join(shared, "members", "left").where((F.col("needed") <= 0) | (F.col("shared") >= F.col("needed")))
+                 .select("members", "of", "size"))
+    # one text for each distinct set that may have a partner
+    texts = keyed.select("row", "text").join(open_sets, keyed["row"] == open_sets["of"]).dropDuplicates(["members"]).select("members", "size", "text").checkpoint()
+    levels = spark.sparkContext.broadcast(frequency_levels(texts, "text"))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small(batches):
@@ -187,27 +239,27 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
                 continue
             heads = [s[:prefix_size(len(s))] for s in sets]
             counts = [len(h) for h in heads]
-            groups = [_digest(np.append(h, np.uint64(len(s)))) for h, s in zip(heads, sets, strict=True)]
+            groups = [_group(s) for s in sets]
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate(heads).view(np.int64)), pa.array(np.repeat([len(s) for s in sets], counts).astype(np.int32)),
                 pa.array(np.repeat(np.array(groups, np.int64), counts))], ["shingle", "size", "group"])
 
-    kind = documents.schema[key].dataType.simpleString()
-    described = keyed.mapInArrow(describe, f"row bigint, doc_id {kind}, n_shingles bigint, group bigint, members bigint").checkpoint()
-    meetings = (rows.select("text").mapInArrow(prefixes, "shingle bigint, size int, group bigint")
-                .repartition(parts, "shingle").sortWithinPartitions("shingle", "size", "group")
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _small(batches):
+            sets = [shingle_set(t.as_py(), levels.value) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([_group(s) for s in sets], pa.int64())], ["members", "group"])
+
+    groups = texts.select("members", "text").mapInArrow(group, "members bigint, group bigint")
+    meetings = (texts.select("text").mapInArrow(prefixes, "shingle bigint, size int, group bigint").repartition(parts, "shingle").sortWithinPartitions("shingle", "size", "group")
                 .mapInArrow(_meetings, "src bigint, dst bigint").distinct().checkpoint())
     clusters = connected_components(meetings, meetings.select(F.col("src").alias("id")).union(meetings.select("dst")))
-    # one row per distinct set; a group may hold several
-    sets = (described.where(F.col("n_shingles") > 0).groupBy("members")
-            .agg(F.min("row").alias("of"), F.min("n_shingles").alias("size"), F.min("group").alias("group")))
-    placed = sets.join(clusters, sets["group"] == clusters["id"], "left").select("members", "of", "size", F.coalesce("component", "group").alias("cluster"))
-    placed = placed.checkpoint()
+    placed = (texts.select("members", "size").join(groups, "members").join(clusters, F.col("group") == F.col("id"), "left")
+              .select("members", "size", F.coalesce("component", "group").alias("cluster")).checkpoint())
     loads = (placed.groupBy(F.col("cluster").alias("c")).agg(F.count("*").alias("n"), F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
              .where(F.col("n") > 1))
     block = F.pmod(F.xxhash64("members"), F.col("blocks"))
     dealt = placed.join(loads, placed["cluster"] == loads["c"]).select(
-        "of", "members", "cluster", (F.col("blocks") == 1).alias("whole"),
+        F.col("members").alias("of"), "cluster", (F.col("blocks") == 1).alias("whole"),
         F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
                               lambda other: F.least(block, other) * F.col("blocks") + F.greatest(block, other))).alias("part"))
 
@@ -218,7 +270,7 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
             yield pa.RecordBatch.from_arrays([*others, pa.array([shingle_set(t.as_py(), levels.value).tobytes() for t in texts], pa.binary())],
                                              ["cluster", "part", "whole", "members", "shingles"])
 
-    links = (keyed.select("row", "text").join(dealt, keyed["row"] == dealt["of"])
+    links = (texts.select("members", "text").join(dealt, texts["members"] == dealt["of"])
              .mapInArrow(load, "cluster bigint, part bigint, whole boolean, members bigint, shingles binary")
              .repartition(parts, "cluster", "part").sortWithinPartitions("cluster", "part")
              .select("cluster", "part", "whole", "members", "shingles").mapInArrow(_joined, "whole boolean, src bigint, dst bigint").checkpoint())
