@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.plans import analytics, checks, models, network, pavement, reports, traffic
+from roadlens.plans import analytics, checks, models, network, pavement, reports, screening, traffic
 from roadlens.plans.city import CityTables
 from roadlens.plans.store import TableStore, code_fingerprint
 
@@ -284,7 +284,36 @@ def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def street_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains of touching same-named segments, with their crashes and severity."""
     t = CityTables(spark, data_dir)
-    return network.street_corridors(t.dim_street_segments, t.fct_crashes_enriched, _checkpoints(t))
+    return network.street_corridors(t.dim_street_segments, t.fct_crashes_enriched, _checkpoints(t)).drop("length_miles")
+
+
+def high_injury_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole corridors by severity per mile, with running shares of harm and street length."""
+    t = CityTables(spark, data_dir)
+    return screening.high_injury_network(
+        network.street_corridors(t.dim_street_segments, t.fct_crashes_enriched, _checkpoints(t)))
+
+
+def screen_segments_for_excess_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments with more crashes than their road class explains, corrected for chance."""
+    return screening.screen_segments_for_excess_crashes(segment_crash_counts(spark, data_dir))
+
+
+def locate_reports_by_street_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crash reports without coordinates, placed at the intersection that their street names describe."""
+    t = CityTables(spark, data_dir)
+    return screening.locate_reports_by_street_names(
+        t.raw_collisions, analytics.unmatched_crashes(t.raw_collisions, t.geocode_collisions), t.dim_intersections,
+        t.dim_street_segments)
+
+
+def corridor_exposure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corridor ranking of segments with traffic counts, by crashes per million vehicles."""
+    t = CityTables(spark, data_dir)
+    corridors = reports.dangerous_corridors(t.fct_crashes_enriched, t.fct_crash_factors, t.dim_street_segments)
+    volumes = traffic.segment_traffic_volume(_clean_counts(t))
+    return screening.corridor_exposure_ranking(
+        corridors, traffic.exposure_crash_rates(volumes, t.dim_street_segments, t.fct_crashes_enriched))
 
 
 def hops_to_nearest_highway(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,37 +114,35 @@ def pavement_condition_crash_rates(links: DataFrame, dim_segments: DataFrame,
                       ratio(n, F.col("segment_count")).alias("crashes_per_segment"))
 
 
-def segment_rating_calendar(links: DataFrame, last_day: Column) -> DataFrame:
-    """``segment_id, day, inspection_time, system_rating, rating_tier``: the rating in force.
+def ratings_on_days(links: DataFrame, days: DataFrame) -> DataFrame:
+    """``segment_id, day, inspection_time, system_rating, rating_tier``: the rating in force on given days.
 
-    For every linked segment and every day from its first timed inspection to ``last_day``
-    (a date column, for example a scalar subquery), the latest inspection on or before that
-    day (lowest rating among inspections at the same latest time, nulls last). Its size is
-    bounded by segments times days, whatever the number of inspections or crashes.
+    ``days`` holds distinct ``segment_id, day`` pairs. Each takes the latest inspection on or
+    before it (lowest rating among inspections at the same latest time, nulls last); days
+    without one are absent. Inspections are reduced to one a day first, so a segment has at
+    most two rows for each calendar day, whatever the number of inspections or crashes.
     """
     daily = (links.where(F.col("inspection_time").isNotNull())
              .groupBy("segment_id", F.to_date("inspection_time").alias("day"))
              .agg(F.max(_latest_rating_key()).alias("_k")))
-    by_day = Window.partitionBy("segment_id").orderBy("day")
-    spans = daily.withColumn("_until", F.least(F.date_sub(F.lead("day").over(by_day), 1), last_day))
-    return spans.where(F.col("_until") >= F.col("day")).select(
-        "segment_id", F.explode(F.sequence("day", "_until")).alias("day"),
-        F.col("_k.t").alias("inspection_time"), F.col("_k.system_rating").alias("system_rating"),
-        F.col("_k.rating_tier").alias("rating_tier"))
+    marks = days.select("segment_id", "day", F.lit(True).alias("_asked")).unionByName(daily, allowMissingColumns=True)
+    up_to_day = Window.partitionBy("segment_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (marks.withColumn("_k", F.last("_k", ignorenulls=True).over(up_to_day))
+            .where(F.col("_asked") & F.col("_k").isNotNull())
+            .select("segment_id", "day", F.col("_k.t").alias("inspection_time"),
+                    F.col("_k.system_rating").alias("system_rating"), F.col("_k.rating_tier").alias("rating_tier")))
 
 
 def crash_pavement_asof(fct_crashes: DataFrame, links: DataFrame) -> DataFrame:
     """Each matched crash with the latest rating its segment had on or before the crash day.
 
-    Crashes meet a daily rating calendar of their segment in an equi-join on (segment, day),
-    so a segment with many crashes is spread over its days and no crash is paired with every
-    inspection of its segment.
+    Ratings are looked up once for each segment and day with a crash. Crashes meet them on
+    (segment, day), so a segment with many crashes is spread over its days.
     """
     crashes = fct_crashes.select("collision_id", "crash_date", "segment_id").distinct()
-    last_day = crashes.agg(F.max("crash_date")).scalar()
-    calendar = segment_rating_calendar(links, last_day).withColumnRenamed("day", "crash_date")
-    joined = crashes.join(calendar, ["segment_id", "crash_date"])
-    return joined.select(
+    days = crashes.select("segment_id", F.col("crash_date").alias("day")).distinct()
+    ratings = ratings_on_days(links, days).withColumnRenamed("day", "crash_date")
+    return crashes.join(ratings, ["segment_id", "crash_date"]).select(
         "collision_id", "crash_date", "segment_id", "inspection_time", "system_rating", "rating_tier",
         F.datediff("crash_date", F.to_date("inspection_time")).alias("days_since_inspection"))
 

@@ -28,27 +28,34 @@ def crash_factor_rows(fct_crashes: DataFrame, fct_factors: DataFrame) -> DataFra
 
 def dangerous_corridors(fct_crashes: DataFrame, fct_factors: DataFrame, dim_segments: DataFrame,
                         top_k: int = TOP_FACTORS) -> DataFrame:
-    """Segments ranked by injury-weighted severity, each with its top cited factors."""
-    x = crash_factor_rows(
-        fct_crashes.select("collision_id", "segment_id",
-                           severity(F.col("persons_killed"), F.col("persons_injured")).alias("severity")),
-        fct_factors)
-    totals = (x.where(F.col("severity") > 0).groupBy("segment_id")
-              .agg(F.count_distinct("collision_id").alias("crash_count"),
-                   F.sum("severity").cast("long").alias("total_severity_score")))
-    per_factor = (x.groupBy("segment_id", "contributing_factor")
-                  .agg(F.count_distinct("collision_id").alias("factor_crash_count")))
-    by_count = Window.partitionBy("segment_id").orderBy(F.col("factor_crash_count").desc())
-    ranked = (per_factor.withColumn("factor_rank", F.rank().over(by_count).cast("long"))
-              .where(F.col("factor_rank") <= top_k))
+    """Segments ranked by injury-weighted severity, each with its top cited factors.
+
+    Crashes meet their factors in one join. A casualty crash gives one row for each factor
+    and one for its segment's total, so totals and factor counts come from one aggregation.
+    """
+    factors = fct_factors.groupBy("collision_id").agg(F.collect_list("contributing_factor").alias("factors"))
+    crashes = fct_crashes.select(
+        "collision_id", "segment_id",
+        severity(F.col("persons_killed"), F.col("persons_injured")).alias("severity")).join(factors, "collision_id")
+    each = F.transform("factors", lambda f: F.struct(F.lit(False).alias("whole"), f.alias("factor")))
+    whole = F.array(F.struct(F.lit(True).alias("whole"), F.lit(None).cast("string").alias("factor")))
+    rows = crashes.select("segment_id", "collision_id", (F.col("severity") * F.size("factors")).alias("score"),
+                          F.explode(F.when(F.col("severity") > 0, F.concat(whole, each)).otherwise(each)).alias("of"))
+    counts = rows.groupBy("segment_id", F.col("of.whole").alias("whole"), F.col("of.factor").alias("contributing_factor")).agg(
+        F.count_distinct("collision_id").alias("crashes"), F.sum("score").cast("long").alias("score"))
+    # a segment's total comes first, before its factors
+    by_count = Window.partitionBy("segment_id").orderBy(F.col("whole").desc(), F.col("crashes").desc())
+    total = F.first(F.when(F.col("whole"), F.struct("crashes", "score"))).over(
+        by_count.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = (counts.withColumn("place", F.rank().over(by_count)).withColumn("total", total)
+              .where((F.col("place") <= top_k + 1) & ~F.col("whole") & F.col("total").isNotNull()))
     attrs = dim_segments.select(
         "segment_id", "full_street_name", "roadway_type", "speed_limit", "bike_lane")
-    out = totals.join(ranked, "segment_id").join(attrs, "segment_id")
-    return out.select(
+    return ranked.join(attrs, "segment_id").select(
         "segment_id", "full_street_name", "roadway_type", "speed_limit", "bike_lane",
-        "crash_count", "total_severity_score", "factor_rank", "contributing_factor",
-        F.col("factor_crash_count").cast("long").alias("factor_crash_count"),
-    ).orderBy(F.col("total_severity_score").desc(), "segment_id", "factor_rank", "contributing_factor")
+        F.col("total.crashes").alias("crash_count"), F.col("total.score").alias("total_severity_score"),
+        (F.col("place") - 1).cast("long").alias("factor_rank"), "contributing_factor",
+        F.col("crashes").alias("factor_crash_count"))
 
 
 # Attributes of the rate report: output name and the column expression giving its text.
@@ -94,9 +101,10 @@ def attribute_rate_ratios(fct_crashes: DataFrame, fct_factors: DataFrame, dim_se
                       .groupBy("attribute_name", "attribute_value")
                       .agg(F.count("*").alias("segment_count")))
     # The overall rate is a scalar subquery: computed once and inlined, no join needed.
-    baseline = ratio(j.agg(F.count_distinct("collision_id")).scalar(),
+    cited = fct_crashes.select("collision_id").join(fct_factors, "collision_id", "left_semi")
+    baseline = ratio(cited.agg(F.count_distinct("collision_id")).scalar(),
                      dim_segments.agg(F.count_distinct("segment_id")).scalar())
-    rates = (crash_counts.join(F.broadcast(segment_counts), ["attribute_name", "attribute_value"])
+    rates = (crash_counts.join(segment_counts, ["attribute_name", "attribute_value"])
              .withColumn("_baseline", baseline)
              .withColumn("_rate", ratio(F.col("crash_count"), F.col("segment_count"))))
     return rates.select(

@@ -31,7 +31,7 @@ FACT_COLUMNS = ["collision_id", "crash_date", "crash_time", "crash_point", "segm
                 "persons_injured", "persons_killed"]
 
 
-def read_stream(spark: SparkSession, table_path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, table_path: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """A file stream over a Parquet table (file or folder of part files), with its own schema.
 
     The path is passed as a one-name glob (its last character as a class), which the file
@@ -56,34 +56,33 @@ def _run_available(writer, checkpoint: str) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def geocode_batch(batch: DataFrame, index: CellIndex) -> tuple[DataFrame, DataFrame]:
-    """Match each report row of a micro-batch to its own nearest driveable segment.
-
-    Returns the fact rows and the quarantined reports (``collision_id, reason``): rows
-    missing a coordinate, and rows with no driveable segment within the radius.
-    """
+def match_rows(batch: DataFrame, index: CellIndex) -> DataFrame:
+    """The fact columns of every located report row, with its own nearest driveable segment or null."""
     staged = stage_collisions(batch).withColumn("_row", F.monotonically_increasing_id())
     cand = point_edge_candidates(staged.select("_row", "lon", "lat"), index)
     best = cand.groupBy("_row").agg(F.min(F.struct("distance", "segment_id")).alias("_b"))
-    matched = staged.join(best, "_row")
-    fact = matched.select(
+    return staged.join(best, "_row", "left").select(
         "collision_id", "crash_date", "crash_time",
         make_point(F.col("lon"), F.col("lat")).alias("crash_point"),
         F.col("_b.segment_id").alias("segment_id"), "persons_injured", "persons_killed")
-    no_coord = batch.where(F.col("latitude").isNull() | F.col("longitude").isNull()).select(
-        F.col("collision_id").cast("long"), F.lit("missing_coordinate").alias("reason"))
-    no_segment = staged.join(best, "_row", "left_anti").select(
-        "collision_id", F.lit("no_segment_in_radius").alias("reason"))
-    return fact, no_coord.unionByName(no_segment)
 
 
 def stream_geocode_collisions(spark: SparkSession, source: str, index: CellIndex, fact_path: str,
                               quarantine_path: str, checkpoint: str) -> DataFrame:
-    """Stage and geocode arriving reports; append matches to the fact, the rest to quarantine."""
+    """Stage and geocode arriving reports; append matches to the fact, the rest to quarantine.
+
+    The quarantine holds ``collision_id, reason`` for rows missing a coordinate and for rows
+    with no driveable segment within the radius. A batch is matched once for both outputs.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        fact, lost = geocode_batch(batch, index)
-        fact.write.mode("overwrite").parquet(f"{fact_path}/batch_id={batch_id}")
-        lost.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        rows = match_rows(batch, index).persist()
+        no_coord = batch.where(F.col("latitude").isNull() | F.col("longitude").isNull()).select(
+            F.col("collision_id").cast("long"), F.lit("missing_coordinate").alias("reason"))
+        no_segment = rows.where(F.col("segment_id").isNull()).select(
+            "collision_id", F.lit("no_segment_in_radius").alias("reason"))
+        rows.where(F.col("segment_id").isNotNull()).write.mode("overwrite").parquet(f"{fact_path}/batch_id={batch_id}")
+        no_coord.unionByName(no_segment).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        rows.unpersist()
 
     _run_available(read_stream(spark, source).writeStream.foreachBatch(write), checkpoint)
     return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
