@@ -216,7 +216,7 @@ def encoded(documents: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", t
                 digests.append(hashlib.sha256(ids.encode()).hexdigest())
                 decoded.append(hashlib.sha256(encoder.decode(ids)).hexdigest())
                 if with_ids:
-                    lists.append(list(map(int, ids.split(","))) if ids else [])
+                    lists.append(np.fromstring(ids, np.int32, sep=",") if ids else np.empty(0, np.int32))
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
             names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
             if with_ids:
