@@ -9,8 +9,7 @@ the score is penalised, which pulls the weights of such terms together.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,33 +64,37 @@ class ToxicityModel:
         return float(1.0 / (1.0 + np.exp(-np.clip(total, -30.0, 30.0))))
 
 
-def train(texts: list[str | None], labels: list[int], ridge: float = RIDGE, swap_penalty: float = SWAP_PENALTY,
+def train(texts: Iterable[str | None], labels: list[int], ridge: float = RIDGE, swap_penalty: float = SWAP_PENALTY,
           min_documents: int = MIN_DOCUMENTS, steps: int = 300) -> ToxicityModel:
     """Fits the model by accelerated gradient descent; the loss is convex.
 
     Loss: mean logistic loss + ridge + ``swap_penalty`` times the mean squared change of
     the score when an identity term is replaced by each other term of its kind. Without
-    texts, or with one label only, the model gives the same score to every text.
+    texts, or with one label only, the model gives the same score to every text. Texts are
+    read once and held as word numbers only.
     """
-    sets = [vocabulary(text) for text in texts]
-    counts = Counter(word for words in sets for word in words)
-    toxic = Counter(word for words, label in zip(sets, labels, strict=True) if label for word in words)
+    number: dict[str, int] = {}
+    found = [np.fromiter((number.setdefault(word, len(number)) for word in vocabulary(text)), np.int32) for text in texts]
+    rows = np.repeat(np.arange(len(found)), np.array([len(f) for f in found], np.int64))
+    features = np.concatenate([np.empty(0, np.int32), *found])
     y = np.asarray(labels, float)
+    counts = np.bincount(features, minlength=len(number))
+    toxic = np.bincount(features, y[rows], len(number))
     share = (y.sum() + 0.5) / (len(y) + 1)
-
-    def telling(word: str, n: int) -> bool:
-        return n >= min_documents and abs(toxic[word] - n * share) >= MIN_EVIDENCE * (n * share * (1 - share)) ** 0.5
-
-    index = {word: i for i, word in enumerate(sorted(w for w, n in counts.items() if w in _TERMS or telling(w, n)))}
+    telling = (counts >= min_documents) & (np.abs(toxic - counts * share) >= MIN_EVIDENCE * np.sqrt(counts * share * (1 - share)))
+    index = {word: i for i, word in enumerate(sorted(w for w, i in number.items() if w in _TERMS or telling[i]))}
     if not index or len(set(labels)) < 2:
         return ToxicityModel({}, float(np.log(share / (1 - share))))
-    found = [[index[w] for w in words if w in index] for words in sets]
-    columns = np.concatenate([np.sort(np.array(f, np.int64)) for f in found])
-    rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-    swaps = [(index[a], index[b], counts[a]) for kind in IDENTITY_TERMS for a in kind for b in kind if a != b and a in index and b in index]
+    n = len(index)
+    place = np.full(len(number), n)
+    place[[number[word] for word in index]] = np.arange(n)
+    columns = place[features]
+    rows, columns = rows[columns < n], columns[columns < n]
+    order = np.lexsort((columns, rows))  # sums in one order, whatever order sets have
+    rows, columns = rows[order], columns[order]
+    swaps = [(index[a], index[b], counts[number[a]]) for kind in IDENTITY_TERMS for a in kind for b in kind if a != b and a in index and b in index]
     a, b, often = (np.array(x, np.int64) for x in zip(*swaps, strict=True)) if swaps else (np.empty(0, np.int64),) * 3
     often = often / max(1, often.sum())
-    n = len(index)
     scale = 1.0 / np.sqrt(np.bincount(columns, minlength=n) / len(y) + 0.01)  # common words move slowly
     weight, offset, momentum, offset_momentum = np.zeros(n), np.log(share / (1 - share)), np.zeros(n), 0.0
 
@@ -133,7 +136,7 @@ def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
               .where(F.col("k").isNotNull() & F.col("y").isin(0, 1) & ~held_out(F.col("k")))
               .orderBy(F.xxhash64("k"), "k", "y").limit(most))
     texts = documents.select(F.col(key).alias("k"), F.col(text).alias("text")).join(F.broadcast(chosen), "k").select("text", "y").toArrow()
-    return train(texts.column(0).to_pylist(), texts.column(1).to_pylist())
+    return train((text.as_py() for text in texts.column(0)), texts.column(1).to_pylist())
 
 
 def scored(documents: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score") -> DataFrame:
