@@ -11,14 +11,15 @@ checkpoint folder, and writes through ``foreachBatch``:
 
 No watermark is set: late reports must still update their day or hour, and the grouped
 state is bounded by the calendar and the street network, not by the stream length. The
-dedupe jobs keep every key seen, which exactly-once delivery per key needs; on a cluster
-that state belongs in the RocksDB state store.
+dedupe jobs keep every key seen, which exactly-once delivery per key needs. State lies in
+RocksDB, on the executors' disks, unless the session names another state store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from roadlens.functions.geometry import make_point
 from roadlens.functions.scoring import severity
@@ -26,6 +27,8 @@ from roadlens.operators.spatial import CellIndex, point_edge_candidates
 from roadlens.plans.staging import CRASH_DATE_FORMAT, stage_collisions
 from roadlens.plans.store import TableStore
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 TRAFFIC_KEY = ["request_id", "segment_id", "count_ts", "direction"]
 FACT_COLUMNS = ["collision_id", "crash_date", "crash_time", "crash_point", "segment_id",
                 "persons_injured", "persons_killed"]
@@ -51,9 +54,17 @@ def read_batches_stream(spark: SparkSession, folder: str, max_files_per_trigger:
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(f"{folder}/batch_id=*"))
 
 
-def _run_available(writer, checkpoint: str) -> None:
+def _run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; progress is kept in ``checkpoint``."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    unset = spark.conf.get(STATE_STORE_CONF, None) is None
+    if unset:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if unset:
+            spark.conf.unset(STATE_STORE_CONF)
+    query.awaitTermination()
 
 
 def match_rows(batch: DataFrame, index: CellIndex) -> DataFrame:
@@ -84,7 +95,7 @@ def stream_geocode_collisions(spark: SparkSession, source: str, index: CellIndex
         no_coord.unionByName(no_segment).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         rows.unpersist()
 
-    _run_available(read_stream(spark, source).writeStream.foreachBatch(write), checkpoint)
+    _run_available(spark, read_stream(spark, source).writeStream.foreachBatch(write), checkpoint)
     return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
 
 
@@ -131,7 +142,7 @@ def stream_corridor_severity_totals(spark: SparkSession, fact_path: str, store:
     def write(batch: DataFrame, batch_id: int) -> None:
         merge(batch.groupBy("segment_id").agg(*[F.sum(c).alias(c) for c in sums]), batch_id)
 
-    _run_available(per_batch.unionByName(firsts).writeStream.foreachBatch(write), checkpoint)
+    _run_available(spark, per_batch.unionByName(firsts).writeStream.foreachBatch(write), checkpoint)
     return store.load("stream_corridor_severity_totals")
 
 
@@ -150,7 +161,7 @@ def stream_daily_crash_counts(spark: SparkSession, source: str, store: TableStor
         store.save(name, kept.select(F.col("crash_date"), F.col("borough"),
                                      F.col("report_count").cast("long"), F.col("injured").cast("long")))
 
-    _run_available(daily.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run_available(spark, daily.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     return store.load("stream_daily_crash_counts")
 
 
@@ -174,7 +185,7 @@ def stream_dedupe_collisions(spark: SparkSession, source: str, out_path: str, ch
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
-    _run_available(rows.writeStream.foreachBatch(write), checkpoint)
+    _run_available(spark, rows.writeStream.foreachBatch(write), checkpoint)
     return spark.read.parquet(out_path).drop("batch_id")
 
 
@@ -194,5 +205,5 @@ def stream_traffic_volume_hourly(spark: SparkSession, source: str, store: TableS
         fresh = batch.select(*keys, F.col("bins").cast("long"), F.col("volume").cast("long"))
         store.save(name, _replace_groups(store, name, fresh, keys))
 
-    _run_available(hourly.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run_available(spark, hourly.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     return store.load("stream_traffic_volume_hourly")
