@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadlens.plans import analytics, checks, models, network, pavement, reports, screening, traffic
 from roadlens.plans.city import CityTables
 from roadlens.plans.store import TableStore, code_fingerprint
-
+from roadlens.sources import tables
 
 
 def _ordered_corridors(df: DataFrame) -> DataFrame:
@@ -337,7 +337,8 @@ def dangerous_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
 # Pavement ------------------------------------------------------------------------------
 def _pavement_links(t: CityTables) -> DataFrame:
     return t.shared("link_pavement_to_segments",
-                    lambda: pavement.link_pavement_to_segments(t.stage_pavement_ratings, t.stage_street_segments))
+                    lambda: pavement.link_pavement_to_segments(t.stage_pavement_ratings, t.stage_street_segments),
+                    tables.PAVEMENT_RATINGS, tables.STREET_SEGMENTS)
 
 
 def link_pavement_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,7 +388,7 @@ def pavement_tier_summary_by_borough(spark: SparkSession, data_dir: str) -> Data
 
 # Traffic -------------------------------------------------------------------------------
 def _clean_counts(t: CityTables) -> DataFrame:
-    return t.shared("dedupe_traffic_counts", lambda: traffic.dedupe_traffic_counts(t.raw_traffic_counts))
+    return t.shared("dedupe_traffic_counts", lambda: traffic.dedupe_traffic_counts(t.raw_traffic_counts), tables.TRAFFIC_COUNTS)
 
 
 def dedupe_traffic_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@
 table is computed at most once per object. Tables that several consumers read (the
 segment dimension, the geocoded crashes and both facts) are written to the table store
 when first asked for, which both shares them and cuts their lineage. They carry a
-fingerprint of the source files and the code; a later job whose fingerprint matches reads
+fingerprint of the code and of the source files they read; a later job whose fingerprint matches reads
 the stored table instead of building it again, so the spatial match runs once per input
 version. Everything else stays a lazy DataFrame until a job stores it under its own name.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ class CityTables:
         self.data_dir = data_dir
         self.store = store or TableStore.for_inputs(spark, data_dir)
         self.radius = radius
+        self._fingerprints: dict[str, str] = {}
 
     # Sources -----------------------------------------------------------------------
     @cached_property
@@ -68,29 +70,30 @@ class CityTables:
         return marts.crash_factors_unpivoted(self.stage_collisions)
 
     # Shared, stored tables --------------------------------------------------------------
-    @cached_property
-    def fingerprint(self) -> str:
-        """What the shared tables are built from: the source files and this code."""
-        names = [tables.COLLISIONS, tables.STREET_SEGMENTS, tables.PAVEMENT_RATINGS, tables.TRAFFIC_COUNTS]
-        return f"{self.radius}-" + input_fingerprint(
-            self.spark, [tables.table_path(self.data_dir, n) for n in names])
-
-    def shared(self, name: str, build) -> DataFrame:
+    def fingerprint(self, *sources: str) -> str:
+        """What a shared table is built from: the files of its source tables and this code."""
+        for name in sources:
+            if name not in self._fingerprints:
+                self._fingerprints[name] = input_fingerprint(self.spark, [tables.table_path(self.data_dir, name)])
+        return "-".join([str(self.radius), *(self._fingerprints[name] for name in sources)])
+
+    def shared(self, name: str, build: Callable[[], DataFrame], *sources: str) -> DataFrame:
         """A table read by several jobs: reused from the store when it was built from the
-        same inputs and code, otherwise built (by calling ``build``) and stored."""
-        stored = self.store.reusable(name, self.fingerprint)
-        return stored if stored is not None else self.store.save(name, build(), self.fingerprint)
+        same files of ``sources`` and code, otherwise built (by calling ``build``) and stored."""
+        fingerprint = self.fingerprint(*sources)
+        stored = self.store.reusable(name, fingerprint)
+        return stored if stored is not None else self.store.save(name, build(), fingerprint)
 
     @cached_property
     def dim_street_segments(self) -> DataFrame:
         return self.shared("dim_street_segments",
-                           lambda: marts.dim_street_segments(self.stage_street_segments))
+                           lambda: marts.dim_street_segments(self.stage_street_segments), tables.STREET_SEGMENTS)
 
     @cached_property
     def segment_index(self) -> CellIndex:
         """The grid index of the driveable segments, built once per session and input version
         (it is held in memory, so jobs on the same inputs share one copy)."""
-        key = (self.spark.sparkContext.applicationId, self.store.root, self.fingerprint)
+        key = (self.spark.sparkContext.applicationId, self.store.root, self.fingerprint(tables.STREET_SEGMENTS))
         if key not in _SEGMENT_INDEXES:
             _SEGMENT_INDEXES[key] = marts.segment_cell_index(self.dim_street_segments, self.radius)
         return _SEGMENT_INDEXES[key]
@@ -98,17 +101,19 @@ class CityTables:
     @cached_property
     def geocode_collisions(self) -> DataFrame:
         return self.shared("geocode_collisions",
-                           lambda: marts.geocode_collisions(self.stage_collisions, self.segment_index))
+                           lambda: marts.geocode_collisions(self.stage_collisions, self.segment_index),
+                           tables.COLLISIONS, tables.STREET_SEGMENTS)
 
     @cached_property
     def fct_crashes_enriched(self) -> DataFrame:
         return self.shared("fct_crashes_enriched",
-                           lambda: marts.fct_crashes_enriched(self.stage_collisions, self.geocode_collisions))
+                           lambda: marts.fct_crashes_enriched(self.stage_collisions, self.geocode_collisions),
+                           tables.COLLISIONS, tables.STREET_SEGMENTS)
 
     @cached_property
     def fct_crash_factors(self) -> DataFrame:
         return self.shared("fct_crash_factors",
-                           lambda: marts.fct_crash_factors(self.crash_factors_unpivoted))
+                           lambda: marts.fct_crash_factors(self.crash_factors_unpivoted), tables.COLLISIONS)
 
     @cached_property
     def dim_intersections(self) -> DataFrame:
