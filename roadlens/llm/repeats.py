@@ -6,6 +6,10 @@ corpus is too large for one array, so it is cut so that equal strings meet. Ever
 windows have equal anchors, so only windows whose anchor occurs elsewhere can repeat. These
 are dealt out by anchor with the bytes around them, and each task builds suffix arrays over
 what it gets. Texts are shuffled once; anchors take a small part of the space of the text.
+
+A passage in very many documents puts more around one anchor than a task should sort. Such an
+anchor is dealt out in shares. Each share finds its own repeats, and passes on a digest of each
+distinct window, so that equal windows of different shares meet as well.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.llm.hashing import running, slices
+from roadlens.llm.hashing import finalise, running, slices
 
 #: Strings of this many bytes that start in two places are removed from both.
 LENGTH = 200
@@ -27,6 +31,8 @@ ANCHOR = 64
 #: Bytes of text hashed, and bytes sorted, at a time.
 TEXT_BYTES = 1 << 19
 SORT_BYTES = 1 << 20
+#: Memory that one place of a string takes, in bytes.
+PLACE_BYTES = 100
 
 
 def smaller_than_next(data: np.ndarray) -> np.ndarray:
@@ -170,26 +176,42 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows with ``text`` and a list ``runs`` to ``anchor, row, first, around``: the bytes of each run's windows."""
+    """Rows with ``text`` and a list ``runs`` to ``anchor, share, row, first, around``: the bytes of each run's windows.
+
+    ``share`` is 0 for an anchor that stays whole, and from 1 on for one dealt out in several.
+    """
     for batch in batches:
         keys, texts, runs = (batch.column(batch.schema.get_field_index(c)) for c in ("_row", "_text", "_runs"))
         for i in range(batch.num_rows):
             text, found, key = (texts[i].as_py() or "").encode(), runs[i].values, keys[i].as_py()
-            first, count, anchor = (found.field(c).to_numpy(zero_copy_only=False) for c in ("first", "count", "anchor"))
+            first, count, anchor, shares = (found.field(c).to_numpy(zero_copy_only=False) for c in ("first", "count", "anchor", "shares"))
+            drawn = finalise(np.full(len(first), key, np.int64).view(np.uint64) + first.astype(np.uint64)) % shares.astype(np.uint64)
             yield pa.RecordBatch.from_arrays([
-                pa.array(anchor), pa.array(np.full(len(first), key)), pa.array(first),
+                pa.array(anchor), pa.array(np.where(shares > 1, drawn.astype(np.int64) + 1, 0)), pa.array(np.full(len(first), key)), pa.array(first),
                 pa.array([text[a:a + n + LENGTH - 1] for a, n in zip(first.tolist(), count.tolist(), strict=True)], pa.binary())],
-                ["anchor", "row", "first", "around"])
+                ["anchor", "share", "row", "first", "around"])
 
 
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ordered by anchor to ``row, start, stop``: the bytes that repeated windows cover.
+    """Rows ordered by share and anchor to ``row, start, stop, window``: the bytes that repeated windows cover.
 
-    Rows of one anchor stay together; each distinct string is sorted once however often it occurs.
+    An anchor that is whole stays together; each distinct string is sorted once however often
+    it occurs. Of anchors in shares, each distinct window comes once more with its digest as
+    ``window``: it is covered if the digest occurs again. Otherwise ``window`` is null.
     """
-    def sorted_out(strings: dict[bytes, list[tuple[int, int]]]) -> pa.RecordBatch:
-        rows, begins, ends = [], [], []
+    def sorted_out(strings: dict[bytes, list[tuple[int, int]]], shared: bool) -> pa.RecordBatch:
+        rows, begins, ends, windows = [], [], [], []
+        met = set()
         for (around, places), starts in zip(strings.items(), repeated_starts(list(strings)), strict=True):
+            if shared:
+                for i in range(len(around) - LENGTH + 1):
+                    window = hashlib.blake2b(around[i:i + LENGTH], digest_size=16).digest()
+                    if window not in met:
+                        met.add(window)
+                        rows.append(places[0][0])
+                        begins.append(places[0][1] + i)
+                        ends.append(places[0][1] + i + LENGTH)
+                        windows.append(window)
             if len(places) > 1:
                 starts = np.arange(len(around) - LENGTH + 1)
             if not len(starts):
@@ -200,23 +222,26 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows += [row] * len(begin)
                 begins += (begin + first).tolist()
                 ends += (end + first).tolist()
-        return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(begins, pa.int32()), pa.array(ends, pa.int32())], ["row", "start", "stop"])
+                windows += [None] * len(begin)
+        return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(begins, pa.int32()), pa.array(ends, pa.int32()),
+                                           pa.array(windows, pa.binary())], ["row", "start", "stop", "window"])
 
     held: dict[bytes, list[tuple[int, int]]] = {}
-    size, last = 0, None
+    size, last, shared = 0, None, False
     for batch in batches:
-        for anchor, row, first, around in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if anchor != last and size >= SORT_BYTES:
-                yield sorted_out(held)
+        for anchor, share, row, first, around in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if held and ((share > 0) != shared or (size >= SORT_BYTES and (shared or anchor != last))):
+                yield sorted_out(held, shared)
                 held, size = {}, 0
-            last = anchor
+            last, shared = anchor, share > 0
             places = held.get(around)
             if places is None:
                 held[around] = places = []
                 size += len(around)
             places.append((row, first))
+            size += PLACE_BYTES
     if held:
-        yield sorted_out(held)
+        yield sorted_out(held, shared)
 
 
 def _united(spans: list[dict] | None) -> list[tuple[int, int]]:
@@ -242,11 +267,17 @@ def _with_spans(documents: DataFrame, text: str) -> DataFrame:
     others = F.struct(*[F.col(c) for c in documents.columns if c != text], F.col(text).isNull().alias("_no_text"))
     rows = documents.select(F.xxhash64(*documents.columns).alias("_row"), others.alias("_others"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     runs = rows.select("_row", "_text").mapInArrow(_runs, "row bigint, first int, count int, anchor bigint")
-    shared = (runs.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where(F.col("n") > 1)
-              .groupBy(F.col("row").alias("_of")).agg(F.collect_list(F.struct("first", "count", "anchor")).alias("_runs")))
+    anchors = Window.partitionBy("anchor")
+    shares = F.ceil(F.sum(F.col("count") + (LENGTH - 1 + PLACE_BYTES)).over(anchors) / SORT_BYTES)
+    shared = (runs.withColumns({"n": F.count("*").over(anchors), "shares": shares}).where(F.col("n") > 1)
+              .groupBy(F.col("row").alias("_of")).agg(F.collect_list(F.struct("first", "count", "anchor", "shares")).alias("_runs")))
     placed = rows.repartition(parts, "_row")
-    around = placed.join(shared, placed["_row"] == shared["_of"]).mapInArrow(_surroundings, "anchor bigint, row bigint, first int, around binary")
-    spans = (around.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(_covered, "row bigint, start int, stop int")
+    around = placed.join(shared, placed["_row"] == shared["_of"]).mapInArrow(
+        _surroundings, "anchor bigint, share bigint, row bigint, first int, around binary")
+    covered = (around.repartition(parts, "anchor", "share").sortWithinPartitions("share", "anchor")
+               .mapInArrow(_covered, "row bigint, start int, stop int, window binary"))
+    alike = Window.partitionBy("window", F.when(F.col("window").isNull(), F.col("row")))
+    spans = (covered.withColumn("n", F.count("*").over(alike)).where(F.col("window").isNull() | (F.col("n") > 1))
              .groupBy(F.col("row").alias("_of")).agg(F.collect_list(F.struct("start", "stop")).alias("_spans")))
     return placed.join(spans, placed["_row"] == spans["_of"], "left")
 

@@ -176,6 +176,34 @@ def test_repeated_text(documents, texts, empty):
     assert repeats.removal_report(empty).count() == 0
 
 
+def test_passage_in_many_texts_is_sorted_in_bounded_parts(spark, monkeypatch, tmp_path):
+    draw, sort, limit = random.Random(8), repeats.repeated_starts, 20_000
+    passage = words(120, draw)
+    made = [f"{words(60, draw)} {passage} {words(60, draw)}" for _ in range(400)]
+
+    def noted(strings, length=repeats.LENGTH):
+        with open(tmp_path / str(os.getpid()), "a") as sizes:
+            print(sum(map(len, strings)), file=sizes)
+        return sort(strings, length)
+
+    def covered(batches):  # runs in workers, which import the module anew
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(repeats, "SORT_BYTES", limit)
+            patch.setattr(repeats, "repeated_starts", noted)
+            yield from repeats._covered(batches)
+
+    monkeypatch.setattr(repeats, "SORT_BYTES", limit)
+    monkeypatch.setattr(repeats, "_covered", covered)
+    documents = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(4)
+    found = {r["doc_id"]: r["n_removed"] for r in repeats.removal_report(documents).collect()}
+    raw = [t.encode() for t in made]
+    seen = Counter(x[i:i + 200] for x in raw for i in range(len(x) - 199))
+    for key, x in enumerate(raw):
+        assert found[key] == len({j for i in range(len(x) - 199) if seen[x[i:i + 200]] > 1 for j in range(i, i + 200)})
+    sizes = [int(n) for path in tmp_path.iterdir() for n in path.read_text().split()]
+    assert sizes and max(sizes) < 2 * limit
+
+
 def test_archives(spark, tmp_path):
     pages = {i: None if i == 4 else "é" * (i % 5 * 400) + "\r\n\r\nWARC/1.1\r\n" for i in range(40)}
     table = spark.createDataFrame([(i, f"http://host/{i}\r\n x", h, "clash") for i, h in pages.items()], "page_id long, url string, html string, digest string")
