@@ -1,5 +1,7 @@
 """Licence scans: which licence the paragraphs of a document state.
 
+A paragraph is a line, or a notice wrapped over several lines, with or without comment signs.
+
 A softmax regression over word n-grams names the licence family of a paragraph, or none. It
 is trained on altered copies of the notices below against paragraphs of the corpus. How
 sure a prediction must be is set on held-out paragraphs. A prediction counts only if the
@@ -75,6 +77,10 @@ FALSE_SHARE = 0.002
 #: Share of a notice's words, in pairs, that a paragraph must contain.
 MIN_CONTAINED = 0.6
 COPIES = 60
+#: Signs that open or close a comment line.
+COMMENT = re.compile(r"^\s*(?:/\*+|\*+/?|//+!?|#+|--+|;+|%+|<!--+|\"{3}|'{3}|dnl\b|rem\b|\.\.(?=\s))+|(?:\*+/|--+>)\s*$", re.IGNORECASE)
+#: A wrapped notice and the rest of its first and last line have at most about this many words.
+WRAPPED_WORDS = 80
 
 
 def tokens(paragraph: str) -> list[str]:
@@ -177,12 +183,56 @@ def fit(documents: DataFrame, key: str = "doc_id", text: str = "text", most: int
     return train([p for row in drawn for p in row[0].split("\n")[:50] if p.strip()])
 
 
+def unwrapped(text: str) -> Iterator[list[str]]:
+    """Blocks of consecutive lines that hold more than comment signs, without these."""
+    block: list[str] = []
+    for line in text.split("\n"):
+        if bare := COMMENT.sub("", line).strip():
+            block.append(bare)
+        elif block:
+            yield block
+            block = []
+    if block:
+        yield block
+
+
+def stated(text: str, model: LicenseModel) -> list[tuple[str, float, float]]:
+    """What ``classify`` says of each notice in a text, be it one line or wrapped over several.
+
+    Lines that state a licence by themselves come first. Between them, a notice is looked for
+    in as many lines on end as the longest notice can take.
+    """
+    hits = []
+    for block in unwrapped(text):
+        if not model.may_state(" ".join(block)):
+            continue
+        alone = [model.classify(line) if model.may_state(line) else (NONE, 0.0, 0.0) for line in block]
+        sizes = [len(tokens(line)) for line in block]
+        at = 0
+        while at < len(block):
+            if alone[at][0] != NONE:
+                hits.append(alone[at])
+                at += 1
+                continue
+            stop, size, best, end = at + 1, sizes[at], None, at
+            while stop < len(block) and alone[stop][0] == NONE and size < WRAPPED_WORDS:
+                size += sizes[stop]
+                stop += 1
+                joined = " ".join(block[at:stop])
+                if model.may_state(joined) and (hit := model.classify(joined))[0] != NONE and (best is None or hit[2] > best[2]):
+                    best, end = hit, stop
+            if best:
+                hits.append(best)
+            at = max(end, at + 1)
+    return hits
+
+
 def document_licenses(documents: DataFrame, key: str = "doc_id", text: str = "text", model: LicenseModel | None = None) -> DataFrame:
     """One row per document: the licences its paragraphs state.
 
     ``doc_id, license`` (that of the surest paragraph, null if none), ``licenses`` (all, in
     order of name), ``n_paragraphs`` with a licence, ``probability`` and ``contained`` of the
-    surest. A paragraph is a line. Null and empty texts state none.
+    surest. A paragraph is a line or a notice wrapped over several. Null and empty texts state none.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model or fit(documents, key, text))
     kind = documents.schema[key].dataType.simpleString()
@@ -193,8 +243,7 @@ def document_licenses(documents: DataFrame, key: str = "doc_id", text: str = "te
             rows = []
             for value in batch.column(1):
                 whole = value.as_py() or ""
-                lines = whole.split("\n") if found_by.may_state(whole) else []
-                hits = [hit for line in lines if found_by.may_state(line) and (hit := found_by.classify(line))[0] != NONE]
+                hits = stated(whole, found_by) if found_by.may_state(whole) else []
                 best = max(hits, key=lambda x: (x[1], x[2], x[0]), default=(None, None, None))
                 rows.append((best[0], sorted({h[0] for h in hits}), len(hits), best[1], best[2]))
             types = [pa.string(), pa.list_(pa.string()), pa.int32(), pa.float64(), pa.float64()]

@@ -5,6 +5,7 @@ import io
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -145,6 +146,23 @@ def test_licenses(spark, empty):
     assert licenses.document_licenses(empty).count() == 0
 
 
+def test_licenses_wrapped_over_lines(spark):
+    notices = {
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+               "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy and sell it",
+        "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+                   "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    }
+    rows = [(family, f"Copyright 2020 A. Writer\n{sign}\n" + "\n".join(sign + line for line in textwrap.wrap(notice, 70)) + f"\n{sign}\nint main")
+            for family, notice in notices.items() for sign in ("", " * ", "# ", "// ")]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    draw = random.Random(2)
+    model = licenses.train([words(30, draw) for _ in range(100)])
+    found = {r["doc_id"]: (r["license"], r["n_paragraphs"]) for r in licenses.document_licenses(table, model=model).collect()}
+    assert [found[i] for i in range(len(rows))] == [(family, 1) for family, _ in rows]
+
+
 def test_suffix_array():
     draw = np.random.default_rng(4)
     for letters in (1, 2, 3, 200):
