@@ -5,7 +5,8 @@ A paragraph is a line, or a notice wrapped over several lines, with or without c
 A softmax regression over word n-grams names the licence family of a paragraph, or none. It
 is trained on altered copies of the notices below against paragraphs of the corpus. How
 sure a prediction must be is set on held-out paragraphs. A prediction counts only if the
-paragraph also contains most of a notice of that family.
+paragraph also contains most of a notice of that family, and names it: other licences and
+versions differ from it in a word or a number. They count as none.
 """
 
 from __future__ import annotations
@@ -47,6 +48,8 @@ NOTICES = {
     "LGPL-3.0": (
         "This library is licensed under the GNU Lesser General Public License, version 3.",
         "SPDX-License-Identifier: LGPL-3.0-or-later",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+        "by the Free Software Foundation, either version 3 of the License, or any later version.",
     ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -69,6 +72,52 @@ NOTICES = {
         "To the extent possible under law, the author has waived all copyright and related rights to this work.",
     ),
 }
+#: Notices of other licences and versions, which count as none.
+OTHERS = (
+    "Licensed under the Apache License, Version 1.1.",
+    "SPDX-License-Identifier: Apache-1.1",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software, to use, study, copy, merge, embed and modify it.",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    "Released under the 2-Clause BSD License.",
+    "SPDX-License-Identifier: BSD-2-Clause",
+    "This work is licensed under the GNU General Public License, version 2.",
+    "SPDX-License-Identifier: GPL-2.0-or-later",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+    "by the Free Software Foundation; either version 2 of the License, or any later version.",
+    "This program is licensed under the GNU Affero General Public License, version 3.",
+    "SPDX-License-Identifier: AGPL-3.0-or-later",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published "
+    "by the Free Software Foundation, either version 3 of the License, or any later version.",
+    "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+    "SPDX-License-Identifier: LGPL-2.1-or-later",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+    "by the Free Software Foundation; either version 2.1 of the License, or any later version.",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.",
+    "SPDX-License-Identifier: EPL-2.0",
+    "Licensed under CC BY 3.0.",
+    "Licensed under CC BY-SA 3.0.",
+    "Licensed under CC BY-ND 4.0.",
+    "Licensed under CC BY-NC-SA 4.0.",
+    "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+)
+_3 = r"(?: [^\d\s]\S*){0,12} 3(?:\.0)?"  # as the first number after the name
+_CC = r"(?: license)?(?: version| v)? 4(?:\.0)?"
+#: What tells each family from other licences and versions, in words as ``tokens`` gives them.
+NAMES = {family: re.compile(rf"(?<!\S)(?:{name})(?!\S)") for family, name in {
+    "Apache-2.0": r"apache(?: software)?(?: license)?(?: version| v)? 2(?:\.0)?",
+    "MIT": r"mit(?! \d)|copy of this software|software and associated",
+    "BSD-3-Clause": r"(?:3|three) clause|redistribution and use",
+    "GPL-3.0": rf"(?<!lesser )(?<!library )(?<!affero )(?:gnu )?(?:general public license|gplv?){_3}|version 3(?:\.0)? of the gnu (?:general public license|gpl)",
+    "LGPL-3.0": rf"(?:lesser general public license|lesser gpl|lgplv?){_3}|version 3(?:\.0)? of the gnu lesser general public license",
+    "MPL-2.0": r"(?:mozilla public license|mpl)(?: version| v)? 2(?:\.0)?",
+    "CC-BY-4.0": rf"(?:cc by|attribution){_CC}",
+    "CC-BY-SA-4.0": rf"(?:cc by sa|attribution share ?alike){_CC}",
+    "CC-BY-NC-4.0": rf"(?:cc by nc|attribution non ?commercial){_CC}",
+    "CC0-1.0": r"cc 0|waived all copyright",
+}.items()}
 NONE = "none"
 #: Documents whose paragraphs serve as examples without a licence, drawn by a hash of their keys.
 BACKGROUND_DOCUMENTS = 300
@@ -121,7 +170,8 @@ class LicenseModel:
             return NONE, chance, 0.0
         own = _pairs(words)
         contained = max(len(own & notice) / len(notice) for notice in self.notices[family])
-        return (family if contained >= MIN_CONTAINED else NONE), chance, contained
+        named = NAMES[family].search(" ".join(words))
+        return (family if named and contained >= MIN_CONTAINED else NONE), chance, contained
 
     def may_state(self, paragraph: str) -> bool:
         """False if the paragraph lacks every word stem of which each notice has at least one."""
@@ -142,10 +192,13 @@ def train(background: list[str], seed: int = 5, steps: int = 200) -> LicenseMode
     plain = [w for p in background if (w := tokens(p)) and max(len(_pairs(w) & n) / len(n) for n in every) < 0.3]
     filler = [word for words in plain for word in words] or ["text"]
     examples = [(words, 0) for words in plain]
-    for label, texts in enumerate(NOTICES.values(), 1):
+    for label, (family, texts) in enumerate([(NONE, OTHERS), *NOTICES.items()]):
         for text in texts:
             for copy in range(COPIES):
                 words = [w for w in tokens(text) if copy == 0 or draw.random() > 0.08]
+                names = {f for f, name in NAMES.items() if name.search(" ".join(words))}
+                if names != {family} - {NONE}:  # lost what tells it from others
+                    continue
                 extra = [draw.choice(filler) for _ in range(draw.randrange(0, 12))] if copy else []
                 cut = draw.randrange(len(extra) + 1)
                 examples.append(([*extra[:cut], *words, *extra[cut:]], label))
@@ -153,7 +206,7 @@ def train(background: list[str], seed: int = 5, steps: int = 200) -> LicenseMode
     loose = [w for texts in NOTICES.values() for t in texts for w in tokens(t)]
     examples += [([draw.choice(loose if draw.random() < 0.4 else filler) for _ in range(draw.randrange(3, 25))], 0) for _ in range(5 * COPIES)]
     draw.shuffle(examples)
-    known = {g for texts in NOTICES.values() for t in texts for g in grams(tokens(t))}
+    known = {g for texts in (OTHERS, *NOTICES.values()) for t in texts for g in grams(tokens(t))}
     index = {g: i for i, g in enumerate(sorted(known))}
     x = np.zeros((len(examples), len(index)), np.float32)
     for row, (words, _) in enumerate(examples):
@@ -183,6 +236,12 @@ def fit(documents: DataFrame, key: str = "doc_id", text: str = "text", most: int
     return train([p for row in drawn for p in row[0].split("\n")[:50] if p.strip()])
 
 
+def other_bsd(words: str) -> bool:
+    """Whether a text spells out a BSD licence with fewer or more clauses than three; all begin alike."""
+    spelt_out = "redistribution and use" in words and "software is provided by" in words and "3 clause" not in words
+    return spelt_out and ("endorse or promote" not in words or "advertising materials" in words)
+
+
 def unwrapped(text: str) -> Iterator[list[str]]:
     """Blocks of consecutive lines that hold more than comment signs, without these."""
     block: list[str] = []
@@ -224,6 +283,8 @@ def stated(text: str, model: LicenseModel) -> list[tuple[str, float, float]]:
             if best:
                 hits.append(best)
             at = max(end, at + 1)
+    if any(hit[0] == "BSD-3-Clause" for hit in hits) and other_bsd(" ".join(tokens(text))):
+        hits = [hit for hit in hits if hit[0] != "BSD-3-Clause"]
     return hits
 
 

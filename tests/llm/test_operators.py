@@ -163,6 +163,28 @@ def test_licenses_wrapped_over_lines(spark):
     assert [found[i] for i in range(len(rows))] == [(family, 1) for family, _ in rows]
 
 
+def test_neighbours_of_a_licence_are_not_taken_for_it(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published "
+           "by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n\n"
+           "{}THIS SOFTWARE IS PROVIDED BY THE AUTHOR \"AS IS\".")
+    cases = [
+        (gpl.format("", 3), "GPL-3.0"), (gpl.format("", 2), None), (gpl.format("Affero ", 3), None),
+        (gpl.format("Lesser ", 3), "LGPL-3.0"), (gpl.format("Lesser ", 2.1), None),
+        (bsd.format("The name of the author may not be used to endorse or promote products.\n\n"), "BSD-3-Clause"), (bsd.format(""), None),
+        ("This work is licensed under the GNU General Public License, version 2.", None),
+        ("Licensed under the Apache License, Version 1.0.", None),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", None),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.", None),
+        ("Licensed under CC BY 2.5.", None), ("Licensed under CC BY-NC-SA 4.0.", None),
+    ]
+    draw = random.Random(2)
+    model = licenses.train([words(30, draw) for _ in range(100)])
+    table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r["doc_id"]: r["license"] for r in licenses.document_licenses(table, model=model).collect()}
+    assert [found[i] for i in range(len(cases))] == [family for _, family in cases]
+
+
 def test_suffix_array():
     draw = np.random.default_rng(4)
     for letters in (1, 2, 3, 200):
