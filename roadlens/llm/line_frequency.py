@@ -19,10 +19,12 @@ from roadlens.llm.columns import bind, word_count, words
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A line is boilerplate from this many distinct texts of a host on ...
+#: A line is boilerplate from this many distinct texts of a host on, however large the host is.
 MIN_LINE_DOCUMENTS = 10
-#: ... if they are more than this share of the host's distinct texts.
+#: In a small host, fewer do if they are more than this share of its distinct texts ...
 MAX_LINE_SHARE = 0.1
+#: ... and at least this many: two may be versions of one text.
+MIN_SHARE_DOCUMENTS = 3
 #: A document is depleted when less than this share of its words is left.
 MIN_WORDS_LEFT = 0.5
 
@@ -79,16 +81,17 @@ def frequent_lines(documents: DataFrame, host: str = "source", text: str = "text
                    min_documents: int = MIN_LINE_DOCUMENTS, max_share: float = MAX_LINE_SHARE) -> DataFrame:
     """``host, line``: hashes of the lines that too many distinct texts of one host hold.
 
-    Exact copies of a text count once: removing copies is another operator's work. A null
-    host is a host of its own.
+    ``min_documents`` texts are too many in any host, and in a small one more than
+    ``max_share`` of its texts. Exact copies of a text count once; near copies count each, so
+    remove them first. A null host is a host of its own.
     """
     base = documents.select(F.col(host).alias("host"), F.xxhash64(text).alias("copy"), F.col(text).alias("text"))
     texts = base.groupBy("host").agg(F.count_distinct("copy").alias("texts"))
     lines = (base.select("host", "copy", F.explode(F.array_distinct(F.transform(normalised_lines(F.col("text")), lambda x: x["h"]))).alias("line"))
              .groupBy("host", "line").agg(F.count_distinct("copy").alias("holders"))
-             .where(F.col("holders") >= min_documents))
+             .where(F.col("holders") >= min(min_documents, MIN_SHARE_DOCUMENTS)))
     return (lines.join(texts, lines["host"].eqNullSafe(texts["host"]))
-            .where(F.col("holders") > F.col("texts") * max_share).select(lines["host"], "line"))
+            .where((F.col("holders") >= min_documents) | (F.col("holders") > F.col("texts") * max_share)).select(lines["host"], "line"))
 
 
 def line_frequency_quality(documents: DataFrame, key: str = "doc_id", host: str = "source", text: str = "text",

@@ -67,6 +67,17 @@ def test_line_frequency(spark, documents, texts, empty):
     assert line_frequency.line_frequency_quality(empty).count() == 0
 
 
+def test_boilerplate_is_found_in_hosts_of_any_size(spark):
+    draw, menu = random.Random(1), " ".join(f"item{i}" for i in range(60))
+    rows = []
+    for host, texts, pages in (("large", 300, 12), ("small", 8, 3), ("pair", 8, 2)):  # so many pages of a host are mostly menu
+        rows += [(len(rows) + i, f"{menu}\n{words(20, draw)}" if i < pages else words(80, draw), host, i < pages) for i in range(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, menu boolean")
+    found = {r["doc_id"]: r for r in line_frequency.line_frequency_quality(table).collect()}
+    assert not any(r["base_failed"] for r in found.values())
+    assert all(found[key]["kept"] == (not is_menu or host == "pair") for key, _, host, is_menu in rows)
+
+
 def test_shards_match_the_mixture(documents, texts, empty):
     rows = interleave.interleaved_shards(documents, shards=4).collect()
     assert sorted(r["doc_id"] for r in rows) == sorted(texts)
