@@ -8,8 +8,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadlens.llm import byte_bpe, fingerprints, interleave, licenses, line_frequency, mixing, repeats, shingle_join, toxicity, warc
+from roadlens.llm import (byte_bpe, fingerprints, interleave, licenses, line_frequency, mixing, repeats, shingle_join, top_scores,
+                          toxicity, vector_codes, warc)
 from roadlens.llm.folders import shared_folder
 
 
@@ -70,3 +72,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
     return mixing.mix_counts(_table(spark, folder, "documents"))
+
+
+def most_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors most similar to every twentieth one, by exact search."""
+    return top_scores.top_scores(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's four-byte code and what the compression costs."""
+    return vector_codes.vector_codes(_table(spark, folder, "embeddings"))
