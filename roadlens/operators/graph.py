@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
-    """Use the cluster's checkpoint folder; only when none is configured, use ``fallback``."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> None:
+    """Use the cluster's checkpoint folder; only when none is configured, use ``fallback`` or a folder in the warehouse."""
     if spark.sparkContext.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        spark.sparkContext.setCheckpointDir(configured or fallback)
+        spark.sparkContext.setCheckpointDir(
+            configured or fallback or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
 
 
 #: Rows of a node with very many neighbours are joined in this many parts.

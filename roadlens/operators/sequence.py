@@ -5,7 +5,8 @@ range-partitioned on (key, order) instead, which splits a crowded key into conse
 slices of similar size. Each slice finds its rows' predecessors locally; only the first
 row of a key in a slice needs the last row of the same key in an earlier slice, and those
 boundary rows (at most two per slice) are joined back from a table the size of the
-partition count.
+partition count. The slices are stored first: two parts of the plan read them, and Spark
+may cut a range anew for each reader.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.operators.graph import ensure_checkpoint_dir
+
 
 def with_previous(df: DataFrame, key: str, order: str, values: list[str], partitions: int | None = None,
                   prefix: str = "previous_") -> DataFrame:
@@ -22,7 +25,8 @@ def with_previous(df: DataFrame, key: str, order: str, values: list[str], partit
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     cols = [order, *values]
-    ranged = df.repartitionByRange(n, key, order).withColumn("_slice", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, key, order).withColumn("_slice", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_slice", key).orderBy(order)
     inner = ranged
     for c in cols:
