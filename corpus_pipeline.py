@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import byte_bpe, mixing, repeats, shingle_join, toxicity
+from roadlens.llm.columns import unused_name
 from roadlens.llm.folders import shared_folder
 from roadlens.llm.queries import ranks_file
 
@@ -20,7 +21,8 @@ from roadlens.llm.queries import ranks_file
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.scored(docs, model, name="_toxicity").where(F.col("_toxicity") < 0.5).drop("_toxicity")
+    score = unused_name(docs, "toxicity")
+    return toxicity.scored(docs, model, name=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

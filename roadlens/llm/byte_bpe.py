@@ -26,8 +26,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CLASSES = ((r"\p{L}", r"[^\W\d_]"), (r"\p{N}", r"\d"), (r"\s", r"\s"))
 #: SPLIT in those terms.
 SPLIT_COMMON = r""" ?[^\W\d_]+|'s|'t|'re|'ve|'m|'ll|'d| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
-#: Distinct pieces of text whose ids a worker remembers before it drops those not used of late.
-REMEMBERED = 400_000
+#: Distinct pieces of text whose ids a worker remembers before it drops those not used of late, about 25 MB.
+REMEMBERED = 150_000
+#: Documents that are encoded together.
+AT_ONCE = 200
 _MASK = (1 << 64) - 1
 
 
@@ -207,20 +209,22 @@ def encoded(documents: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", t
     schema = f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks of a reused worker left
         encoder = Encoder(shared.value, pattern)
-        for batch in batches:
-            counts, digests, decoded, lists = [], [], [], []
+        for batch in (b.slice(i, AT_ONCE) for b in batches for i in range(0, len(b), AT_ONCE)):
+            counts, digests, decoded, all_ids = [], [], [], []
             for value in batch.column(1):
                 ids = encoder.encode(value.as_py() or "")
                 counts.append(ids.count(",") + 1 if ids else 0)
                 digests.append(hashlib.sha256(ids.encode()).hexdigest())
                 decoded.append(hashlib.sha256(encoder.decode(ids)).hexdigest())
-                if with_ids:
-                    lists.append(np.fromstring(ids, np.int32, sep=",") if ids else np.empty(0, np.int32))
+                if with_ids and ids:
+                    all_ids.append(ids)
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
             names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
             if with_ids:
-                columns.append(pa.array(lists, pa.list_(pa.int32())))
+                flat = np.fromstring(",".join(all_ids), np.int32, sep=",") if all_ids else np.empty(0, np.int32)
+                columns.append(pa.ListArray.from_arrays(np.cumsum([0, *counts], dtype=np.int32), flat))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A word: a run of anything but the space and the characters from tab to carriage return.
@@ -24,3 +24,11 @@ def words(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for a null text."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
+
+
+def unused_name(table: DataFrame, name: str) -> str:
+    """``name``, with as many underscores added as tell it from the table's columns."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

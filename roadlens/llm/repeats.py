@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.llm.columns import unused_name
 from roadlens.llm.hashing import finalise, running, slices
 
 #: Strings of this many bytes that start in two places are removed from both.
@@ -256,7 +257,7 @@ def _united(spans: list[dict] | None) -> list[tuple[int, int]]:
 
 
 def _with_spans(documents: DataFrame, text: str) -> DataFrame:
-    """Rows ``_row, _others, _text, _of, _spans``: other columns, text, and what to remove as ``start, stop``.
+    """Rows ``_row, _others, _text, _of, _spans``: other columns and whether there is no text, text, and what to remove as ``start, stop``.
 
     Spans may overlap and are null if there are none. Rows are told apart by a hash of all
     columns, so equal rows are copies of each other and repeat as a whole. Both joins read
@@ -264,7 +265,7 @@ def _with_spans(documents: DataFrame, text: str) -> DataFrame:
     so what follows must take all columns, as ``mapInArrow`` does.
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    others = F.struct(*[F.col(c) for c in documents.columns if c != text], F.col(text).isNull().alias("_no_text"))
+    others = F.struct(*[F.col(c) for c in documents.columns if c != text], F.col(text).isNull().alias(unused_name(documents, "_no_text")))
     rows = documents.select(F.xxhash64(*documents.columns).alias("_row"), others.alias("_others"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     runs = rows.select("_row", "_text").mapInArrow(_runs, "row bigint, first int, count int, anchor bigint")
     anchors = Window.partitionBy("anchor")
@@ -322,6 +323,6 @@ def without_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
             yield pa.RecordBatch.from_arrays([others, pa.array([_kept(*x).decode("utf-8", "ignore") for x in texts], pa.string())], ["_others", "_kept"])
 
     found = _with_spans(documents, text)
-    kept = F.when(~F.col("_others._no_text"), F.col("_kept")).alias(text)
+    kept = F.when(~F.col("_others")[unused_name(documents, "_no_text")], F.col("_kept")).alias(text)
     return found.mapInArrow(cut, found.select("_others").schema.add("_kept", "string")).select(
         *[kept if c == text else F.col("_others")[c].alias(c) for c in documents.columns])
