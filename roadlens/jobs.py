@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.operators.spatial import nearest_lines
 from roadlens.plans import analytics, checks, models, network, pavement, reports, screening, traffic
 from roadlens.plans.city import CityTables
 from roadlens.plans.store import TableStore, code_fingerprint
 from roadlens.sources import tables
+from roadlens.sources.csv import read_checked_collisions_csv
 
 
 def _ordered_corridors(df: DataFrame) -> DataFrame:
@@ -108,42 +110,39 @@ def lane_and_direction_rate_ratios(spark: SparkSession, data_dir: str) -> DataFr
 
 
 # Checks --------------------------------------------------------------------------------
-def _built_tables(t: CityTables) -> dict[str, DataFrame]:
-    """The eleven built tables, each computed once and stored."""
-    corridors = reports.dangerous_corridors(t.fct_crashes_enriched, t.fct_crash_factors, t.dim_street_segments)
-    rates = reports.factor_contributions(t.fct_crashes_enriched, t.fct_crash_factors, t.dim_street_segments)
-    return {
-        "stage_collisions": t.save("stage_collisions", t.stage_collisions),
-        "stage_street_segments": t.save("stage_street_segments", t.stage_street_segments),
-        "geocode_collisions": t.geocode_collisions,
-        "crash_factors_unpivoted": t.save("crash_factors_unpivoted", t.crash_factors_unpivoted),
-        "dim_street_segments": t.dim_street_segments,
-        "dim_intersections": t.save("dim_intersections", t.dim_intersections),
-        "fct_crashes_enriched": t.fct_crashes_enriched,
-        "fct_crash_factors": t.fct_crash_factors,
-        "dangerous_corridors": t.save("dangerous_corridors", corridors),
-        "factor_contributions": t.save("factor_contributions", rates),
-    }
+def _checked_tables(t: CityTables, kind: str | None = None) -> dict[str, DataFrame]:
+    """The stored tables that the declared checks, or those of one kind, read."""
+    read = [c for c in checks.DECLARED_CHECKS if kind in (None, c.kind)]
+    return t.built(*dict.fromkeys([c.model for c in read] + [c.parent for c in read if c.parent]))
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure counts of all declared checks over the built tables."""
-    return checks.data_quality_report(_built_tables(CityTables(spark, data_dir)))
+    return checks.data_quality_report(_checked_tables(CityTables(spark, data_dir)))
+
+
+def check_newest_build(store: TableStore) -> DataFrame:
+    """Failure counts of all declared checks over the newest complete build; stored as ``data_quality_report``.
+
+    All tables are read at the versions of that build, so a build that replaces them
+    meanwhile neither mixes into the counts nor stops the checks.
+    """
+    return store.save("data_quality_report", checks.data_quality_report(store.newest_build(NIGHTLY_BUILD).tables()))
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values of columns declared unique."""
-    return checks.duplicate_key_report(_built_tables(CityTables(spark, data_dir)))
+    return checks.duplicate_key_report(_checked_tables(CityTables(spark, data_dir), "unique"))
 
 
 def unaccepted_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside their column's accepted list."""
-    return checks.unaccepted_values_report(_built_tables(CityTables(spark, data_dir)))
+    return checks.unaccepted_values_report(_checked_tables(CityTables(spark, data_dir), "accepted_values"))
 
 
 def orphan_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child keys with no parent row."""
-    return checks.orphan_keys_report(_built_tables(CityTables(spark, data_dir)))
+    return checks.orphan_keys_report(_checked_tables(CityTables(spark, data_dir), "relationships"))
 
 
 # Analyses ------------------------------------------------------------------------------
@@ -335,6 +334,9 @@ def dangerous_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Pavement ------------------------------------------------------------------------------
+FIRST_YEAR = 1970
+
+
 def _pavement_links(t: CityTables) -> DataFrame:
     return t.shared("link_pavement_to_segments",
                     lambda: pavement.link_pavement_to_segments(t.stage_pavement_ratings, t.stage_street_segments),
@@ -365,6 +367,20 @@ def crash_pavement_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return pavement.crash_pavement_asof(t.fct_crashes_enriched, _pavement_links(t))
 
 
+def rating_before_after_crash_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in pavement rating of segments inside each year's crash hot spots and outside them.
+
+    Years are clustered apart but in one run; a segment is inside if it is the nearest one,
+    or one of several, to a point of a hot spot.
+    """
+    t = CityTables(spark, data_dir)
+    crashes = network.crash_points(t.fct_crashes_enriched, F.year("crash_date") - FIRST_YEAR)
+    spots = network.hotspot_points(crashes, network.clustered_points(crashes, _checkpoints(t)))
+    nearest = nearest_lines(spots, t.segment_index, "segment_id", x="x", y="y")
+    inside = spots.join(nearest, ["x", "y"]).select((F.col("period") + FIRST_YEAR).alias("year"), "segment_id")
+    return pavement.rating_before_after_hotspots(_pavement_links(t), t.dim_street_segments, inside)
+
+
 def segment_rating_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of driveable segments with a timed linked rating, per borough and road class."""
     t = CityTables(spark, data_dir)
@@ -433,6 +449,7 @@ def segment_crash_frequency_model(spark: SparkSession, data_dir: str) -> DataFra
 
 
 # Whole build ---------------------------------------------------------------------------
+NIGHTLY_BUILD = "nightly"
 BUILD_ORDER = [
     "stage_collisions", "stage_street_segments", "stage_pavement_ratings", "geocode_collisions",
     "crash_factors_unpivoted", "dim_street_segments", "dim_intersections", "fct_crashes_enriched",
@@ -440,18 +457,17 @@ BUILD_ORDER = [
 ]
 
 
-def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_all_models(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Build and store all eleven tables in dependency order; return their stored row counts.
 
     The spatial match is computed once and every consumer reads the stored match. Each
-    table is replaced as a whole, so a rerun or a restart after a stop ends with the same
-    tables and never appends.
+    table is replaced as a whole, and one manifest then makes all of them the newest build.
+    A rerun or a restart after a stop ends with the same tables and never appends.
     """
-    t = CityTables(spark, data_dir)
-    built = _built_tables(t)
-    built["stage_pavement_ratings"] = t.save("stage_pavement_ratings", t.stage_pavement_ratings)
-    counts = [built[name].agg(F.count("*").alias("row_count")).select(
-        F.lit(name).alias("table_name"), "row_count") for name in BUILD_ORDER]
+    t = CityTables(spark, data_dir, store)
+    t.built(*BUILD_ORDER)
+    counts = [table.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+              for name, table in t.store.publish(NIGHTLY_BUILD, BUILD_ORDER).tables().items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -472,6 +488,19 @@ def geocode_new_crashes(t: CityTables, fact_table: str = "fct_crashes_enriched")
     return incremental.append_new_crashes(t.store, fact_table, t.stage_collisions, t.segment_index)
 
 
+def refresh_ranking_from_export(t: CityTables, export: DataFrame) -> DataFrame:
+    """Bring the stored crash fact and corridor ranking up to date with a newer crash export."""
+    from roadlens.plans import refresh, staging
+    return refresh.refresh_ranking(t.store, staging.stage_collisions(export), t.segment_index, t.dim_street_segments)
+
+
+def load_crash_export(store: TableStore, path: str) -> DataFrame:
+    """Load a crash export from CSV files; stored as ``collisions``, malformed records as ``collisions_quarantine``."""
+    fits, malformed = read_checked_collisions_csv(store.spark, path)
+    store.save("collisions_quarantine", malformed)
+    return store.save("collisions", fits)
+
+
 # Streams -------------------------------------------------------------------------------
 def _stream_dir(t: CityTables, name: str) -> str:
     """Output and checkpoint folder of a stream job. A restart of the same code resumes from

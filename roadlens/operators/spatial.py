@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.geometry import part_edges, point_edge_distance
@@ -147,3 +147,10 @@ def nearest_line(points: DataFrame, index: CellIndex, key: str, line_id: str,
     best = cand.groupBy(key).agg(
         F.min(F.struct("distance", line_id, x, y, *line_attrs)).alias("_best"))
     return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in [x, y, line_id, *line_attrs, "distance"]])
+
+
+def nearest_lines(points: DataFrame, index: CellIndex, line_id: str, slack: float = 1e-12, x: str = "lon", y: str = "lat") -> DataFrame:
+    """``x, y, line_id`` for each distinct point and every line within ``slack`` of its smallest distance."""
+    near = pairs_within_distance(points, index, [x, y], [line_id], x, y)
+    closest = F.min("distance").over(Window.partitionBy(x, y))
+    return near.withColumn("_closest", closest).where(F.col("distance") <= F.col("_closest") + slack).select(x, y, line_id)

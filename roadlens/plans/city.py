@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators.spatial import DEFAULT_RADIUS, CellIndex
-from roadlens.plans import marts, staging
+from roadlens.plans import marts, reports, staging
 from roadlens.plans.store import TableStore, input_fingerprint
 from roadlens.sources import tables
 
@@ -123,6 +123,25 @@ class CityTables:
     def crash_segment_pairs(self) -> DataFrame:
         return marts.crash_segment_pairs(self.stage_collisions, self.segment_index)
 
+    # Built tables --------------------------------------------------------------------------
+    def built(self, *names: str) -> dict[str, DataFrame]:
+        """Stored copies of the named tables; those whose source files are unchanged are not built again."""
+        crashes, streets, pavement = (tables.COLLISIONS,), (tables.STREET_SEGMENTS,), (tables.PAVEMENT_RATINGS,)
+        stored_when_read = {"geocode_collisions", "dim_street_segments", "fct_crashes_enriched", "fct_crash_factors"}
+        lazy = {
+            "stage_collisions": (lambda: self.stage_collisions, crashes),
+            "stage_street_segments": (lambda: self.stage_street_segments, streets),
+            "stage_pavement_ratings": (lambda: self.stage_pavement_ratings, pavement),
+            "crash_factors_unpivoted": (lambda: self.crash_factors_unpivoted, crashes),
+            "dim_intersections": (lambda: self.dim_intersections, streets),
+            "dangerous_corridors": (lambda: reports.dangerous_corridors(
+                self.fct_crashes_enriched, self.fct_crash_factors, self.dim_street_segments), crashes + streets),
+            "factor_contributions": (lambda: reports.factor_contributions(
+                self.fct_crashes_enriched, self.fct_crash_factors, self.dim_street_segments), crashes + streets),
+        }
+        return {name: getattr(self, name) if name in stored_when_read else self.shared(name, lazy[name][0], *lazy[name][1])
+                for name in names}
+
     def save(self, name: str, df: DataFrame) -> DataFrame:
         """Store a table under its name and return the stored copy."""
         return self.store.save(name, df)

@@ -200,3 +200,23 @@ def segment_rating_coverage(links: DataFrame, dim_segments: DataFrame) -> DataFr
         F.count("*").alias("segment_count"),
         F.count("_rated").alias("rated_segment_count"))
     return out.withColumn("coverage", ratio(F.col("rated_segment_count"), F.col("segment_count")))
+
+
+def rating_before_after_hotspots(links: DataFrame, dim_segments: DataFrame, inside: DataFrame) -> DataFrame:
+    """Mean change in the ratings of segments inside and outside crash hot spots, year by year.
+
+    ``inside`` holds ``year, segment_id`` of the segments in that year's hot spots. A
+    segment's rating after is that of its latest inspection in the year, the one before
+    that of its latest in earlier years; of several at one time the lowest counts.
+    """
+    usable = links.where(F.col("inspection_time").isNotNull() & F.col("system_rating").isNotNull())
+    latest = (usable.groupBy("segment_id", F.year("inspection_time").alias("year"))
+              .agg(F.max(F.struct("inspection_time", (-F.col("system_rating")).alias("lowest"))).alias("last"))
+              .select("segment_id", "year", (-F.col("last.lowest")).alias("after")))
+    earlier = F.lag("after").over(Window.partitionBy("segment_id").orderBy("year"))
+    both = (latest.withColumn("before", earlier).where(F.col("before").isNotNull())
+            .join(dim_segments.select("segment_id"), "segment_id", "left_semi"))
+    marked = both.join(inside.select("year", "segment_id").distinct().withColumn("in_hotspot", F.lit(True)), ["year", "segment_id"], "left")
+    return (marked.groupBy("year", F.coalesce("in_hotspot", F.lit(False)).alias("in_hotspot"))
+            .agg(F.count("*").alias("segment_count"), F.avg("before").alias("mean_before"), F.avg("after").alias("mean_after"))
+            .withColumn("mean_change", F.col("mean_after") - F.col("mean_before")))

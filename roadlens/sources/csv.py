@@ -9,8 +9,9 @@ is null and a quoted empty field is the empty string.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Crash export columns: table column and type; the header is the column name upper-cased
 # with underscores as spaces, except COLLISION_ID.
@@ -43,14 +44,13 @@ def collision_header(column: str) -> str:
     return "COLLISION_ID" if column == "collision_id" else column.upper().replace("_", " ")
 
 
-def _read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """All fields as text. Quoted fields may hold line breaks, so a file is read by one task:
+def _text_csv(spark: SparkSession) -> DataFrameReader:
+    """Reads all fields as text. Quoted fields may hold line breaks, so a file is read by one task:
     large exports should come as several files in one folder."""
     return (spark.read.option("header", True).option("inferSchema", False)
             .option("quote", '"').option("escape", '"').option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", _UNQUOTED_EMPTY).option("emptyValue", "")
-            .csv(path))
+            .option("nullValue", _UNQUOTED_EMPTY).option("emptyValue", ""))
 
 
 def _typed(text: Column, kind: str) -> Column:
@@ -61,15 +61,45 @@ def _typed(text: Column, kind: str) -> Column:
     return text.cast(kind)
 
 
+def _tried(text: Column, kind: str) -> Column:
+    """As :func:`_typed`, with null for text that doesn't fit the type."""
+    if kind in ("int", "bigint"):
+        return F.round(text.try_cast("decimal(38,6)")).try_cast(kind)
+    return text.try_cast(kind)
+
+
+#: Column that says which column of a record doesn't fit its type.
+FAULT = "column_at_fault"
+
+
+def read_checked_collisions_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The crash export as two tables that share out its records: those that fit the column types, and the others.
+
+    The first has the table's column names and types. The second keeps every field as text
+    and names in ``column_at_fault`` the first column whose text can't be read as its type:
+    no number, or one out of range. Integer columns take decimal text as in
+    :func:`read_collisions_csv`. A record with too few or too many fields is a fault of
+    ``record``, and its whole text stands in that column.
+    """
+    fields = _text_csv(spark).csv(path).columns
+    whole = StructType([StructField(name, StringType()) for name in [*fields, "record"]])
+    raw = _text_csv(spark).schema(whole).option("columnNameOfCorruptRecord", "record").csv(path)
+    text = raw.select(*[F.col(f"`{collision_header(c)}`").alias(c) for c, _ in COLLISION_COLUMNS], "record")
+    unreadable = [F.when(F.col(c).isNotNull() & _tried(F.col(c), t).isNull(), F.lit(c)) for c, t in COLLISION_COLUMNS if t != "string"]
+    fault = F.coalesce(F.when(F.col("record").isNotNull(), F.lit("record")), *unreadable)
+    fits = text.where(fault.isNull()).select(*[_tried(F.col(c), t).alias(c) for c, t in COLLISION_COLUMNS])
+    return fits, text.withColumn(FAULT, fault).where(F.col(FAULT).isNotNull())
+
+
 def read_collisions_csv(spark: SparkSession, path: str) -> DataFrame:
     """The crash export, with the table's column names and types."""
-    raw = _read_text_csv(spark, path)
+    raw = _text_csv(spark).csv(path)
     return raw.select(*[_typed(F.col(f"`{collision_header(c)}`"), t).alias(c) for c, t in COLLISION_COLUMNS])
 
 
 def read_pavement_csv(spark: SparkSession, path: str, time_format: str = PAVEMENT_TIME_FORMAT) -> DataFrame:
     """The pavement inspection export, with the table's column names and types."""
-    raw = _read_text_csv(spark, path)
+    raw = _text_csv(spark).csv(path)
     cols = []
     for c, t in PAVEMENT_COLUMNS:
         if t == "timestamp_ntz":
