@@ -98,3 +98,28 @@ def test_integer_text_with_decimals(spark):
         f.write("7.0,01/02/2023,9:00,,,40.7,-73.9,,,2.0,0,,,,,,,\n")
     row = csv_sources.read_collisions_csv(spark, folder).collect()[0]
     assert row["collision_id"] == 7 and row["number_of_persons_injured"] == 2
+
+
+def test_malformed_records_are_set_aside(spark, tmp_path):
+    columns = [c for c, _ in csv_sources.COLLISION_COLUMNS]
+    header = ",".join(csv_sources.collision_header(c) for c in columns)
+
+    def line(key, **fields):  # records made up for the test
+        return ",".join({"collision_id": str(key), "crash_date": '"01/02/2023"', "latitude": "40.7"}.get(c, "") if c not in fields
+                        else fields[c] for c in columns)
+
+    good = [line(1, on_street_name='"A ""B"" ST\n C, D "'), line(1, on_street_name='"A ""B"" ST\n C, D "'),
+            line(2, borough='""', number_of_persons_killed="2.0"), line(3, latitude="")]
+    bad = {"latitude": line(4, latitude='"unknown"', number_of_persons_injured="many"), "collision_id": line("x5"),
+           "number_of_persons_injured": line(6, number_of_persons_injured="99999999999"), "record": line(7) + ",one,more"}
+    (tmp_path / "a.csv").write_text("\n".join([header, *good[:2], *bad.values()]) + "\n")
+    (tmp_path / "b.csv").write_text("\n".join([header, *good[2:], bad["latitude"], "8,only three,fields"]) + "\n")
+    fits, malformed = csv_sources.read_checked_collisions_csv(spark, str(tmp_path))
+    rows = sorted(fits.collect(), key=lambda r: r["collision_id"])
+    assert [r["collision_id"] for r in rows] == [1, 1, 2, 3] and fits.schema["latitude"].dataType.simpleString() == "double"
+    assert rows[0]["on_street_name"] == 'A "B" ST\n C, D ' and rows[2]["borough"] == "" and rows[3]["latitude"] is None
+    assert rows[2]["number_of_persons_killed"] == 2
+    faults = sorted((r[csv_sources.FAULT], r["collision_id"]) for r in malformed.collect())
+    assert faults == sorted([("latitude", "4"), ("latitude", "4"), ("collision_id", "x5"), ("number_of_persons_injured", "6"),
+                             ("record", "7"), ("record", "8")])
+    assert fits.select("collision_id").count() == 4 and malformed.select("collision_id").count() == 6
