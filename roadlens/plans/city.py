@@ -77,12 +77,13 @@ class CityTables:
                 self._fingerprints[name] = input_fingerprint(self.spark, [tables.table_path(self.data_dir, name)])
         return "-".join([str(self.radius), *(self._fingerprints[name] for name in sources)])
 
-    def shared(self, name: str, build: Callable[[], DataFrame], *sources: str) -> DataFrame:
+    def shared(self, name: str, build: Callable[[], DataFrame], *sources: str, key: str | None = None) -> DataFrame:
         """A table read by several jobs: reused from the store when it was built from the
-        same files of ``sources`` and code, otherwise built (by calling ``build``) and stored."""
+        same files of ``sources`` and code, otherwise built (by calling ``build``) and stored,
+        in buckets of ``key`` if that is given."""
         fingerprint = self.fingerprint(*sources)
         stored = self.store.reusable(name, fingerprint)
-        return stored if stored is not None else self.store.save(name, build(), fingerprint)
+        return stored if stored is not None else self.store.save(name, build(), fingerprint, key=key)
 
     @cached_property
     def dim_street_segments(self) -> DataFrame:
@@ -108,12 +109,12 @@ class CityTables:
     def fct_crashes_enriched(self) -> DataFrame:
         return self.shared("fct_crashes_enriched",
                            lambda: marts.fct_crashes_enriched(self.stage_collisions, self.geocode_collisions),
-                           tables.COLLISIONS, tables.STREET_SEGMENTS)
+                           tables.COLLISIONS, tables.STREET_SEGMENTS, key="collision_id")
 
     @cached_property
     def fct_crash_factors(self) -> DataFrame:
         return self.shared("fct_crash_factors",
-                           lambda: marts.fct_crash_factors(self.crash_factors_unpivoted), tables.COLLISIONS)
+                           lambda: marts.fct_crash_factors(self.crash_factors_unpivoted), tables.COLLISIONS, key="collision_id")
 
     @cached_property
     def dim_intersections(self) -> DataFrame:

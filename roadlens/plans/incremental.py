@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.operators.spatial import CellIndex
 from roadlens.plans import marts
 from roadlens.plans.store import StaleTable, TableStore
 
+#: Consecutive ids in a slice. Ids grow as reports arrive, so corrections touch the newest slices.
+IDS_PER_SLICE = 1_000_000
+
 
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     """One row per key value: the smallest row, so repeated runs choose the same row."""
@@ -17,22 +20,26 @@ def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
         key, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
+def id_slice(key: str) -> Column:
+    """Which slice of a stored table a whole-number key belongs to; neighbouring ids share one."""
+    return F.coalesce(F.floor(F.col(key) / IDS_PER_SLICE), F.lit(-1))
+
+
 def upsert_by_key(store: TableStore, name: str, snapshot: DataFrame, key: str) -> DataFrame:
     """Merge a snapshot into a stored table by key: update present keys, insert new ones.
 
-    Keys only in the store stay. The merged table is committed as a new version in one
-    step, so a stopped merge leaves the previous version, and merging the same snapshot
-    again gives the same table.
+    Keys only in the store stay. Rows that are stored already are left out first, so only
+    slices with new or different rows are written again. The merged table is committed in
+    one step: a stopped merge leaves the previous version, and merging the same snapshot
+    again changes no file.
     """
     fresh = one_row_per_key(snapshot, key)
-    while True:
-        version = store.version(name)
-        current = store.load(name, version)
-        kept = current.join(fresh.select(key), key, "left_anti")
-        try:
-            return store.save(name, kept.unionByName(fresh.select(*current.columns)), based_on=version)
-        except StaleTable:  # another job changed the table meanwhile: merge into what it left
-            continue
+    if store.exists(name):
+        current = store.load(name)
+        same = (current[key] == fresh[key]) & F.struct(*[current[c] for c in fresh.columns]).eqNullSafe(F.struct(*[fresh[c] for c in fresh.columns]))
+        fresh = fresh.join(current, same, "left_anti")
+    return store.merge_slices(name, fresh, id_slice(key),
+                              lambda old, new: old.join(new.select(key), key, "left_anti").unionByName(new))
 
 
 def append_new_crashes(store: TableStore, fact_name: str, staged_collisions: DataFrame,

@@ -30,19 +30,21 @@ def dangerous_corridors(fct_crashes: DataFrame, fct_factors: DataFrame, dim_segm
                         top_k: int = TOP_FACTORS) -> DataFrame:
     """Segments ranked by injury-weighted severity, each with its top cited factors.
 
-    Crashes meet their factors in one join. A casualty crash gives one row for each factor
-    and one for its segment's total, so totals and factor counts come from one aggregation.
+    A crash lies on one segment and cites a factor once, so after one row per crash plain
+    counts are exact. A casualty crash gives one row for each factor and one for its
+    segment's total, so totals and factor counts come from one aggregation. With both facts
+    stored by crash id, only that aggregation shuffles.
     """
     factors = fct_factors.groupBy("collision_id").agg(F.collect_list("contributing_factor").alias("factors"))
-    crashes = fct_crashes.select(
-        "collision_id", "segment_id",
-        severity(F.col("persons_killed"), F.col("persons_injured")).alias("severity")).join(factors, "collision_id")
+    harm = severity(F.col("persons_killed"), F.col("persons_injured"))
+    crashes = fct_crashes.groupBy("collision_id").agg(
+        F.min("segment_id").alias("segment_id"), F.sum(F.when(harm > 0, harm)).alias("severity")).join(factors, "collision_id")
     each = F.transform("factors", lambda f: F.struct(F.lit(False).alias("whole"), f.alias("factor")))
     whole = F.array(F.struct(F.lit(True).alias("whole"), F.lit(None).cast("string").alias("factor")))
-    rows = crashes.select("segment_id", "collision_id", (F.col("severity") * F.size("factors")).alias("score"),
+    rows = crashes.select("segment_id", (F.col("severity") * F.size("factors")).alias("score"),
                           F.explode(F.when(F.col("severity") > 0, F.concat(whole, each)).otherwise(each)).alias("of"))
     counts = rows.groupBy("segment_id", F.col("of.whole").alias("whole"), F.col("of.factor").alias("contributing_factor")).agg(
-        F.count_distinct("collision_id").alias("crashes"), F.sum("score").cast("long").alias("score"))
+        F.count("*").alias("crashes"), F.sum("score").cast("long").alias("score"))
     # a segment's total comes first, before its factors
     by_count = Window.partitionBy("segment_id").orderBy(F.col("whole").desc(), F.col("crashes").desc())
     total = F.first(F.when(F.col("whole"), F.struct("crashes", "score"))).over(
@@ -90,12 +92,13 @@ def attribute_rate_ratios(fct_crashes: DataFrame, fct_factors: DataFrame, dim_se
     seg_attrs = dim_segments.select("segment_id", *[value.alias(f"_v{i}") for i, (_, value)
                                                     in enumerate(attributes)])
     named = [(name, F.col(f"_v{i}")) for i, (name, _) in enumerate(attributes)]
-    j = crash_factor_rows(fct_crashes.select("collision_id", "segment_id"), fct_factors) \
-        .join(seg_attrs, "segment_id")
-    crash_counts = (_attribute_long(j, named, ["collision_id", "contributing_factor"])
+    # one row per crash and factor, counted by combination of values before they are taken apart
+    combined = (fct_crashes.groupBy("collision_id").agg(F.min("segment_id").alias("segment_id")).join(fct_factors, "collision_id")
+                .join(seg_attrs, "segment_id").groupBy(*[value for _, value in named], "contributing_factor").agg(F.count("*").alias("crashes")))
+    crash_counts = (_attribute_long(combined, named, ["crashes", "contributing_factor"])
                     .where(F.col("attribute_value").isNotNull())
                     .groupBy("attribute_name", "attribute_value", "contributing_factor")
-                    .agg(F.count_distinct("collision_id").alias("crash_count")))
+                    .agg(F.sum("crashes").alias("crash_count")))
     segment_counts = (_attribute_long(seg_attrs, named, ["segment_id"])
                       .where(F.col("attribute_value").isNotNull())
                       .groupBy("attribute_name", "attribute_value")

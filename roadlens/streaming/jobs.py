@@ -7,7 +7,7 @@ checkpoint folder, and writes through ``foreachBatch``:
   overwrite, so a batch replayed after a restart replaces its own output instead of
   duplicating it;
 * aggregating jobs run in update mode and merge each batch's changed groups into a stored
-  table, which the table store replaces atomically.
+  table; only the slices that hold them are written again, and all become visible at once.
 
 No watermark is set: late reports must still update their day or hour, and the grouped
 state is bounded by the calendar and the street network, not by the stream length. The
@@ -17,7 +17,7 @@ RocksDB, on the executors' disks, unless the session names another state store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,6 +29,8 @@ from roadlens.plans.store import TableStore
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Slices of a totals table without a time column.
+KEY_SLICES = 64
 TRAFFIC_KEY = ["request_id", "segment_id", "count_ts", "direction"]
 FACT_COLUMNS = ["collision_id", "crash_date", "crash_time", "crash_point", "segment_id",
                 "persons_injured", "persons_killed"]
@@ -109,13 +111,9 @@ def _merge_totals(store: TableStore, name: str, keys: list[str], sums: list[str]
         applied = store.fingerprint(name)
         if applied is not None and applied.startswith("batch-") and int(applied[6:]) >= batch_id:
             return
-        if store.exists(name):
-            current = store.load(name)
-            merged = current.unionByName(batch).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-        else:
-            merged = batch
-        store.save(name, merged.select(*keys, *[F.col(c).cast("long").alias(c) for c in sums]),
-                   fingerprint=f"batch-{batch_id}")
+        store.merge_slices(
+            name, batch.select(*keys, *[F.col(c).cast("long").alias(c) for c in sums]), F.pmod(F.xxhash64(*keys), F.lit(KEY_SLICES)),
+            lambda old, new: old.unionByName(new).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]), f"batch-{batch_id}")
     return write
 
 
@@ -154,28 +152,25 @@ def stream_daily_crash_counts(spark: SparkSession, source: str, store: TableStor
         F.count("*").alias("report_count"), F.sum("number_of_persons_injured").alias("injured"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cols = ["crash_date", "borough", "report_count", "injured"]
-        name = "stream_daily_crash_counts"
-        fresh = batch.select(*cols)
-        kept = _replace_groups(store, name, fresh, ["crash_date", "borough"])
-        store.save(name, kept.select(F.col("crash_date"), F.col("borough"),
-                                     F.col("report_count").cast("long"), F.col("injured").cast("long")))
+        fresh = batch.select("crash_date", "borough", F.col("report_count").cast("long"), F.col("injured").cast("long"))
+        _replace_groups(store, "stream_daily_crash_counts", fresh, ["crash_date", "borough"], month_slice("crash_date"))
 
     _run_available(spark, daily.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     return store.load("stream_daily_crash_counts")
 
 
-def _replace_groups(store: TableStore, name: str, fresh: DataFrame, keys: list[str]) -> DataFrame:
-    """The stored table with the groups present in ``fresh`` replaced by their new values."""
-    if not store.exists(name):
-        return fresh
-    old = store.load(name)
-    cond = None
-    for k in keys:
-        c = old[k].eqNullSafe(fresh[k])
-        cond = c if cond is None else cond & c
-    untouched = old.join(fresh, cond, "left_anti")
-    return untouched.unionByName(fresh.select(*old.columns))
+def month_slice(time: str) -> Column:
+    """Months since year 0, so that late rows rewrite only the months they belong to; 0 without a time."""
+    return F.coalesce(F.year(time) * 12 + F.month(time), F.lit(0))
+
+
+def _replace_groups(store: TableStore, name: str, fresh: DataFrame, keys: list[str], slice_of: Column) -> None:
+    """Replace the groups present in ``fresh`` by their new values, in the slices that hold them."""
+    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+        same = F.struct(*[old[k] for k in keys]).eqNullSafe(F.struct(*[new[k] for k in keys]))
+        return old.join(new, same, "left_anti").unionByName(new)
+
+    store.merge_slices(name, fresh, slice_of, merge)
 
 
 def stream_dedupe_collisions(spark: SparkSession, source: str, out_path: str, checkpoint: str) -> DataFrame:
@@ -201,9 +196,8 @@ def stream_traffic_volume_hourly(spark: SparkSession, source: str, store: TableS
     keys = ["segment_id", "direction", "hour_start"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        name = "stream_traffic_volume_hourly"
         fresh = batch.select(*keys, F.col("bins").cast("long"), F.col("volume").cast("long"))
-        store.save(name, _replace_groups(store, name, fresh, keys))
+        _replace_groups(store, "stream_traffic_volume_hourly", fresh, keys, month_slice("hour_start"))
 
     _run_available(spark, hourly.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     return store.load("stream_traffic_volume_hourly")

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from roadlens import jobs
 from roadlens.plans.city import CityTables
+from roadlens.plans.store import TableStore
+from roadlens.streaming.jobs import stream_daily_crash_counts
 
 
 def test_daily_counts_equal_batch(spark, small_dir):
@@ -62,3 +64,19 @@ def test_replayed_batch_is_not_added_twice(spark, small_dir):
     write(batch, 1)
     write(batch, 1)  # the same micro-batch again, as after a restart
     assert sorted(map(tuple, store.load("totals").collect())) == [(1, 4), (2, 6)]
+
+
+def test_late_rows_rewrite_only_their_month(spark, tmp_path):
+    table, store = f"{tmp_path}/collisions.parquet", TableStore(spark, f"{tmp_path}/store")
+    schema = "collision_id long, crash_date string, borough string, number_of_persons_injured int"
+
+    def arrive(*days):
+        spark.createDataFrame([(i, day, None, 1) for i, day in enumerate(days)], schema).coalesce(1).write.mode("append").parquet(table)
+        return stream_daily_crash_counts(spark, table, store, f"{tmp_path}/checkpoint")
+
+    first = arrive("01/05/2024", "02/05/2024", "02/06/2024", "no date")
+    files = set(first.inputFiles())
+    second = arrive("02/05/2024", "03/01/2024")  # a restart: a new query goes on from the checkpoint
+    assert {(str(r["crash_date"]), r["report_count"]) for r in second.collect()} == {
+        ("2024-01-05", 1), ("2024-02-05", 2), ("2024-02-06", 1), ("2024-03-01", 1), ("None", 1)}
+    assert len(files & set(second.inputFiles())) == 2
