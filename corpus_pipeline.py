@@ -17,6 +17,9 @@ from roadlens.llm.columns import unused_name
 from roadlens.llm.folders import shared_folder
 from roadlens.llm.queries import ranks_file
 
+#: Fewer pieces of text than usual, since the workers still hold memory of the stages before.
+REMEMBERED = 150_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
@@ -42,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, with their number and digests."""
-    return byte_bpe.encoded(docs, byte_bpe.read_vocabulary(ranks_file()), with_ids=True)
+    return byte_bpe.encoded(docs, byte_bpe.read_vocabulary(ranks_file()), with_ids=True, remembered=REMEMBERED)
 
 
 STAGES = [

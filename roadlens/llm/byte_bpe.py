@@ -26,8 +26,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CLASSES = ((r"\p{L}", r"[^\W\d_]"), (r"\p{N}", r"\d"), (r"\s", r"\s"))
 #: SPLIT in those terms.
 SPLIT_COMMON = r""" ?[^\W\d_]+|'s|'t|'re|'ve|'m|'ll|'d| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
-#: Distinct pieces of text whose ids a worker remembers before it drops those not used of late, about 25 MB.
-REMEMBERED = 150_000
+#: Distinct pieces of text whose ids a worker remembers before it drops those not used of late, about 100 MB.
+REMEMBERED = 400_000
 #: Documents that are encoded together.
 AT_ONCE = 200
 _MASK = (1 << 64) - 1
@@ -157,13 +157,13 @@ class Encoder:
     categories; they are used for texts whose characters they class as ``SPLIT`` does.
     """
 
-    def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT):
+    def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT, remembered: int = REMEMBERED):
         self.vocabulary = vocabulary
         self.split = regex.compile(pattern).findall
         self.split_common = re.compile(SPLIT_COMMON).findall
         self.common: set[str] = set()
         self.uncommon: set[str] = set() if pattern == SPLIT else {""}
-        self.pre_tokens = Remembered(self._pre_token, REMEMBERED)
+        self.pre_tokens = Remembered(self._pre_token, remembered)
         self.bytes_of = {str(i): token for i, token in enumerate(vocabulary.tokens)}
 
     def _pre_token(self, pre_token: str) -> str:
@@ -195,13 +195,14 @@ def read_vocabulary(ranks_path: str) -> Vocabulary:
 
 
 def encoded(documents: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text",
-            pattern: str = SPLIT, with_ids: bool = False) -> DataFrame:
+            pattern: str = SPLIT, with_ids: bool = False, remembered: int = REMEMBERED) -> DataFrame:
     """One row per document: ``doc_id, n_tokens, ids_sha256, decoded_sha256`` (and ``ids``).
 
     ``ids_sha256`` digests the decimal ids joined by commas; ``decoded_sha256`` digests the
     bytes that decoding those ids gives. A null text counts as empty and has no tokens.
     Repeated rows are encoded as often as they occur. The vocabulary is broadcast: its size
-    is that of the ranks file, whatever the data.
+    is that of the ranks file, whatever the data. Workers that hold little memory can be told
+    to remember fewer pieces of text, which takes more time.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
@@ -210,7 +211,7 @@ def encoded(documents: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", t
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.default_memory_pool().release_unused()  # what earlier tasks of a reused worker left
-        encoder = Encoder(shared.value, pattern)
+        encoder = Encoder(shared.value, pattern, remembered)
         for batch in (b.slice(i, AT_ONCE) for b in batches for i in range(0, len(b), AT_ONCE)):
             counts, digests, decoded, all_ids = [], [], [], []
             for value in batch.column(1):

@@ -72,6 +72,30 @@ NOTICES = {
         "To the extent possible under law, the author has waived all copyright and related rights to this work.",
     ),
 }
+#: Names that people give the licences.
+SHORT_NAMES = {
+    "Apache-2.0": ("Apache 2.0", "Apache-2.0", "Apache License 2.0", "Apache License, Version 2.0", "Apache License v2", "ASL 2.0"),
+    "MIT": ("MIT", "MIT License", "MIT licence", "MIT/X11 license"),
+    "BSD-3-Clause": ("BSD 3-Clause", "BSD 3-Clause License", "3-Clause BSD License", "BSD-3-Clause", "three-clause BSD license"),
+    "GPL-3.0": ("GPLv3", "GPL-3.0", "GPL 3", "GNU GPL v3", "GPL version 3", "GNU General Public License v3.0"),
+    "LGPL-3.0": ("LGPLv3", "LGPL-3.0", "LGPL 3", "GNU LGPL v3", "LGPL version 3", "GNU Lesser General Public License v3.0"),
+    "MPL-2.0": ("MPL 2.0", "MPL-2.0", "Mozilla Public License 2.0", "Mozilla Public License, version 2.0"),
+    "CC-BY-4.0": ("CC BY 4.0", "CC-BY-4.0", "Creative Commons Attribution 4.0 license"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 license"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 license"),
+    "CC0-1.0": ("CC0", "CC0 1.0", "CC0 1.0 Universal"),
+}
+#: Sentences that state a licence by name, and sentences that only speak of one.
+STATEMENTS = (
+    "License: {}", "SPDX-License-Identifier: {}", "Licensed under {}.", "Licensed under the {}.", "Released under the {}.", "Released under {}.",
+    "Distributed under the terms of the {}.", "This package is released under the {}.", "This project is licensed under the {}.",
+    "The code is available under the {}.", "{} licensed.", "This work is published under {}.",
+    "Copyright 2020 the authors. {}.", "You may use it under the {}.",
+)
+MENTIONS = (
+    "The {} is easy to read.", "We compared the {} with other licenses.", "Many projects moved away from {} last year.",
+    "A talk about the history of the {} and its authors.",
+)
 #: Notices of other licences and versions, which count as none.
 OTHERS = (
     "Licensed under the Apache License, Version 1.1.",
@@ -107,7 +131,7 @@ _3 = r"(?: [^\d\s]\S*){0,12} 3(?:\.0)?"  # as the first number after the name
 _CC = r"(?: license)?(?: version| v)? 4(?:\.0)?"
 #: What tells each family from other licences and versions, in words as ``tokens`` gives them.
 NAMES = {family: re.compile(rf"(?<!\S)(?:{name})(?!\S)") for family, name in {
-    "Apache-2.0": r"apache(?: software)?(?: license)?(?: version| v)? 2(?:\.0)?",
+    "Apache-2.0": r"(?:apache(?: software)?(?: license)?|asl)(?: version| v)? 2(?:\.0)?",
     "MIT": r"mit(?! \d)|copy of this software|software and associated",
     "BSD-3-Clause": r"(?:3|three) clause|redistribution and use",
     "GPL-3.0": rf"(?<!lesser )(?<!library )(?<!affero )(?:gnu )?(?:general public license|gplv?){_3}|version 3(?:\.0)? of the gnu (?:general public license|gpl)",
@@ -121,11 +145,14 @@ NAMES = {family: re.compile(rf"(?<!\S)(?:{name})(?!\S)") for family, name in {
 NONE = "none"
 #: Documents whose paragraphs serve as examples without a licence, drawn by a hash of their keys.
 BACKGROUND_DOCUMENTS = 300
+#: Lines to read of each of them, and how many characters a line has at most on average.
+BACKGROUND_LINES, LINE_LENGTH = 50, 400
 #: Share of held-out paragraphs without a licence that may be taken for one, before comparison.
 FALSE_SHARE = 0.002
 #: Share of a notice's words, in pairs, that a paragraph must contain.
 MIN_CONTAINED = 0.6
-COPIES = 60
+#: Altered copies of each notice and of each statement or mention to train on.
+COPIES, STATEMENT_COPIES = 60, 2
 #: Signs that open or close a comment line.
 COMMENT = re.compile(r"^\s*(?:/\*+|\*+/?|//+!?|#+|--+|;+|%+|<!--+|\"{3}|'{3}|dnl\b|rem\b|\.\.(?=\s))+|(?:\*+/|--+>)\s*$", re.IGNORECASE)
 #: A wrapped notice and the rest of its first and last line have at most about this many words.
@@ -134,7 +161,7 @@ WRAPPED_WORDS = 80
 
 def tokens(paragraph: str) -> list[str]:
     """Lower-case words, numbers and version numbers."""
-    return re.findall(r"\d+(?:\.\d+)*|[^\W\d_]+", paragraph.lower())
+    return re.findall(r"\d+(?:\.\d+)*|[^\W\d_]+", paragraph.lower().replace("licence", "license"))
 
 
 def grams(words: list[str]) -> set[str]:
@@ -179,17 +206,24 @@ class LicenseModel:
         return any(hint in low for hint in HINTS)
 
 
-#: Every notice holds one of these.
-HINTS = ("licens", "copyright", "permission", "redistribut", "cc0", "free software")
+#: Every notice and statement holds one of these.
+HINTS = ("licens", "licenc", "copyright", "permission", "redistribut", "cc0", "free software", " under ", "terms of")
 
 
 def train(background: list[str], seed: int = 5, steps: int = 200) -> LicenseModel:
     """Fits the classifier on altered notices and on paragraphs without a licence."""
     draw = random.Random(seed)
     families = [NONE, *NOTICES]
-    notices = {f: [_pairs(tokens(n)) for n in texts] for f, texts in NOTICES.items()}
-    every = [n for found in notices.values() for n in found]
-    plain = [w for p in background if (w := tokens(p)) and max(len(_pairs(w) & n) / len(n) for n in every) < 0.3]
+    statements = {f: [s.format(name) for s in STATEMENTS for name in names] for f, names in SHORT_NAMES.items()}
+    notices = {f: [_pairs(tokens(n)) for n in (*texts, *statements[f], *SHORT_NAMES[f])] for f, texts in NOTICES.items()}
+    telling = [_pairs(tokens(n)) for texts in (*NOTICES.values(), *SHORT_NAMES.values()) for n in texts if len(tokens(n)) > 1]
+    known_pairs = set().union(*telling)
+
+    def states_nothing(words: list[str]) -> bool:
+        own = _pairs(words) & known_pairs
+        return not own or max(len(own & n) / len(n) for n in telling) < 0.3
+
+    plain = [w for p in background if (w := tokens(p)) and states_nothing(w)]
     filler = [word for words in plain for word in words] or ["text"]
     examples = [(words, 0) for words in plain]
     for label, (family, texts) in enumerate([(NONE, OTHERS), *NOTICES.items()]):
@@ -202,11 +236,19 @@ def train(background: list[str], seed: int = 5, steps: int = 200) -> LicenseMode
                 extra = [draw.choice(filler) for _ in range(draw.randrange(0, 12))] if copy else []
                 cut = draw.randrange(len(extra) + 1)
                 examples.append(([*extra[:cut], *words, *extra[cut:]], label))
+    for label, (family, names) in enumerate(SHORT_NAMES.items(), 1):
+        spoken_of = [(m.format(name), 0) for m in MENTIONS for name in names]
+        for text, of in [(s, label) for s in statements[family]] + spoken_of:
+            for copy in range(STATEMENT_COPIES):
+                extra = [draw.choice(filler) for _ in range(draw.randrange(0, 8))] if copy else []
+                cut = draw.randrange(len(extra) + 1)
+                examples.append(([*extra[:cut], *tokens(text), *extra[cut:]], of))
     # sentences about the same things that grant nothing
     loose = [w for texts in NOTICES.values() for t in texts for w in tokens(t)]
     examples += [([draw.choice(loose if draw.random() < 0.4 else filler) for _ in range(draw.randrange(3, 25))], 0) for _ in range(5 * COPIES)]
     draw.shuffle(examples)
-    known = {g for texts in (OTHERS, *NOTICES.values()) for t in texts for g in grams(tokens(t))}
+    known = {g for texts in (OTHERS, *NOTICES.values(), *statements.values()) for t in texts for g in grams(tokens(t))}
+    known |= {g for m in MENTIONS for g in grams(tokens(m.format("")))}
     index = {g: i for i, g in enumerate(sorted(known))}
     x = np.zeros((len(examples), len(index)), np.float32)
     for row, (words, _) in enumerate(examples):
@@ -215,12 +257,12 @@ def train(background: list[str], seed: int = 5, steps: int = 200) -> LicenseMode
     fit = np.arange(len(y)) % 5 != 0
     target = np.eye(len(families), dtype=np.float32)[y[fit]]
     weight, offset = np.zeros((len(index), len(families)), np.float32), np.zeros(len(families), np.float32)
-    rate = 0.5
+    rate, seen = 1.0, x[fit]
     for _ in range(steps):
-        logits = x[fit] @ weight + offset
+        logits = seen @ weight + offset
         chance = np.exp(logits - logits.max(axis=1, keepdims=True))
         miss = chance / chance.sum(axis=1, keepdims=True) - target
-        weight -= rate * (x[fit].T @ miss / fit.sum() + 1e-4 * weight)
+        weight -= rate * (seen.T @ miss / len(seen) + 1e-4 * weight)
         offset -= rate * miss.mean(axis=0)
     logits = x[~fit] @ weight + offset
     chance = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -230,10 +272,17 @@ def train(background: list[str], seed: int = 5, steps: int = 200) -> LicenseMode
     return LicenseModel(families, {g: weight[i] for g, i in index.items()}, offset, least, notices)
 
 
-def fit(documents: DataFrame, key: str = "doc_id", text: str = "text", most: int = BACKGROUND_DOCUMENTS) -> LicenseModel:
-    """Trains against the paragraphs of at most ``most`` documents."""
-    drawn = documents.where(F.col(text).isNotNull()).orderBy(F.xxhash64(F.col(key))).limit(most).select(text).collect()
-    return train([p for row in drawn for p in row[0].split("\n")[:50] if p.strip()])
+def fit(documents: DataFrame, key: str = "doc_id", text: str = "text", most: int = BACKGROUND_DOCUMENTS,
+        lines: int = BACKGROUND_LINES) -> LicenseModel:
+    """Trains against the first ``lines`` lines of each of at most ``most`` documents.
+
+    The documents are drawn by key, and only then are their lines read, so no more than
+    these reach the driver.
+    """
+    drawn = documents.where(F.col(text).isNotNull()).select(F.col(key).alias("k")).orderBy(F.xxhash64("k"), "k").limit(most).distinct()
+    start = F.slice(F.split(F.substring(F.col(text), 1, lines * LINE_LENGTH), "\n"), 1, lines).alias("lines")
+    rows = documents.select(F.col(key).alias("k"), start).join(F.broadcast(drawn), "k").orderBy("k", "lines").limit(most).collect()
+    return train([line for row in rows for line in row["lines"] or [] if line.strip()])
 
 
 def other_bsd(words: str) -> bool:

@@ -157,6 +157,27 @@ def test_licenses(spark, empty):
     assert licenses.document_licenses(empty).count() == 0
 
 
+def test_licenses_as_people_state_them():
+    """Statements made up for the test; none of them is among those that the model is trained on."""
+    cases = [
+        ("Unless stated otherwise, files here are licensed under Apache 2.0.", "Apache-2.0"), ("Project license: Apache License 2.0", "Apache-2.0"),
+        ("You can reuse this module under the MIT license.", "MIT"), ("See LICENSE: this tool is MIT licensed software.", "MIT"),
+        ("The parser is released under the BSD 3-Clause license.", "BSD-3-Clause"), ("Available under a three-clause BSD license.", "BSD-3-Clause"),
+        ("The game engine is released under the GPLv3.", "GPL-3.0"), ("The firmware is licensed under the GNU GPL v3 or later.", "GPL-3.0"),
+        ("Link against it freely, as it is distributed under the LGPLv3.", "LGPL-3.0"), ("All files are under the Mozilla Public License 2.0.", "MPL-2.0"),
+        ("Maps in this report are licensed under CC BY 4.0.", "CC-BY-4.0"), ("Recordings are published under CC BY-SA 4.0 by the choir.", "CC-BY-SA-4.0"),
+        ("Lecture notes licensed under CC BY-NC 4.0, no resale.", "CC-BY-NC-4.0"), ("The word list is released under CC0.", "CC0-1.0"),
+        ("The tool was released under the GPLv2.", None), ("Licensed under the Apache License 1.1 only.", None), ("Licensed under CC BY-ND 4.0.", None),
+        ("The fishing license costs 3 coins.", None), ("A license plate lay under the bridge.", None), ("Doctors there are licensed for 4 years.", None),
+        ("She wrote a thesis about the GPLv3 and its authors.", None), ("Terms of the lease: 2.0 percent.", None),
+    ]
+    draw = random.Random(2)
+    model = licenses.train([words(30, draw) for _ in range(100)])
+    found = [next((hit[0] for hit in licenses.stated(text, model)), None) for text, _ in cases]
+    right = sum(f == want for f, (_, want) in zip(found, cases) if want)
+    assert right >= 0.9 * sum(want is not None for _, want in cases) and right >= 0.9 * sum(f is not None for f in found)
+
+
 def test_licenses_wrapped_over_lines(spark):
     notices = {
         "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
