@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators.spatial import nearest_lines
-from roadlens.plans import analytics, checks, models, network, pavement, reports, screening, traffic
+from roadlens.plans import analytics, checks, marts, models, network, pavement, reports, screening, staging, traffic
 from roadlens.plans.city import CityTables
 from roadlens.plans.store import TableStore, code_fingerprint
 from roadlens.sources import tables
 from roadlens.sources.csv import read_checked_collisions_csv
+from roadlens.sources.shapefile import RECORDS_PER_PARTITION, read_street_segments_shapefile
 
 
 def _ordered_corridors(df: DataFrame) -> DataFrame:
@@ -204,6 +205,20 @@ def segment_crash_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.segment_crash_counts(t.fct_crashes_enriched, t.dim_street_segments)
 
 
+def district_crash_report(t: CityTables, centerline: str, window: tuple[float, float, float, float],
+                          records_per_partition: int = RECORDS_PER_PARTITION) -> DataFrame:
+    """Crashes of the driveable segments whose bounding box touches a window, read from the centerline shapefile.
+
+    Only shapes near the window are decoded; attributes of all records are read, so that a
+    repeated segment id is staged as in the whole city. Crashes count where they are matched.
+    """
+    streets = marts.dim_street_segments(staging.stage_street_segments(
+        read_street_segments_shapefile(t.spark, centerline, records_per_partition, window))).where(F.col("geom").isNotNull())
+    counts = analytics.segment_crash_counts(t.fct_crashes_enriched, t.dim_street_segments)
+    return streets.select("segment_id", "full_street_name", "roadway_type").join(counts.drop("roadway_type"), "segment_id").select(
+        "segment_id", "full_street_name", "roadway_type", "crash_count", "persons_injured", "persons_killed")
+
+
 def factor_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly crashes citing each factor and their share of that year's crashes with a factor."""
     t = CityTables(spark, data_dir)
@@ -478,7 +493,7 @@ def build_all_models(spark: SparkSession, data_dir: str, store: TableStore | Non
 def merge_collisions_snapshot(t: CityTables, snapshot_raw: DataFrame,
                               table: str = "stage_collisions") -> DataFrame:
     """Merge a newer crash export into the stored staged crash table by collision id."""
-    from roadlens.plans import incremental, staging
+    from roadlens.plans import incremental
     return incremental.upsert_by_key(t.store, table, staging.stage_collisions(snapshot_raw), "collision_id")
 
 
@@ -490,7 +505,7 @@ def geocode_new_crashes(t: CityTables, fact_table: str = "fct_crashes_enriched")
 
 def refresh_ranking_from_export(t: CityTables, export: DataFrame) -> DataFrame:
     """Bring the stored crash fact and corridor ranking up to date with a newer crash export."""
-    from roadlens.plans import refresh, staging
+    from roadlens.plans import refresh
     return refresh.refresh_ranking(t.store, staging.stage_collisions(export), t.segment_index, t.dim_street_segments)
 
 

@@ -8,7 +8,8 @@ seeks straight to its range in all three files, so no task reads the whole file.
 Rows hold ``record_no`` (1-based), ``geom`` (parts, then vertices, in file order; null for
 a null shape) and one column per attribute field: text for character fields, bigint for
 numeric fields without decimals, double otherwise. Blank fields are null and records
-flagged as deleted are skipped. Z and M values are ignored. The files must be readable at
+flagged as deleted are skipped. Z and M values are ignored. Given a window, lines whose
+bounding box misses it come as null and are not decoded. The files must be readable at
 the same path from every worker (a shared file system).
 """
 
@@ -88,6 +89,14 @@ def _parse_polyline(content: bytes):
             for p in range(num_parts)]
 
 
+def _meets(head: bytes, window: tuple[float, float, float, float] | None) -> bool:
+    """Whether the bounding box at the start of a shape record touches a window ``(x0, y0, x1, y1)``."""
+    if window is None or len(head) < 36:
+        return True
+    x0, y0, x1, y1 = struct.unpack("<4d", head[4:36])
+    return x0 <= window[2] and x1 >= window[0] and y0 <= window[3] and y1 >= window[1]
+
+
 class RecordRange(InputPartition):
     def __init__(self, start: int, stop: int):
         super().__init__((start, stop))
@@ -96,8 +105,9 @@ class RecordRange(InputPartition):
 
 
 class ShapefileReader(DataSourceReader):
-    def __init__(self, base: str, per_partition: int):
+    def __init__(self, base: str, per_partition: int, window: tuple[float, float, float, float] | None = None):
         self.base = base
+        self.window = window
         self.per_partition = per_partition
 
     def partitions(self):
@@ -124,7 +134,8 @@ class ShapefileReader(DataSourceReader):
                 if not row or row[0:1] == b"*":
                     continue
                 shp.seek(offset_words * 2 + 8)
-                geom = _parse_polyline(shp.read(length_words * 2))
+                head = shp.read(min(36, length_words * 2))
+                geom = _parse_polyline(head + shp.read(length_words * 2 - len(head))) if _meets(head, self.window) else None
                 values, pos = [], 1
                 for _, kind, length, decimals in fields:
                     values.append(_decode_field(row[pos:pos + length], kind, decimals))
@@ -151,19 +162,24 @@ class ShapefileDataSource(DataSource):
 
     def reader(self, schema):
         per = int(self.options.get("recordsPerPartition", RECORDS_PER_PARTITION))
-        return ShapefileReader(self._base(), per)
+        window = self.options.get("window")
+        return ShapefileReader(self._base(), per, tuple(map(float, window.split(","))) if window else None)
 
 
-def read_shapefile(spark, base: str, records_per_partition: int = RECORDS_PER_PARTITION):
+def read_shapefile(spark, base: str, records_per_partition: int = RECORDS_PER_PARTITION,
+                   window: tuple[float, float, float, float] | None = None):
     """Read a shapefile by base path (``.shp``, ``.shx``, ``.dbf`` beside each other).
 
+    With ``window`` (x0, y0, x1, y1), only lines whose bounding box touches it are decoded;
+    the records of the others are kept, with a null geometry.
+
     The reader's code is shipped to the Python workers with the data source itself, so
     the workers need only PySpark, not this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(ShapefileDataSource)
-    return (spark.read.format(FORMAT_NAME).option("recordsPerPartition", records_per_partition)
-            .load(base))
+    reader = spark.read.format(FORMAT_NAME).option("recordsPerPartition", records_per_partition)
+    return (reader.option("window", ",".join(map(repr, window))) if window else reader).load(base)
 
 
 # Column types of the street centerline table.
@@ -175,8 +191,9 @@ SEGMENT_TYPES = [
 ]
 
 
-def read_street_segments_shapefile(spark, base: str, records_per_partition: int = RECORDS_PER_PARTITION):
+def read_street_segments_shapefile(spark, base: str, records_per_partition: int = RECORDS_PER_PARTITION,
+                                   window: tuple[float, float, float, float] | None = None):
     """The street centerline from its shapefile, with the centerline table's columns and types."""
     from pyspark.sql import functions as F
-    raw = read_shapefile(spark, base, records_per_partition)
+    raw = read_shapefile(spark, base, records_per_partition, window)
     return raw.select(*[F.col(c).cast(t).alias(c) for c, t in SEGMENT_TYPES])

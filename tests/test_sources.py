@@ -90,6 +90,15 @@ def test_shapefile_reader(spark):
     assert rows[1]["geom"] is None and rows[1]["physicalid"] is None and rows[1]["full_stree"] is None
 
 
+def test_shapes_outside_a_window_are_not_decoded(spark):
+    base = os.path.join(tempfile.mkdtemp(prefix="roadlens-shp-"), "lines")
+    _write_tiny_shapefile(base)  # whatever its vertices, a record's bounding box there is the point (0, 0)
+    near, far = (sorted(read_shapefile(spark, base, window=w).collect(), key=lambda r: r["record_no"])
+                 for w in ((-1.0, -1.0, 0.0, 0.0), (0.5, 0.5, 9.0, 9.0)))
+    assert near[0]["geom"] is not None and far[0]["geom"] is None
+    assert [r["physicalid"] for r in near] == [r["physicalid"] for r in far] == [11, None]
+
+
 def test_integer_text_with_decimals(spark):
     folder = tempfile.mkdtemp(prefix="roadlens-int-")
     header = ",".join(csv_sources.collision_header(c) for c, _ in csv_sources.COLLISION_COLUMNS)
