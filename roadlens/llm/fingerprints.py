@@ -1,6 +1,7 @@
 """Document fingerprints from improbable features, for finding texts that share parts.
 
-Every 64-byte window of a text has an entropy. Counting entropy levels over the whole
+Every 12-byte window of a text has an entropy. Windows are short so that short texts have
+several, and keep some when half of the text changes. Counting entropy levels over the whole
 corpus tells how rare each is; the windows whose level is rarest among their neighbours are
 the text's features. They are inserted into Bloom filters of 256 bytes, a new one whenever
 one has taken 160 features. Two texts are compared by the bits their filters share,
@@ -21,12 +22,12 @@ from pyspark.sql import functions as F
 
 from roadlens.llm.hashing import running, slices
 
-WINDOW = 64
+WINDOW = 12
 #: Entropy is graded in this many steps; the lowest are runs of few characters and never features.
 LEVELS = 1000
 LOWEST_LEVEL = 100
 #: A feature is the rarest window within this distance on either side.
-REACH = 32
+REACH = 8
 FILTER_BITS = 2048
 HASHES = 5
 FILTER_FEATURES = 160
@@ -39,10 +40,10 @@ _GAIN = np.diff(_WEIGHT)
 
 
 def entropy_levels(data: np.ndarray) -> np.ndarray:
-    """Entropy level, 0 to LEVELS, of each 64-byte window of a buffer, by window start.
+    """Entropy level, 0 to LEVELS, of each window of a buffer, by window start.
 
     Moving on by one byte changes the count of two byte values. Those counts are how often a
-    byte recurs among the 63 before or after it, found by comparing shifted buffers.
+    byte recurs among the ``WINDOW - 1`` before or after it, found by comparing shifted buffers.
     """
     if len(data) < WINDOW:
         return np.empty(0, np.int64)
