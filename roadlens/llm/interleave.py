@@ -1,7 +1,8 @@
 """Sharding by proportional stratified interleaving.
 
 Each source's rows are put in a seeded random order and get the fractional rank
-``(rank - 1/2) / rows of the source``. Sorting all rows by it spreads every source evenly
+``(rank + offset) / rows of the source``, where ranks start at 0 and the offset, below 1, is
+a hash of the source, so that many small sources don't share one place. Sorting all rows by it spreads every source evenly
 over the sequence, so cutting the sequence into equal runs gives shards that all match the
 mixture. Row counts of shards differ by one at most.
 
@@ -36,6 +37,11 @@ def ranked(rows: DataFrame, group: list[str], value: str, ties: list[str], range
             .drop("_range", "_start_range", "_start", "_inside", *[f"_{c}" for c in group]))
 
 
+def unit_hash(*values: Column | str) -> Column:
+    """A hash of the values from 0 to below 1."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 12) / F.lit(float(1 << 52))
+
+
 def whole_quotient(a: Column, b: Column) -> Column:
     """``a`` divided by ``b``, both whole and not negative, without the remainder."""
     return ((a - a % b) / b).cast("long")
@@ -54,11 +60,11 @@ def interleaved_shards(documents: DataFrame, key: str = "doc_id", stratum: str =
     rows = documents.select(
         F.col(key).alias("doc_id"), F.col(stratum).alias("stratum"), (F.octet_length(text_col) + 8).cast("long").alias("size"),
         F.crc32(text_col.cast("binary")).alias("text_crc32"))
-    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) / F.lit(float(1 << 52)))
+    rows = rows.withColumn("draw", unit_hash(F.lit(seed), "doc_id"))
     sizes = documents.groupBy(F.col(stratum).alias("of")).agg(F.count("*").alias("stratum_rows"))
     within = ranked(rows, ["stratum"], "draw", ["doc_id", "text_crc32", "size"])
     placed = (within.join(sizes, within["stratum"].eqNullSafe(sizes["of"])).drop("of")
-              .withColumn("fraction", (F.col("rank") + 0.5) / F.col("stratum_rows")).drop("rank", "draw")
+              .withColumn("fraction", (F.col("rank") + unit_hash(F.lit(seed), "stratum")) / F.col("stratum_rows")).drop("rank", "draw")
               .withColumn("everything", F.lit(0)))
     ordered = ranked(placed, ["everything"], "fraction", ["stratum", "doc_id", "text_crc32", "size"])
     total = documents.agg(F.count("*")).scalar()
