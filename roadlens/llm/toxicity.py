@@ -41,13 +41,18 @@ SWAP_PENALTY = 1.0
 _EDGES = ".,;:!?\"'()[]{}<>*#$%&|/\\-_~`«»“”‘’…¿¡"
 
 
-def vocabulary(text: str | None) -> set[str]:
-    """The distinct lower-case words of a text without signs at their edges, and ``abcd-`` for those starting so.
+def distinct_words(text: str | None) -> set[str]:
+    """The distinct lower-case words of a text without signs at their edges."""
+    words = {word.strip(_EDGES) for word in set((text or "").lower().split())}
+    words.discard("")
+    return words
+
+
+def with_beginnings(words: set[str]) -> set[str]:
+    """The words, and ``abcd-`` for those starting so.
 
     Identity terms have no such beginnings, so that swapping one changes one feature.
     """
-    words = {word.strip(_EDGES) for word in set((text or "").lower().split())}
-    words.discard("")
     return words | {word[:STEM] + "-" for word in words if len(word) > STEM and word not in _TERMS}
 
 
@@ -60,21 +65,22 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         get = self.weights.get
-        total = self.offset + sum(get(word, 0.0) for word in vocabulary(text))
+        total = self.offset + sum(get(word, 0.0) for word in with_beginnings(distinct_words(text)))
         return float(1.0 / (1.0 + np.exp(-np.clip(total, -30.0, 30.0))))
 
 
-def train(texts: Iterable[str | None], labels: list[int], ridge: float = RIDGE, swap_penalty: float = SWAP_PENALTY,
+def train(documents: Iterable[set[str]], labels: list[int], ridge: float = RIDGE, swap_penalty: float = SWAP_PENALTY,
           min_documents: int = MIN_DOCUMENTS, steps: int = 300) -> ToxicityModel:
-    """Fits the model by accelerated gradient descent; the loss is convex.
+    """Fits the model to the distinct words of each document by accelerated gradient descent; the loss is convex.
 
     Loss: mean logistic loss + ridge + ``swap_penalty`` times the mean squared change of
-    the score when an identity term is replaced by each other term of its kind. Without
-    texts, or with one label only, the model gives the same score to every text. Texts are
-    read once and held as word numbers only.
+    the score when an identity term is replaced by each other term of its kind. A term that no
+    document holds has weight 0, so swaps with it pull the others of its kind to 0. Without
+    documents, or with one label only, the model gives the same score to every text.
+    Documents are read once and held as word numbers only.
     """
     number: dict[str, int] = {}
-    found = [np.fromiter((number.setdefault(word, len(number)) for word in vocabulary(text)), np.int32) for text in texts]
+    found = [np.fromiter((number.setdefault(word, len(number)) for word in with_beginnings(words)), np.int32) for words in documents]
     rows = np.repeat(np.arange(len(found)), np.array([len(f) for f in found], np.int64))
     features = np.concatenate([np.empty(0, np.int32), *found])
     y = np.asarray(labels, float)
@@ -92,15 +98,17 @@ def train(texts: Iterable[str | None], labels: list[int], ridge: float = RIDGE,
     rows, columns = rows[columns < n], columns[columns < n]
     order = np.lexsort((columns, rows))  # sums in one order, whatever order sets have
     rows, columns = rows[order], columns[order]
-    swaps = [(index[a], index[b], counts[number[a]]) for kind in IDENTITY_TERMS for a in kind for b in kind if a != b and a in index and b in index]
+    # place n stands for terms that no document holds
+    swaps = [(index[a], index.get(b, n), counts[number[a]]) for kind in IDENTITY_TERMS for a in kind for b in kind if a != b and a in index]
     a, b, often = (np.array(x, np.int64) for x in zip(*swaps, strict=True)) if swaps else (np.empty(0, np.int64),) * 3
     often = often / max(1, often.sum())
     scale = 1.0 / np.sqrt(np.bincount(columns, minlength=n) / len(y) + 0.01)  # common words move slowly
     weight, offset, momentum, offset_momentum = np.zeros(n), np.log(share / (1 - share)), np.zeros(n), 0.0
 
     def swap_slope(w: np.ndarray) -> np.ndarray:
-        change = 2 * swap_penalty * often * ((w * scale)[a] - (w * scale)[b])
-        return scale * (np.bincount(a, change, n) - np.bincount(b, change, n))
+        weights = np.append(w * scale, 0.0)
+        change = 2 * swap_penalty * often * (weights[a] - weights[b])
+        return scale * (np.bincount(a, change, n + 1) - np.bincount(b, change, n + 1))[:n]
 
     # the largest curvature of the loss, by power iteration, bounds the step
     w, o, curve = np.ones(n) / np.sqrt(n + 1), 1 / np.sqrt(n + 1), 1.0
@@ -130,13 +138,20 @@ def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
     """Trains on at most ``most`` labelled documents, drawn by a hash of their keys.
 
     Held-out documents and rows without a label or key are never used. The drawn labels,
-    ``most`` rows at most, are broadcast to find their texts.
+    ``most`` rows at most, are broadcast to find their texts, whose distinct words reach the
+    Spark driver.
     """
+    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = pa.array([sorted(distinct_words(value.as_py())) for value in batch.column(0)], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([words, batch.column(1)], ["words", "y"])
+
     chosen = (labels.select(F.col(key).alias("k"), F.col(label).cast("int").alias("y"))
               .where(F.col("k").isNotNull() & F.col("y").isin(0, 1) & ~held_out(F.col("k")))
               .orderBy(F.xxhash64("k"), "k", "y").limit(most))
-    texts = documents.select(F.col(key).alias("k"), F.col(text).alias("text")).join(F.broadcast(chosen), "k").select("text", "y").toArrow()
-    return train((text.as_py() for text in texts.column(0)), texts.column(1).to_pylist())
+    found = (documents.select(F.col(key).alias("k"), F.col(text).alias("text")).join(F.broadcast(chosen), "k").select("text", "y")
+             .mapInArrow(words_of, "words array<string>, y int").toArrow())
+    return train((set(words.as_py()) for words in found.column(0)), found.column(1).to_pylist())
 
 
 def scored(documents: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score") -> DataFrame:

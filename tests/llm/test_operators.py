@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roadlens.llm import (byte_bpe, fingerprints, interleave, licenses, line_frequency, mixing, repeats, shingle_join,
                           toxicity, warc)
@@ -92,6 +93,14 @@ def test_shards_match_the_mixture(documents, texts, empty):
     assert interleave.interleaved_shards(empty).count() == 0
 
 
+def test_many_sources_with_one_row_each_spread_over_the_ranges(spark):
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("source"), F.lit("a").alias("text"))
+    found = interleave.interleaved_shards(rows, shards=8)
+    assert [r["count"] for r in found.groupBy("shard").count().collect()] == [500] * 8
+    offsets = rows.select(F.floor(interleave.unit_hash(F.lit(17), "source") * 64).alias("range")).groupBy("range").count()
+    assert offsets.agg(F.max("count")).first()[0] < 3 * 4000 / 64
+
+
 def test_near_duplicates(documents, texts, empty, monkeypatch):
     lower = {k: re.sub("[A-Z]+", lambda m: m[0].lower(), t or "") for k, t in texts.items()}
     sets = {}
@@ -131,6 +140,14 @@ def test_fingerprints(documents, texts, empty):
     assert fingerprints.edit_likeness(empty).count() == 0
 
 
+def test_short_texts_resemble_their_edited_versions(spark):
+    draw = random.Random(12)
+    rows = [(i, words(draw.randint(12, 25), draw)) for i in range(200)]
+    found = fingerprints.edit_likeness(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    edited, following = (np.array([r[c] for r in found]) for c in ("near_edited", "near_next"))
+    assert np.median(edited) > 0.4 and (edited > 0.2).mean() > 0.95 and np.median(following) < 0.15
+
+
 def test_byte_bpe(documents, texts, empty):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -315,10 +332,14 @@ def test_toxicity(spark, empty):
     held = [(found[k]["predicted"], y) for k, y in marks if found[k]["held_out"]]
     assert sum(p == y for p, y in held) > 0.97 * len(held)
     text, label = [t for _, t in rows], [y for _, y in marks]
-    swayed, fair = (toxicity.train(text, label, swap_penalty=p) for p in (0.0, 3.0))
+    known = [toxicity.distinct_words(t) for t in text]
+    swayed, fair = (toxicity.train(known, label, swap_penalty=p) for p in (0.0, 3.0))
     log_odds = [[np.log(s / (1 - s)) for s in map(m.score, ("my muslim friend", "my christian friend"))] for m in (swayed, fair)]
     gap = [abs(a - b) for a, b in log_odds]
     assert gap[0] > 0.5 and gap[1] < 0.5 * gap[0]
+    alone = [w - {"christian"} for w in known]  # no other term of the kind occurs
+    swayed, fair = (toxicity.train(alone, label, swap_penalty=p).weights.get("muslim", 0.0) for p in (0.0, 3.0))
+    assert swayed > 0.5 and abs(fair) < 0.5 * swayed
     assert toxicity.toxicity_scores(empty, labels).count() == 0
 
 
