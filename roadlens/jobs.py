@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators.spatial import nearest_lines
-from roadlens.plans import analytics, checks, marts, models, network, pavement, reports, screening, staging, traffic
+from roadlens.plans import analytics, checks, effects, marts, models, network, pavement, reports, screening, staging, tiles, traffic
 from roadlens.plans.city import CityTables
 from roadlens.plans.store import TableStore, code_fingerprint
 from roadlens.sources import tables
@@ -266,6 +266,22 @@ def combined_attribute_rate_ratios(spark: SparkSession, data_dir: str) -> DataFr
                                                     t.dim_street_segments)
 
 
+def adjusted_attribute_rate_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes by road attribute against those of segments that are alike in all other attributes."""
+    t = CityTables(spark, data_dir)
+    return effects.adjusted_attribute_rate_ratios(
+        analytics.segment_crash_counts(t.fct_crashes_enriched, t.dim_street_segments), t.dim_street_segments)
+
+
+def crash_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crash totals by map tile, stored as ``crash_map_tiles`` with each zoom level in files of its own.
+
+    ``TableStore.load_slice("crash_map_tiles", zoom)`` reads one level.
+    """
+    t = CityTables(spark, data_dir)
+    return t.store.save_slices("crash_map_tiles", tiles.crash_map_tiles(t.geocode_collisions, t.fct_crashes_enriched), F.col("zoom"))
+
+
 def approx_distinct_crashes_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct crashes per segment from HyperLogLog sketches."""
     return analytics.approx_distinct_crashes_by_segment(CityTables(spark, data_dir).fct_crashes_enriched)
@@ -301,6 +317,12 @@ def street_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.street_corridors(t.dim_street_segments, t.fct_crashes_enriched, _checkpoints(t)).drop("length_miles")
 
 
+def secondary_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes within two hours and a mile after another on the same corridor."""
+    t = CityTables(spark, data_dir)
+    return network.secondary_crashes(t.fct_crashes_enriched, network.corridor_members(t.dim_street_segments, _checkpoints(t)))
+
+
 def high_injury_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole corridors by severity per mile, with running shares of harm and street length."""
     t = CityTables(spark, data_dir)
@@ -396,6 +418,12 @@ def rating_before_after_crash_clusters(spark: SparkSession, data_dir: str) -> Da
     return pavement.rating_before_after_hotspots(_pavement_links(t), t.dim_street_segments, inside)
 
 
+def resurfacing_crash_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes after resurfacing against the trend on other streets of the same class."""
+    t = CityTables(spark, data_dir)
+    return effects.resurfacing_crash_effect(_pavement_links(t), t.dim_street_segments, t.fct_crashes_enriched)
+
+
 def segment_rating_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of driveable segments with a timed linked rating, per borough and road class."""
     t = CityTables(spark, data_dir)

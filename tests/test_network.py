@@ -4,6 +4,7 @@ import math
 from collections import deque
 
 from roadlens import jobs
+from roadlens.plans import network
 from roadlens.plans.city import CityTables
 
 
@@ -116,3 +117,46 @@ def test_hotspot_clusters(spark, small_dir):
     want = {min(ids): len(ids) for ids in crashes.values() if len(ids) >= 10}
     got = {r["cluster_id"]: r["crash_count"] for r in jobs.crash_hotspot_clusters(spark, small_dir).collect()}
     assert got == want
+
+
+def test_secondary_crashes(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        t = CityTables(spark, folder)
+        corridor = {r["id"]: r["component"] for r in network.corridor_members(t.dim_street_segments, f"{t.store.root}/_checkpoints").collect()}
+        crashes = {}
+        for r in t.fct_crashes_enriched.collect():
+            if r["segment_id"] in corridor and r["crash_time"] is not None and r["crash_date"] is not None:
+                hour, minute = map(int, r["crash_time"].split(":"))
+                moment = r["crash_date"].toordinal() * 1440 + hour * 60 + minute
+                known = crashes.get(r["collision_id"])
+                if known is None or moment < known[1]:
+                    crashes[r["collision_id"]] = (corridor[r["segment_id"]], moment, r["crash_point"]["x"], r["crash_point"]["y"])
+        on_corridor, want = {}, {}
+        for key, crash in crashes.items():
+            on_corridor.setdefault(crash[0], []).append((crash[1], key, *crash[2:]))
+        for corridor_id, rows in on_corridor.items():
+            rows.sort()
+            start = 0
+            for moment, key, x, y in rows:
+                while rows[start][0] < moment - 120:
+                    start += 1
+                earlier = []
+                for before, other, ox, oy in rows[start:]:
+                    if before >= moment:
+                        break
+                    a = (math.sin(math.radians(oy - y) / 2) ** 2
+                         + math.cos(math.radians(y)) * math.cos(math.radians(oy)) * math.sin(math.radians(ox - x) / 2) ** 2)
+                    if 2 * 3958.8 * math.asin(math.sqrt(a)) <= 1:
+                        earlier.append((moment - before, other))
+                if earlier:
+                    gap, primary = min(earlier)
+                    want[key] = (corridor_id, primary, gap, len(earlier))
+        found = jobs.secondary_crashes(spark, folder).collect()
+        assert len(found) == len(want) and {r[0]: tuple(r[1:]) for r in found} == want
+
+
+def test_map_tiles_of_one_zoom_level(spark, small_dir):
+    tiles = jobs.crash_map_tiles(spark, small_dir)
+    level = CityTables(spark, small_dir).store.load_slice("crash_map_tiles", 12)
+    assert sorted(level.collect()) == sorted(tiles.where("zoom = 12").collect()) != []
+    assert {f.split("_slice=")[1].split("/")[0] for f in level.inputFiles()} == {"12"}

@@ -24,7 +24,8 @@ ODD_CHECKED = ["stage_collisions", "stage_street_segments", "geocode_collisions"
                "factor_cooccurrence", "borough_crash_summary", "monthly_crash_trend", "top_corridors_per_borough",
                "segment_endpoints", "dangerous_intersections", "stream_geocode_collisions",
                "latest_pavement_rating_per_block", "pavement_rating_changes", "segment_traffic_volume",
-               "combined_attribute_rate_ratios", "factor_trend_by_year"]
+               "combined_attribute_rate_ratios", "factor_trend_by_year", "adjusted_attribute_rate_ratios",
+               "crash_map_tiles", "resurfacing_crash_effect"]
 
 
 @pytest.mark.parametrize("name", ODD_CHECKED)
