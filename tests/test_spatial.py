@@ -121,6 +121,31 @@ def test_salted_join_matches_broadcast(spark, monkeypatch):
     assert sorted(map(tuple, plan_rows.collect())) == broadcast_rows
 
 
+def test_only_edges_of_crowded_cells_are_repeated(spark, monkeypatch):
+    import roadlens.operators.spatial as spatial
+    rng = random.Random(8)
+    line_df = spark.createDataFrame(
+        [(lid, [[{"x": x, "y": y} for x, y in part] for part in parts]) for lid, parts in _random_lines(rng, 30)],
+        f"segment_id long, geom array<array<{POINT}>>")
+    points = [(i, rng.uniform(-0.02, 0.02), rng.uniform(-0.02, 0.02)) for i in range(300)]
+    index = build_cell_index(line_edges(line_df, "segment_id", "geom"), 0.001)
+
+    def matched(points):
+        df = spark.createDataFrame(points, "collision_id long, lon double, lat double")
+        return (sorted(map(tuple, nearest_line(df, index, "collision_id", "segment_id", []).collect())),
+                spatial._dealt(df, index, "lon", "lat")[1].count())
+
+    crowd = points + [(5000 + i, 0.001, 0.001) for i in range(200)]
+    nearest, _ = matched(crowd)
+    monkeypatch.setattr(spatial, "BROADCAST_INDEX_ROWS", 0)
+    monkeypatch.setattr(spatial, "POINTS_PER_PART", 60)
+    assert matched(points)[1] == index.rows
+    again, dealt = matched(crowd)
+    here = index.edges.where("cx = 0 AND cy = 0").count()
+    assert again == nearest
+    assert dealt == index.rows + 3 * here
+
+
 def test_no_nested_loop_join_in_match(spark):
     line_df = spark.createDataFrame([(1, [[{"x": 0.0, "y": 0.0}, {"x": 0.01, "y": 0.0}]])],
                                     f"segment_id long, geom array<array<{POINT}>>")
