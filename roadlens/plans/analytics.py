@@ -313,8 +313,13 @@ def combined_attribute_rate_ratios(fct_crashes: DataFrame, fct_factors: DataFram
 
 
 def approx_distinct_crashes_by_segment(fct_crashes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct crashes per segment from mergeable HyperLogLog sketches."""
-    return fct_crashes.groupBy("segment_id").agg(
+    """Approximate distinct crashes per segment from HyperLogLog sketches.
+
+    A sketch takes kilobytes, most segments have few crashes: so the ids are brought together
+    by segment first, and each segment has one sketch in one task.
+    """
+    ids = fct_crashes.select("segment_id", "collision_id").repartition("segment_id")
+    return ids.groupBy("segment_id").agg(
         F.approx_count_distinct("collision_id", rsd).cast("double").alias("approx_crash_count"))
 
 

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from roadlens import jobs
+from roadlens.plans import analytics
 from roadlens.plans.city import CityTables
 
 
@@ -18,6 +19,13 @@ def test_distinct_crashes_by_segment(spark, medium_dir):
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
+def test_sketches_stay_in_their_task(spark, small_dir):
+    fct = CityTables(spark, small_dir).fct_crashes_enriched
+    plan = analytics.approx_distinct_crashes_by_segment(fct)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.index("Exchange") > plan.rindex("approx_count_distinct")
+
+
 def _rank_ok(values, q, v):
     """True when v takes an ascending rank within 0.01 n of ceil(q n)."""
     values = sorted(values)
