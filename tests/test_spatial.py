@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlens.operators.spatial import (
-    build_cell_index, line_edges, nearest_line, pairs_within_distance,
+    build_cell_index, line_edges, nearest_line, nearest_lines, pairs_within_distance,
 )
 
 POINT = "struct<x:double,y:double>"
@@ -154,3 +154,12 @@ def test_no_nested_loop_join_in_match(spark):
     plan = nearest_line(pts, index, "collision_id", "segment_id", []).select(F.col("segment_id"))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in text and "Cartesian" not in text
+
+
+def test_nearest_lines_keep_columns_and_equally_near_lines(spark):
+    lines = spark.createDataFrame([(1, [[(0.0, 0.0), (1.0, 0.0)]]), (2, [[(0.0, 0.0002), (1.0, 0.0002)]]), (3, [[(0.0, 0.0007), (1.0, 0.0007)]])],
+                                  "segment_id bigint, geom array<array<struct<x:double,y:double>>>")
+    index = build_cell_index(line_edges(lines, "segment_id"), 0.001)
+    points = spark.createDataFrame([(2021, 0.5, 0.0001), (2022, 0.5, 0.0001), (2021, 0.5, 0.0006), (2021, 0.5, 0.5)], "year int, x double, y double")
+    found = nearest_lines(points, index, "segment_id", x="x", y="y")
+    assert sorted(map(tuple, found.collect())) == [(2021, 0.5, 0.0001, 1), (2021, 0.5, 0.0001, 2), (2021, 0.5, 0.0006, 3), (2022, 0.5, 0.0001, 1), (2022, 0.5, 0.0001, 2)]
