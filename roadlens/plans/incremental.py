@@ -25,6 +25,17 @@ def id_slice(key: str) -> Column:
     return F.coalesce(F.floor(F.col(key) / IDS_PER_SLICE), F.lit(-1))
 
 
+def new_or_different(fresh: DataFrame, current: DataFrame, key: str) -> DataFrame:
+    """Rows of ``fresh`` that ``current`` does not hold.
+
+    All columns but the key are compared inside a function, which makes them no join keys:
+    rows grouped by the key stay where they are.
+    """
+    new = F.struct(*[fresh[c] for c in fresh.columns])
+    same = F.exists(F.array(F.struct(*[current[c] for c in fresh.columns])), lambda old: old.eqNullSafe(new))
+    return fresh.join(current, (current[key] == fresh[key]) & same, "left_anti")
+
+
 def upsert_by_key(store: TableStore, name: str, snapshot: DataFrame, key: str) -> DataFrame:
     """Merge a snapshot into a stored table by key: update present keys, insert new ones.
 
@@ -35,9 +46,7 @@ def upsert_by_key(store: TableStore, name: str, snapshot: DataFrame, key: str) -
     """
     fresh = one_row_per_key(snapshot, key)
     if store.exists(name):
-        current = store.load(name)
-        same = (current[key] == fresh[key]) & F.struct(*[current[c] for c in fresh.columns]).eqNullSafe(F.struct(*[fresh[c] for c in fresh.columns]))
-        fresh = fresh.join(current, same, "left_anti")
+        fresh = new_or_different(fresh, store.load(name), key)
     return store.merge_slices(name, fresh, id_slice(key),
                               lambda old, new: old.join(new.select(key), key, "left_anti").unionByName(new))
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from roadlens.plans import network
+from roadlens.plans.incremental import new_or_different, one_row_per_key
 from tests.shuffles import large_tables, shuffles
 
 
@@ -16,3 +17,12 @@ def test_secondary_crashes_share_a_shuffle(spark):
         found = network.secondary_crashes(fact, members)
         assert shuffles(found) <= 5
         assert sorted(map(tuple, found.collect())) == [(2, 7, 1, 20, 1), (3, 7, 2, 99, 2), (5, 7, 3, 120, 1)]
+
+
+def test_unchanged_rows_are_found_where_they_were_grouped(spark):
+    stored = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "k long, v string")
+    export = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "d"), (4, None)], "k long, v string")
+    with large_tables(spark):
+        found = new_or_different(one_row_per_key(export, "k"), stored, "k")
+        assert shuffles(found) == 2
+        assert sorted(map(tuple, found.collect())) == [(3, "d"), (4, None)]
