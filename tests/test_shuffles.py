@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from roadlens.plans import network
+from roadlens.plans import marts, network
+from roadlens.plans.city import CityTables
 from roadlens.plans.incremental import new_or_different, one_row_per_key
 from tests.shuffles import large_tables, shuffles
 
@@ -26,3 +27,10 @@ def test_unchanged_rows_are_found_where_they_were_grouped(spark):
         found = new_or_different(one_row_per_key(export, "k"), stored, "k")
         assert shuffles(found) == 2
         assert sorted(map(tuple, found.collect())) == [(3, "d"), (4, None)]
+
+
+def test_crash_fact_reads_matches_in_buckets(spark, small_dir):
+    t = CityTables(spark, small_dir)
+    matches = t.geocode_collisions
+    with large_tables(spark):
+        assert shuffles(marts.fct_crashes_enriched(t.stage_collisions, matches)) == 1
