@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from roadlens.plans import marts, network
 from roadlens.plans.city import CityTables
 from roadlens.plans.incremental import new_or_different, one_row_per_key
@@ -34,3 +36,11 @@ def test_crash_fact_reads_matches_in_buckets(spark, small_dir):
     matches = t.geocode_collisions
     with large_tables(spark):
         assert shuffles(marts.fct_crashes_enriched(t.stage_collisions, matches)) == 1
+
+
+def test_factors_are_shuffled_once(spark):
+    cited = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "a")], "collision_id long, contributing_factor string")
+    with large_tables(spark):
+        stored = marts.fct_crash_factors(cited).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), F.col("collision_id"))
+        assert shuffles(stored) == 1
+        assert sorted(map(tuple, stored.collect())) == [(1, "a"), (1, "b"), (2, "a")]
