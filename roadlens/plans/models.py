@@ -60,7 +60,7 @@ def injury_risk_model(fct_crashes: DataFrame, fct_factors: DataFrame, dim_segmen
     stages.append(CountVectorizer(inputCol="factors", outputCol="factor_vec", binary=True, minDF=1.0))
     stages.append(VectorAssembler(inputCols=encoded + ["factor_vec", "n_factors"], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50))
-    train = rows.where((F.col("year") < score_year) & F.col("label").isNotNull())
+    train = rows.where((F.col("year") < score_year) & F.col("label").isNotNull()).select(*cats, "factors", "n_factors", "label")
     train = train.persist()  # every stage reads it again
     model = Pipeline(stages=stages).fit(train)
     train.unpersist()
