@@ -3,7 +3,8 @@
 import random
 from collections import deque
 
-from roadlens.operators.graph import bfs_hops, connected_components
+from roadlens.operators.graph import _least_neighbour, bfs_hops, connected_components
+from tests.shuffles import large_tables, shuffles
 
 
 def _components(n, edges):
@@ -62,3 +63,20 @@ def test_bfs_matches_python(spark):
                    spark.createDataFrame([(i,) for i in range(n)], "id long"),
                    spark.createDataFrame([(s,) for s in sources], "id long"))
     assert {r["id"]: r["hops"] for r in got.collect()} == want
+
+
+def test_components_around_hubs(spark):
+    # two stars with more leaves than a task should get, joined by one leaf, and a pair of their own
+    edges = [(5_000, i) for i in range(1_500)] + [(6_000, i) for i in range(1_499, 3_000)] + [(7_000, 7_001)]
+    got = connected_components(spark.createDataFrame(edges, "src long, dst long"),
+                               spark.createDataFrame([(v,) for e in edges for v in e], "id long"))
+    assert {r["component"]: r["count"] for r in got.groupBy("component").count().collect()} == {0: 3_002, 7_000: 2}
+
+
+def test_no_node_is_copied_to_find_its_least_neighbour(spark):
+    edges = spark.createDataFrame([(2, 1), (3, 2), (1, 2)], "u long, v long")
+    with large_tables(spark):
+        found = _least_neighbour(edges, 1_000_000)
+        assert shuffles(found) <= 2
+        assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, found.collect())) == [(1, 2, 1), (2, 1, 1), (3, 2, 2)]
