@@ -46,12 +46,16 @@ def unaccepted_values(df: DataFrame, column: str, values: tuple[str, ...]) -> Da
 
 
 def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str | None = None) -> DataFrame:
-    """Distinct non-null child keys with no parent row, with the child rows holding each."""
+    """Distinct non-null child keys with no parent row, with the child rows holding each.
+
+    Child rows are counted by key before they meet the parents, so that a key that very many
+    rows hold takes no more memory than any other.
+    """
     parent_keys = parent.select(F.col(parent_column or column).alias(column)).where(
         F.col(column).isNotNull()).distinct()
     return (child.where(F.col(column).isNotNull())
-            .join(parent_keys, column, "left_anti")
-            .groupBy(column).agg(F.count("*").alias("child_rows")))
+            .groupBy(column).agg(F.count("*").alias("child_rows"))
+            .join(parent_keys, column, "left_anti"))
 
 
 def failure_counts(df: DataFrame, model: str, checks: list[Check],

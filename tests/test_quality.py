@@ -1,6 +1,7 @@
 """Each kind of declared check reports a deliberately bad row, and passes without it."""
 
 from roadlens.operators.quality import Check, duplicate_values, failure_counts, orphan_keys, unaccepted_values
+from tests.shuffles import large_tables
 
 
 def test_checks_fail_on_bad_rows(spark):
@@ -26,3 +27,12 @@ def test_checks_pass_on_clean_rows(spark):
               Check("t", "k", "relationships", parent="p")]
     rows = failure_counts(clean, "t", checks, {"p": clean}).collect()
     assert len(rows) == 4 and all(r["failures"] == 0 for r in rows)
+
+
+def test_child_rows_are_counted_before_they_meet_parents(spark):
+    child = spark.createDataFrame([(7,)] * 5 + [(1,), (None,)], "k long")
+    with large_tables(spark):
+        found = orphan_keys(child, "k", spark.createDataFrame([(1,), (1,), (2,)], "k long"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("SortMergeJoin") < plan.index("HashAggregate")
+        assert [tuple(r) for r in found.collect()] == [(7, 5)]
