@@ -44,3 +44,11 @@ def test_factors_are_shuffled_once(spark):
         stored = marts.fct_crash_factors(cited).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), F.col("collision_id"))
         assert shuffles(stored) == 1
         assert sorted(map(tuple, stored.collect())) == [(1, "a"), (1, "b"), (2, "a")]
+
+
+def test_segments_at_a_point_are_linked_in_one_shuffle(spark):
+    touch = spark.createDataFrame([(3, 0.0, 1.0), (2, 0.0, 1.0), (2, 5.0, 1.0), (4, None, 1.0)], "segment_id long, px double, py double")
+    with large_tables(spark):
+        found = network._star_links(touch, ["px", "py"])
+        assert shuffles(found) == 1
+        assert sorted(map(tuple, found.collect())) == [(2, 2), (2, 2), (3, 2)]
